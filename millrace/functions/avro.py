@@ -1,8 +1,8 @@
 """Framed Avro values: a zero byte, a 4-byte big-endian schema id and one binary record.
 
 Spark's optional Avro module overlooks leftover bytes and malformed text, so it can't tell a
-damaged record from a sound one. Encoding here is plain Spark expressions. Decoding needs a
-cursor per row, and moves the cursors of a whole Arrow batch at once, field by field.
+damaged record from a sound one. The codec here works on a whole Arrow batch at once, field by
+field, with no Python call per record.
 """
 
 from collections.abc import Sequence
@@ -14,8 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millrace.functions.records import or_default
-from millrace.functions.scalars import DOUBLE_SIZE, encode_double, encode_text
+from millrace.functions.records import with_defaults
+from millrace.functions.scalars import DOUBLE_SIZE
 from millrace.schemas import Field, RecordSchema, SchemasById
 
 MAGIC = b"\x00"
@@ -23,24 +23,18 @@ HEADER_SIZE = 5
 
 # A varint carries seven bits per byte; the top bit says that another byte follows.
 _MAX_LONG_BYTES = 10
-_MAX_LENGTH_BYTES = 5
 _ARROW_TYPES = {"string": pa.binary(), "long": pa.int64(), "double": pa.float64()}
 
 
 def encode_frame(record: Column, schema_id: int, schema: RecordSchema) -> Column:
     """A record as a frame, defaults filled in. Null if it is null or lacks a required field."""
-    parts = [F.lit(MAGIC + schema_id.to_bytes(HEADER_SIZE - 1, "big"))]
-    for field in schema.fields:
-        value = or_default(record[field.name], field)
-        if field.type == "string":
-            length = F.shiftleft(F.octet_length(value).cast("long"), 1)
-            parts += [_varint(length, _MAX_LENGTH_BYTES), encode_text(value)]
-        elif field.type == "long":
-            zigzag = F.shiftleft(value, 1).bitwiseXOR(F.shiftright(value, 63))
-            parts.append(_varint(zigzag, _MAX_LONG_BYTES))
-        else:
-            parts.append(encode_double(value, little_endian=True))
-    return F.when(record.isNotNull(), F.concat(*parts))
+
+    def encode(records: pa.Array) -> pa.Array:
+        write = {"string": _write_strings, "long": _write_longs, "double": _write_doubles}
+        parts = (write[f.type](values) for f, values in zip(schema.fields, records.flatten()))
+        return pc.binary_join_element_wise(_header(schema_id), *parts, b"")
+
+    return F.arrow_udf(encode, T.BinaryType())(with_defaults(record, schema))
 
 
 def frame_schema_id(frame: Column) -> Column:
@@ -82,14 +76,34 @@ def decoded_record(parts: Column, schemas: SchemasById) -> Column:
     return F.when(sound, F.struct(*values))
 
 
-def _varint(unsigned: Column, max_bytes: int) -> Column:
-    every_byte, one = F.lit(bytes(range(256))), F.lit(1)
-    last = F.substring(every_byte, (unsigned + 1).cast("int"), one)
-    if max_bytes == 1:
-        return last
-    continued = F.substring(every_byte, (unsigned.bitwiseAND(0x7F) + 0x81).cast("int"), one)
-    rest = F.shiftrightunsigned(unsigned, 7)
-    return F.when(rest == 0, last).otherwise(F.concat(continued, _varint(rest, max_bytes - 1)))
+def _header(schema_id: int) -> bytes:
+    return MAGIC + schema_id.to_bytes(HEADER_SIZE - len(MAGIC), "big")
+
+
+def _write_longs(numbers: pa.Array) -> pa.Array:
+    signed = numbers.fill_null(0).to_numpy().astype(np.int64)
+    zigzag = ((signed << 1) ^ (signed >> 63)).view(np.uint64)
+    shifts = np.arange(0, int(zigzag.max(initial=1)).bit_length(), 7, dtype=np.uint64)
+    rests = zigzag[:, None] >> shifts
+    varints = (rests & 0x7F).astype(np.uint8) | ((rests > 0x7F).astype(np.uint8) << 7)
+    return _rows_of_bytes(varints, (rests > 0) | (shifts == 0), nulls_from=numbers)
+
+
+def _write_doubles(numbers: pa.Array) -> pa.Array:
+    data = numbers.fill_null(0.0).to_numpy().astype("<f8").view(np.uint8).reshape(-1, DOUBLE_SIZE)
+    return _rows_of_bytes(data, np.ones(data.shape, bool), nulls_from=numbers)
+
+
+def _write_strings(texts: pa.Array) -> pa.Array:
+    data = texts.cast(pa.binary())
+    return pc.binary_join_element_wise(_write_longs(pc.binary_length(data)), data, b"")
+
+
+def _rows_of_bytes(matrix: np.ndarray, in_use: np.ndarray, nulls_from: pa.Array) -> pa.Array:
+    offsets = np.append(0, in_use.sum(axis=1).cumsum()).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(matrix[in_use])]
+    rows = pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
+    return pc.if_else(nulls_from.is_valid(), rows, None)
 
 
 def _all_fields(schemas: SchemasById) -> list[Field]:
@@ -107,8 +121,7 @@ def _split_batch(frames: pa.Array, schemas: SchemasById, fields: Sequence[Field]
     records = [pa.nulls(1, layout)]
     record_of_row = np.zeros(len(frames), np.int64)
     for schema_id, schema in schemas.items():
-        header = MAGIC + schema_id.to_bytes(HEADER_SIZE - 1, "big")
-        rows = pc.indices_nonzero(pc.starts_with(frames, header)).to_numpy()
+        rows = pc.indices_nonzero(pc.starts_with(frames, _header(schema_id))).to_numpy()
         if not len(rows):
             continue
         cursors = _Cursors(frames.take(rows))

@@ -5,11 +5,11 @@ merges every node into the neighbour with the least hash, which shrinks the grap
 factor whatever its shape. A chain of a million links takes some twenty ever smaller passes.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.skew import MeasuredTable
-from millrace.session import cut_lineage
+from millrace.session import save_temporary
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes: list[MeasuredTable] = []
     edges = _simplified(edges)
     while not edges.isEmpty():
-        leaders = MeasuredTable(_leaders(edges, seed=len(passes)))
+        leaders = MeasuredTable.of(_leaders(edges, seed=len(passes)))
         passes.append(leaders)
         edges = _simplified(_renamed(_renamed(edges, "a", leaders), "b", leaders))
     if not passes:
@@ -28,20 +28,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     # Follow the merges back from the smallest graph to the original one.
     resolved = passes.pop()
-    while passes:
-        resolved = MeasuredTable(_renamed(passes.pop().rows, "component", resolved))
+    for leaders in reversed(passes):
+        resolved = MeasuredTable(_renamed(leaders.rows, "component", resolved), leaders.n_rows)
     return resolved.rows
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
+    # A checkpoint would keep Spark's size estimate, whose digits triple with each pass of joins.
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return cut_lineage(ordered.where(F.col("a") != F.col("b")).distinct())
+    return save_temporary(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, whichever of itself and its neighbours has the least hash."""
 
-    def rank(node: str):
+    def rank(node: str) -> Column:
         return F.xxhash64(node, F.lit(seed))
 
     better_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))

@@ -7,7 +7,7 @@ task to task in legs, with its state saved in between, so a lost executor repeat
 
 import copy
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from typing import Any, NamedTuple
 
@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from millrace.operators.records import stack
+from millrace.operators.records import no_rows, stack
 from millrace.operators.skew import BLOCK, hot_group_rows, split_in_order
-from millrace.session import cut_lineage, new_work_folder
+from millrace.session import cut_lineage, save_temporary
 
 State = tuple[Any, ...]
 
@@ -47,20 +47,17 @@ def fold_by_key(records: DataFrame, fold: Fold, resume_from: DataFrame | None =
     start, step, state_type = fold
     schema = T.StructType([records.schema["record_key"], *state_type])
 
-    def visit(key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
-        state = copy.deepcopy(start)
-        for _, saved, payload in rows:
-            state = step(state, payload) if saved is None else tuple(saved.values())
+    def visit(key: tuple, saved: dict | None, rows: Iterator[tuple]) -> Iterator[tuple]:
+        state = copy.deepcopy(start) if saved is None else tuple(saved.values())
+        for (payload,) in rows:
+            state = step(state, payload)
         yield *key, *state
 
-    states = resume_from
+    states = no_rows(records.sparkSession, schema) if resume_from is None else resume_from
     legs = split_into_legs(records.select("record_key", "seq", "payload"), ["record_key"])
     for leg in legs:
-        rows = leg.withColumn("saved", F.lit(None).cast(state_type))
-        if states is not None:
-            saved = F.struct(*state_type.names).alias("saved")
-            rows = stack(rows, states.select("record_key", saved))
-        states = visit_in_order(rows, ["record_key"], ["saved", "payload"], visit, schema)
+        rows = stack(leg, states.select("record_key", F.struct(*state_type.names).alias("saved")))
+        states = visit_in_order(rows, ["record_key"], ["payload"], visit, schema)
         if leg is not legs[-1]:
             states = cut_lineage(states)
     return states
@@ -72,10 +69,7 @@ def split_into_legs(records: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
     split = split_in_order(records, keys, ["seq"], block_rows=leg_rows)
     if split is None:
         return [records]
-    spark = records.sparkSession
-    path = new_work_folder(spark)
-    split.fillna({BLOCK: 0}).withColumnRenamed(BLOCK, "leg").write.partitionBy("leg").parquet(path)
-    stored = spark.read.parquet(path)
+    stored = save_temporary(split.fillna({BLOCK: 0}).withColumnRenamed(BLOCK, "leg"), "leg")
     last_leg = stored.agg(F.max("leg")).first()[0]
     return [stored.where(F.col("leg") == leg).drop("leg") for leg in range(last_leg + 1)]
 
@@ -84,30 +78,46 @@ def visit_in_order(
     rows: DataFrame,
     keys: Sequence[str],
     values: Sequence[str],
-    visit: Callable[[tuple, Iterator[tuple]], Iterable[tuple]],
+    visit: Callable[[tuple, dict | None, Iterator[tuple]], Iterable[tuple]],
     schema: T.StructType,
 ) -> DataFrame:
-    """Call `visit(key, rows)` once per key and gather the tuples it yields into `schema`.
+    """Call `visit(key, saved, records)` once per key and gather the tuples it yields in `schema`.
 
-    Each row is a tuple of `keys` and `values`. Rows come by `seq`, those without one first.
+    The records are tuples of `values`, in `seq` order. A key may also have one row without a
+    `seq`, whose struct `saved` is the state to continue from.
     """
-    key_of = itemgetter(slice(len(keys)))
     row_type = pa.struct(to_arrow_schema(schema))
 
+    def unpack(batch: pa.RecordBatch) -> Iterator[tuple]:
+        states = batch["saved"]
+        saved_at = dict(zip(states.value_parent_indices().to_pylist(), states.flatten().to_pylist()))
+        saved = map(saved_at.get, range(len(batch)))
+        return zip(_tuples(batch, keys), saved, _tuples(batch, values))
+
+    def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for key, group in groupby(chain.from_iterable(map(unpack, batches)), itemgetter(0)):
+            _, saved, first = next(group)
+            rest = map(itemgetter(2), group)
+            yield from visit(key, saved, chain([first], rest) if saved is None else rest)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        inputs = (row for batch in batches for row in zip(*map(_python_values, batch.columns)))
-        outputs = (out for key, group in groupby(inputs, key_of) for out in visit(key, group))
+        outputs = visit_all(batches)
         while chunk := list(islice(outputs, _OUTPUT_BATCH_ROWS)):
             yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
 
+    # States travel as lists of none or one: Spark's Arrow writer is very slow on null structs
+    # that contain lists, and nearly every row's state is null.
+    saved = F.when(F.col("saved").isNotNull(), F.array("saved")).otherwise(F.array())
     ordered = rows.repartition(*keys).sortWithinPartitions(*keys, "seq")
-    return ordered.select(*keys, *values).mapInArrow(run, schema)
+    return ordered.select(*keys, saved.alias("saved"), *values).mapInArrow(run, schema)
+
+
+def _tuples(batch: pa.RecordBatch, names: Sequence[str]) -> Iterator[tuple]:
+    return zip(*(_python_values(batch[name]) for name in names))
 
 
 def _python_values(column: pa.Array) -> list:
     """The same as `to_pylist`, but many times faster for the commonest columns."""
-    if column.null_count == len(column):
-        return [None] * len(column)
     is_number = pa.types.is_integer(column.type) or pa.types.is_floating(column.type)
     if pa.types.is_string(column.type) or (is_number and not column.null_count):
         return column.to_numpy(zero_copy_only=False).tolist()

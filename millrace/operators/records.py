@@ -5,7 +5,7 @@ from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -44,6 +44,12 @@ def peek(records: DataFrame, watcher: str | Observation, **conditions: Column) -
     return records.observe(watcher, *counts)
 
 
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, and so drops from joins and unions."""
+    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*columns).limit(0)
+
+
 def stack(*tables: DataFrame) -> DataFrame:
     """The rows of all tables, matched by column name, with nulls where one lacks a column."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)

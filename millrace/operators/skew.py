@@ -4,16 +4,20 @@ Hot keys are found from a sample when the plan is built. The sample only decides
 divided: every row is processed, and the result is the same whichever keys are split.
 """
 
+from __future__ import annotations
+
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millrace.session import cut_lineage
+from millrace.session import cached, cut_lineage
 
 # Groups with fewer rows than this Spark setting are never worth splitting.
 HOT_ROWS_SETTING = "spark.millrace.hotGroupRows"
@@ -26,8 +30,12 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 BLOCK = "_block"
 
-_PIECES_PER_TASK = 4
-_SAMPLES_PER_BLOCK = 32
+# Pieces land on tasks by hash, which balances only if each task gets several.
+_BLOCKS_PER_TASK = 16
+_SALTS_PER_TASK = 4
+
+# How many sampled rows it takes to judge the size of a block or group.
+_SAMPLES = 16
 
 
 def hot_group_rows(rows: DataFrame) -> int:
@@ -47,38 +55,22 @@ def split_in_order(
     group is hot if it exceeds one shuffle task's share of the rows; `block_rows` sets a fixed size
     instead. The cuts are sampled rows, so gaps or bursts in `order` don't unbalance the blocks.
     """
-    n_rows = rows.count()
-    hot_rows = block_rows or max(hot_group_rows(rows), n_rows // shuffle_tasks(rows))
-    if n_rows <= hot_rows:
-        return None
-    block_rows = max(block_rows or hot_rows // _PIECES_PER_TASK, math.ceil(n_rows / MAX_BLOCKS))
-    stride = min(_SAMPLES_PER_BLOCK, block_rows)
-    rate = stride / block_rows
-
-    position = F.struct(*order)
-    group = Window.partitionBy(*keys)
-    cuts = (
-        rows.select(*keys, position.alias("_cut"))
-        .sample(rate, seed=0)
-        .withColumn("_rank", F.row_number().over(group.orderBy("_cut")))
-        .withColumn("_sampled", F.count("*").over(group))
-        .where((F.col("_sampled") > hot_rows * rate) & (F.col("_rank") % stride == 0))
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-    )
-    cuts = _pinned(cuts)
+    placed = rows.withColumn("_position", F.struct(*order) if order[1:] else F.col(order[0]))
+    cuts = _find_cuts(placed.select(*keys, "_position"), keys, block_rows)
     if cuts is None:
         return None
 
     # A binary search for the number of cuts before each row, unrolled into plain expressions.
     block = F.col(BLOCK)
-    located = attach_bounded(rows, cuts, keys)
+    located = attach_bounded(placed, rows.sparkSession.createDataFrame(cuts), keys)
     located = located.withColumn(BLOCK, F.when(F.col("_cuts").isNotNull(), 0))
-    for bit in reversed(range((n_rows // block_rows).bit_length() + 1)):
+    for bit in reversed(range(max(map(len, cuts["_cuts"])).bit_length())):
         further = block + (1 << bit)
-        is_past = F.try_element_at("_cuts", further) < position
+        is_past = F.try_element_at("_cuts", further) < F.col("_position")
         located = located.withColumn(BLOCK, F.when(is_past, further).otherwise(block))
-    return located.drop("_cuts")
+    # Exploding a single value keeps filters on it from being pushed down through the search,
+    # which would triple their size at every step.
+    return located.select(*rows.columns, F.explode(F.array(block)).alias(BLOCK))
 
 
 def attach_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -99,17 +91,23 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return spread.join(copied, [*keys, "_salt"], "left").drop("_salt")
 
 
+@dataclass(frozen=True, eq=False)
 class MeasuredTable:
-    """A derived lookup table of numbers, computed once and counted.
+    """A lookup table of numbers whose size is known.
 
     It is broadcast if it has at most `MAX_BROADCAST_ROWS` rows, and joined by `lookup` otherwise.
     """
 
-    def __init__(self, table: DataFrame) -> None:
+    rows: DataFrame
+    n_rows: int
+
+    @classmethod
+    def of(cls, table: DataFrame) -> MeasuredTable:
+        """Compute `table` once, and count it."""
         if not all(isinstance(field.dataType, T.NumericType) for field in table.schema):
             raise TypeError("a row count bounds the size of numeric columns only")
-        self.rows = cut_lineage(table)
-        self.n_rows = self.rows.count()
+        rows = cut_lineage(table)
+        return cls(rows, rows.count())
 
     def attach(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Left-join this table to `rows`."""
@@ -133,30 +131,63 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     return left.repartition(tasks, *on).join(right.repartition(tasks, *on), on).drop("_salt")
 
 
+def _find_cuts(positions: DataFrame, keys: Sequence[str], block_rows: int | None) -> pa.Table | None:
+    """The sorted `_cuts` of each hot group, about `MAX_BLOCKS` at most in all; None if none is hot.
+
+    They are fetched once, so that every part of a plan cuts the groups in the same places.
+    """
+    least_hot = block_rows or hot_group_rows(positions)
+    pieces = 1 if block_rows else _BLOCKS_PER_TASK
+    rate = min(1.0, _SAMPLES * pieces / least_hot)
+    with cached(positions.sample(rate, seed=0)) as sample:
+        n_rows = sample.count() / rate
+        hot_rows = block_rows or max(least_hot, n_rows / shuffle_tasks(positions))
+        if n_rows <= hot_rows:
+            return None
+        # Larger input means larger blocks, and a thinner sample that one task can still sort.
+        rows_per_block = max(hot_rows / pieces, n_rows / MAX_BLOCKS)
+        thin_rate = min(rate, _SAMPLES / rows_per_block)
+        is_cut = F.col("_rank") % math.ceil(rows_per_block * thin_rate) == 0
+        group = Window.partitionBy(*keys)
+        cuts = (
+            sample.sample(thin_rate / rate, seed=1)
+            .withColumn("_rank", F.row_number().over(group.orderBy("_position")))
+            .withColumn("_sampled", F.count("*").over(group))
+            .where(is_cut & (F.col("_sampled") > hot_rows * thin_rate))
+            .groupBy(*keys)
+            .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
+            .toArrow()
+        )
+    return cuts if cuts.num_rows else None
+
+
 def _heavy_keys(left: DataFrame, right: DataFrame | None, keys: Sequence[str]) -> DataFrame | None:
     """The keys with the most join output, and into how many `_parts` to split each.
 
     A key beyond the `MAX_SALTED_KEYS` heaviest is too small a part of the work to need splitting.
+    The list is fetched once, so that both sides of the join are salted alike.
     """
     hot_rows = hot_group_rows(left)
     sides = left.select(*keys, F.lit(True).alias("_is_left"))
     if right is None:
-        rate = min(1.0, _SAMPLES_PER_BLOCK / hot_rows)
+        rate = min(1.0, _SAMPLES / hot_rows)
     else:
-        rate = min(1.0, math.sqrt(_SAMPLES_PER_BLOCK / hot_rows))
+        rate = min(1.0, math.sqrt(_SAMPLES / hot_rows))
         sides = sides.union(right.select(*keys, F.lit(False)))
     n_left = F.greatest(F.count_if("_is_left") / rate, F.lit(1))
     n_right = F.greatest(F.count_if(~F.col("_is_left")) / rate, F.lit(1))
     tasks_needed = F.least(F.col("_work") / hot_rows, F.lit(shuffle_tasks(left)))
-    return _pinned(
+    heavy = (
         sides.sample(rate, seed=0)
         .groupBy(*keys)
         .agg((n_left * n_right).alias("_work"), (n_left >= n_right).alias("_left_is_larger"))
         .where(F.col("_work") > hot_rows)
         .orderBy(F.desc("_work"))
         .limit(MAX_SALTED_KEYS)
-        .select(*keys, "_left_is_larger", F.ceil(tasks_needed * _PIECES_PER_TASK).alias("_parts"))
+        .select(*keys, "_left_is_larger", F.ceil(tasks_needed * _SALTS_PER_TASK).alias("_parts"))
+        .toArrow()
     )
+    return left.sparkSession.createDataFrame(heavy) if heavy.num_rows else None
 
 
 def _salted(rows: DataFrame, heavy: DataFrame, keys: Sequence[str], is_split: Column) -> DataFrame:
@@ -166,9 +197,3 @@ def _salted(rows: DataFrame, heavy: DataFrame, keys: Sequence[str], is_split: Co
     own_salt = F.array(F.pmod(F.xxhash64(*rows.columns), parts))
     salts = F.when(is_split, own_salt).otherwise(F.sequence(F.lit(0), parts - 1))
     return attach_bounded(rows, heavy, keys).select(*rows.columns, F.explode(salts).alias("_salt"))
-
-
-def _pinned(bounded: DataFrame) -> DataFrame | None:
-    """Evaluate a small sampled table once, so that all uses see the same rows. None if empty."""
-    table = bounded.toArrow()
-    return bounded.sparkSession.createDataFrame(table, bounded.schema) if table.num_rows else None

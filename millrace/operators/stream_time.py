@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.times import TumblingWindows, millis, period_start
+from millrace.functions.times import TumblingWindows, period_start
 from millrace.operators.records import stack
 from millrace.operators.scan import running_max, running_min, scan
 from millrace.operators.skew import MeasuredTable
@@ -34,7 +34,7 @@ def assign_windows(records: DataFrame, windows: TumblingWindows) -> DataFrame:
     partition, and those positions follow from an aggregate with a row per partition and window.
     """
     placed = records.withColumn("window_start_ms", windows.start(F.col("ts_ms")))
-    closings = MeasuredTable(_closing_positions(placed, windows))
+    closings = MeasuredTable.of(_closing_positions(placed, windows))
     return closings.attach(placed, ["partition_no", "window_start_ms"]).select(
         *placed.columns,
         F.coalesce(F.col("closing_seq") < F.col("seq"), F.lit(False)).alias("is_late"),
@@ -85,36 +85,6 @@ def with_firing_seq(timers: DataFrame, records: DataFrame) -> DataFrame:
     return reached.where(~F.col("is_record")).select("timer.*", fired_seq.alias("fired_seq"))
 
 
-def idle_timeouts(records: DataFrame, timeout: timedelta) -> DataFrame:
-    """One row whenever stream time gets `timeout` ahead of a key's newest record.
-
-    Every record that raises its key's newest time replaces the key's timer. The result lists the
-    timers that fired before being replaced: `partition_no`, `record_key`, `due_ms`, `fired_seq`.
-    """
-    key = ["partition_no", "record_key"]
-    records = records.select(*key, "seq", "ts_ms")
-    # Greatest for the newest record and, among equally new ones, for the first arrival.
-    arming = F.struct("ts_ms", F.bitwise_not("seq").alias("inverted_seq"))
-    replaced = (
-        scan(records, key, ["seq"], armed=running_max(arming).exclusive())
-        .where(F.col("ts_ms") > F.col("armed.ts_ms"))
-        .select(*key, "armed", F.col("seq").alias("replaced_seq"))
-    )
-    standing = records.groupBy(*key).agg(F.max(arming).alias("armed"))
-    timers = stack(replaced, standing).select(
-        *key,
-        (F.col("armed.ts_ms") + millis(timeout)).alias("due_ms"),
-        F.bitwise_not("armed.inverted_seq").alias("armed_seq"),
-        "replaced_seq",
-    )
-    fired_seq, replaced_seq = F.col("fired_seq"), F.col("replaced_seq")
-    return (
-        with_firing_seq(timers, records)
-        .where((fired_seq != CARRIED_SEQ) & (replaced_seq.isNull() | (fired_seq < replaced_seq)))
-        .select(*key, "due_ms", "fired_seq")
-    )
-
-
 def _closing_positions(placed: DataFrame, windows: TumblingWindows) -> DataFrame:
     """Per partition and window, the `closing_seq` of the record that closes it, if any does."""
     closes_up_to = windows.newest_closed(F.col("ts_ms")).alias("closes_up_to")

@@ -147,7 +147,7 @@ def totals_at_ticks(records: DataFrame, interval: timedelta) -> TickTotals:
     """Follow each key's total through the ticks of `find_ticks`. Late records count too."""
     if "is_unpublished" not in records.columns:
         records = records.withColumn("is_unpublished", F.lit(True))
-    ticks = MeasuredTable(find_ticks(records, interval))
+    ticks = MeasuredTable.of(find_ticks(records, interval))
     marks = ticks.rows.select("partition_no", F.col("tick_seq").alias("seq"), "ticks_left")
     timeline = stack(records, marks).withColumn("is_tick", F.col("ticks_left").isNotNull())
     next_tick = running_max(F.col("ticks_left")).backward()

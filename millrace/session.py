@@ -58,6 +58,13 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def save_temporary(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Like `cut_lineage`, but as Parquet: Spark knows its true size and can read parts of it."""
+    path = new_work_folder(rows.sparkSession)
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block that writes them more than once."""

@@ -4,9 +4,9 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from millrace.operators.records import no_rows
 from millrace.operators.tables import latest_per_key
 from millrace.sources.paths import SharedPath
 
@@ -61,9 +61,3 @@ class BatchFolder:
         if len(self.numbers()) == 1:
             return self.read()
         return latest_per_key(self._spark.read.parquet(str(self._root)), keys, BATCH).drop(BATCH)
-
-
-def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    """An empty table that the optimizer knows to be empty, and so drops from joins and unions."""
-    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(0).select(*columns).limit(0)

@@ -25,6 +25,9 @@ from millrace.session import cut_lineage
 from millrace.sources.stored import DELETED
 from millrace.streaming.batch import MicroBatch
 
+_TIMERS = T.ArrayType(T.LongType())
+_INPUTS = ("seq", "ts_ms", "prior_time_ms", "stream_time_ms", "payload")
+
 
 class Record(NamedTuple):
     """A record as a processor sees it. Stream time includes the record itself."""
@@ -74,11 +77,12 @@ def run_processor(batch: MicroBatch, records: DataFrame, processor: Processor) -
     emitted. State and timers are kept in the store `processor`.
     """
     key = list(PARTITION_KEY)
-    saved_type = T.StructType().add("state", processor.state_type)
-    saved_type.add("timers", T.ArrayType(T.LongType()))
-    key_fields = records.select(*key).schema.fields
-    store = batch.store("processor", T.StructType([*key_fields]).add("saved", saved_type), key)
-    clocks = _advance_clocks(batch, records)
+    saved_type = T.StructType().add("state", processor.state_type).add("timers", _TIMERS)
+    store_type = T.StructType([*records.select(*key).schema, T.StructField("saved", saved_type)])
+    result_type = T.StructType([*store_type]).add("output", processor.output_type)
+    result_type.add("armed_seq", T.LongType()).add("due_ms", T.LongType())
+    store = batch.store("processor", store_type, key)
+    timed, clocks = _advance_clocks(batch, records)
 
     # Only keys with a new record or a due timer pass through Python.
     active = records.select(*key).distinct().withColumn("is_active", F.lit(True))
@@ -86,15 +90,12 @@ def run_processor(batch: MicroBatch, records: DataFrame, processor: Processor) -
     saved = clocks.attach(store.before(), ["partition_no"]).join(active, key, "left")
     saved = saved.where(F.col("is_active") | is_due).select(*key, "saved")
 
-    result_type = T.StructType([*key_fields]).add("saved", saved_type)
-    result_type.add("output", processor.output_type).add("armed_seq", "long").add("due_ms", "long")
-    inputs = ["saved", "seq", "ts_ms", "prior_time_ms", "payload", "end_ms"]
     outputs = []
-    legs = split_into_legs(with_stream_time(records), key)
+    legs = split_into_legs(batch.cache(timed), key)
     for leg in legs:
         rows = clocks.attach(stack(leg, saved), ["partition_no"])
         visit = partial(_process_key, processor, leg is legs[-1])
-        results = cut_lineage(visit_in_order(rows, key, inputs, visit, result_type))
+        results = cut_lineage(visit_in_order(rows, [*key, "end_ms"], _INPUTS, visit, result_type))
         saved = results.where(F.col("saved").isNotNull()).select(*key, "saved")
         outputs.append(results.where(F.col("saved").isNull()).drop("saved"))
     is_forgotten = F.col("saved.state").isNull() & (F.size("saved.timers") == 0)
@@ -106,48 +107,47 @@ def run_processor(batch: MicroBatch, records: DataFrame, processor: Processor) -
     return placed.select(*key, "output.*", emitted_seq)
 
 
-def _advance_clocks(batch: MicroBatch, records: DataFrame) -> MeasuredTable:
-    """Each partition's stream time at the end of this batch, as `end_ms`."""
-    times = records.select("partition_no", F.col("ts_ms").alias("end_ms"))
-    store = batch.store("stream_time", times.schema)
-    newest = stack(times, store.before()).groupBy("partition_no").max("end_ms")
-    clocks = MeasuredTable(newest.toDF(*times.columns))
-    store.replace(clocks.rows)
-    return clocks
+def _advance_clocks(batch: MicroBatch, records: DataFrame) -> tuple[DataFrame, MeasuredTable]:
+    """The records with their stream time, and each partition's at the batch's end as `end_ms`."""
+    store = batch.store("stream_time", records.select("partition_no", "ts_ms").schema)
+    continued = stack(records, store.carried())
+    clocks = MeasuredTable.of(continued.groupBy("partition_no").agg(F.max("ts_ms").alias("end_ms")))
+    store.replace(clocks.rows.withColumnRenamed("end_ms", "ts_ms"))
+    return with_stream_time(continued).where(F.col("seq") != CARRIED_SEQ), clocks
 
 
 def _process_key(
-    processor: Processor, is_last_leg: bool, key: tuple, rows: Iterator[tuple]
+    processor: Processor, is_last_leg: bool, group: tuple, saved: dict | None, rows: Iterator[tuple]
 ) -> Iterator[tuple]:
     """Yield what the processor emits for one key, and lastly the key's state and timers."""
+    *key, end_ms = group
     context = KeyContext(key[-1])
+    if saved is not None:
+        context.state = saved["state"] and tuple(saved["state"].values())
+        context.timers = set(saved["timers"])
     last_seq = CARRIED_SEQ
-
-    def drain(due_ms: int | None) -> list[tuple]:
-        emitted, context.emitted = context.emitted, []
-        return [(*key, None, values, last_seq, due_ms) for values in emitted]
-
-    def fire_until(stream_time_ms: int) -> Iterator[tuple]:
-        reached_ms = None
-        while context.timers and (due_ms := min(context.timers)) <= stream_time_ms:
-            # A timer that another one sets into the past fires together with that one.
-            reached_ms = due_ms if reached_ms is None else max(reached_ms, due_ms)
-            context.timers.remove(due_ms)
-            processor.on_timer(due_ms, context)
-            yield from drain(reached_ms)
-
-    for _, _, saved, seq, ts_ms, prior_time_ms, payload, end_ms in rows:
-        if saved is not None:
-            context.state = saved["state"] and tuple(saved["state"].values())
-            context.timers = set(saved["timers"])
-            continue
-        stream_time_ms = ts_ms
-        if prior_time_ms is not None:
-            yield from fire_until(prior_time_ms)
-            stream_time_ms = max(prior_time_ms, ts_ms)
+    for seq, ts_ms, prior_time_ms, stream_time_ms, payload in rows:
+        if context.timers and min(context.timers) <= prior_time_ms:
+            yield from _fire_timers(processor, context, prior_time_ms, key, last_seq)
         last_seq = seq
         processor.on_record(Record(seq, ts_ms, stream_time_ms, payload), context)
-        yield from drain(None)
+        while context.emitted:
+            yield *key, None, context.emitted.pop(), seq, None
     if is_last_leg:
-        yield from fire_until(end_ms)
-    yield *key, (context.state, sorted(context.timers)), None, None, None
+        yield from _fire_timers(processor, context, end_ms, key, last_seq)
+    if saved or context.state or context.timers:
+        yield *key, (context.state, sorted(context.timers)), None, None, None
+
+
+def _fire_timers(
+    processor: Processor, context: KeyContext, stream_time_ms: int, key: list, last_seq: int
+) -> Iterator[tuple]:
+    """Fire the timers due by a stream time, which was reached at or after `last_seq`."""
+    reached_ms = None
+    while context.timers and (due_ms := min(context.timers)) <= stream_time_ms:
+        # A timer that another one sets into the past fires together with that one.
+        reached_ms = due_ms if reached_ms is None else max(reached_ms, due_ms)
+        context.timers.remove(due_ms)
+        processor.on_timer(due_ms, context)
+        while context.emitted:
+            yield *key, None, context.emitted.pop(), last_seq, reached_ms

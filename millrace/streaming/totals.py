@@ -14,8 +14,9 @@ from pyspark.sql import types as T
 from millrace.functions.times import TumblingWindows
 from millrace.operators import totals
 from millrace.operators.folds import Fold, fold_by_key
+from millrace.operators.idle import idle_timeouts
 from millrace.operators.records import stack
-from millrace.operators.stream_time import CARRIED_SEQ, assign_windows, idle_timeouts
+from millrace.operators.stream_time import CARRIED_SEQ, assign_windows
 from millrace.operators.totals import PARTITION_KEY, PARTITION_WINDOW, TickTotals
 from millrace.streaming.batch import MicroBatch
 from millrace.streaming.runner import interval_text
@@ -35,10 +36,9 @@ def running_totals(batch: MicroBatch, records: DataFrame) -> DataFrame:
     """The records with their key's `total` so far. The store `totals` has a row per key."""
     store = batch.store("totals", records.select("record_key", "amount").schema, ["record_key"])
     continued = stack(records, store.carried(among=records))
+    store.upsert(continued.groupBy("record_key").agg(F.sum("amount").alias("amount")))
     updates = totals.running_totals(continued).where(F.col("seq") != CARRIED_SEQ)
-    updates = batch.cache(updates.select("seq", "record_key", "total"))
-    store.upsert(updates.groupBy("record_key").agg(F.max_by("total", "seq").alias("amount")))
-    return updates
+    return updates.select("seq", "record_key", "total")
 
 
 def closed_windows(batch: MicroBatch, records: DataFrame, windows: TumblingWindows) -> DataFrame:
