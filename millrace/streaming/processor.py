@@ -82,7 +82,8 @@ def run_processor(batch: MicroBatch, records: DataFrame, processor: Processor) -
     result_type = T.StructType([*store_type]).add("output", processor.output_type)
     result_type.add("armed_seq", T.LongType()).add("due_ms", T.LongType())
     store = batch.store("processor", store_type, key)
-    timed, clocks = _advance_clocks(batch, records)
+    continued, clocks = _advance_clocks(batch, records)
+    timed = with_stream_time(continued).where(F.col("seq") != CARRIED_SEQ)
 
     # Only keys with a new record or a due timer pass through Python.
     active = records.select(*key).distinct().withColumn("is_active", F.lit(True))
@@ -102,18 +103,18 @@ def run_processor(batch: MicroBatch, records: DataFrame, processor: Processor) -
     store.upsert(saved.withColumn(DELETED, is_forgotten))
 
     emitted, by_timer = stack(*outputs), F.col("due_ms").isNotNull()
-    placed = stack(with_firing_seq(emitted.where(by_timer), records), emitted.where(~by_timer))
+    placed = stack(with_firing_seq(emitted.where(by_timer), continued), emitted.where(~by_timer))
     emitted_seq = F.coalesce("fired_seq", "armed_seq").alias("emitted_seq")
     return placed.select(*key, "output.*", emitted_seq)
 
 
 def _advance_clocks(batch: MicroBatch, records: DataFrame) -> tuple[DataFrame, MeasuredTable]:
-    """The records with their stream time, and each partition's at the batch's end as `end_ms`."""
+    """The records behind the stream time carried over, and each partition's `end_ms` after them."""
     store = batch.store("stream_time", records.select("partition_no", "ts_ms").schema)
     continued = stack(records, store.carried())
     clocks = MeasuredTable.of(continued.groupBy("partition_no").agg(F.max("ts_ms").alias("end_ms")))
     store.replace(clocks.rows.withColumnRenamed("end_ms", "ts_ms"))
-    return with_stream_time(continued).where(F.col("seq") != CARRIED_SEQ), clocks
+    return continued, clocks
 
 
 def _process_key(

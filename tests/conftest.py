@@ -1,12 +1,16 @@
 """The Spark session and the sets of tables that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from millrace.operators.skew import HOT_ROWS_SETTING
+from millrace.plans.shop import table_path
+from millrace.plans.workspace import Workspace
 from millrace.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.logs import write_tables
@@ -55,3 +59,20 @@ def hot_keys(spark: SparkSession) -> Iterator[None]:
     spark.conf.set(HOT_ROWS_SETTING, "8")
     yield
     spark.conf.unset(HOT_ROWS_SETTING)
+
+
+@pytest.fixture
+def tables(tmp_path: Path) -> Callable[..., str]:
+    """Deliver rows to the test's own tables, by name, and get the folder that holds them."""
+    return partial(write_tables, tmp_path / "tables")
+
+
+@pytest.fixture
+def deliver(tables: Callable[..., str]) -> Callable[[str, list[dict]], str]:
+    """Deliver rows to one of the test's own tables, and get that table's path."""
+    return lambda name, rows: table_path(tables(**{name: rows}), name)
+
+
+@pytest.fixture
+def work(spark: SparkSession) -> Workspace:
+    return Workspace(spark)

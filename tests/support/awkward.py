@@ -12,14 +12,15 @@ from collections.abc import Callable
 from tests.support import frames
 from tests.support.logs import HOUR, MINUTE, START
 
-_KEYS = ["hot"] * 6 + ["", "a", "A", "a ", "café", "café", "～", "\U0001f600", "b"]
+_LOOKALIKES = ["a", "A", "a ", "café", "cafe\N{COMBINING ACUTE ACCENT}"]
+_KEYS = ["hot"] * 6 + ["", *_LOOKALIKES, "\N{FULLWIDTH TILDE}", "\N{GRINNING FACE}", "b"]
 _MESSAGES = [
     *(f"orderNumber-{rest}" for rest in (999, 1000, 1001, 5000, "+2718", "002047", -7000)),
     *(f"orderNumber-{rest}" for rest in (2**63 - 1, 2**63, "0" * 40 + "1234", "orderNumber-2000")),
     *(f"orderNumber-{rest}" for rest in ("", "+", "1e4", "2000.0", " 2000", "2000\n", "٢٠٠٠")),
     *("ordernumber-2000", " orderNumber-2000", "other-2000", "", None),
 ]
-_NAMES = ["Ada", "Bo", " Cy\t\r\nDee ", "Zoë", " ", "\t", "", "名前" * 70, None]
+_NAMES = ["Ada", "Bo", " Cy\t\r\nDee ", "Zoe\N{COMBINING DIAERESIS}", " ", "\t", "", "名前" * 70, None]
 _ADDRESSES = [f"{number} Mill Lane" for number in range(120)] + ["", None] * 20
 _TOPICS = {
     "order_message": ("order_messages", None),

@@ -3,7 +3,9 @@
 import math
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from millrace.streaming.runner import Run, read_reports
 
 
 def assert_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
@@ -16,6 +18,11 @@ def assert_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
     assert found[len(wanted) :] == wanted[len(found) :]
 
 
+def reported(spark: SparkSession, run: Run) -> dict[str, int]:
+    """A job's counters, summed over its batches."""
+    return dict(read_reports(spark, run.checkpoint).groupBy("counter").sum("value").collect())
+
+
 def _agree(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-12, abs_tol=1e-9)

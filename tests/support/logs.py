@@ -46,10 +46,11 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
         directory = Path(table_path(str(folder), name))
         directory.mkdir(parents=True, exist_ok=True)
         number = len(list(directory.iterdir()))
-        path = directory / f"part-{number}.parquet"
+        path = directory / "_incoming"
         in_micros = [row | dict(ts=1000 * row.get("ts", 0)) for row in rows]
         pq.write_table(pa.Table.from_pylist(in_micros, to_arrow_schema(TABLES[name])), path)
         os.utime(path, (path.stat().st_mtime + number,) * 2)
+        path.rename(directory / f"part-{number}.parquet")
     return str(folder)
 
 
