@@ -16,11 +16,9 @@ def decode_text(data: Column) -> Column:
     return F.try_validate_utf8(data.cast("string"))
 
 
-def encode_double(number: Column, *, little_endian: bool = False) -> Column:
-    """The eight bytes of a double, most significant first unless `little_endian`."""
+def encode_double(number: Column) -> Column:
+    """The eight bytes of a double, most significant first."""
     bits = _java("java.lang.Double", "doubleToLongBits", number).cast("long")
-    if little_endian:
-        bits = _java("java.lang.Long", "reverseBytes", bits).cast("long")
     return F.when(number.isNotNull(), F.unhex(F.lpad(F.hex(bits), 2 * DOUBLE_SIZE, "0")))
 
 

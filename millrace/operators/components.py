@@ -2,7 +2,7 @@
 
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). Each pass
 merges every node into the neighbour with the least hash, which shrinks the graph by a constant
-factor whatever its shape. A chain of a million links takes some twenty ever smaller passes.
+factor whatever its shape. So the passes get ever smaller, and even a long chain takes few.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,12 +19,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     passes: list[MeasuredTable] = []
     edges = _simplified(edges)
-    while not edges.isEmpty():
-        leaders = MeasuredTable.of(_leaders(edges, seed=len(passes)))
+    while (leaders := MeasuredTable.of(_leaders(edges, seed=len(passes)))).n_rows:
         passes.append(leaders)
         edges = _simplified(_renamed(_renamed(edges, "a", leaders), "b", leaders))
     if not passes:
-        return edges.toDF("node", "component")
+        return leaders.rows
 
     # Follow the merges back from the smallest graph to the original one.
     resolved = passes.pop()

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from millrace.operators.blocks import BLOCK, split_in_order
 from millrace.operators.records import no_rows, stack
-from millrace.operators.skew import BLOCK, hot_group_rows, split_in_order
+from millrace.operators.skew import hot_group_rows
 from millrace.session import cut_lineage, save_temporary
 
 State = tuple[Any, ...]
@@ -64,14 +65,18 @@ def fold_by_key(records: DataFrame, fold: Fold, resume_from: DataFrame | None =
 
 
 def split_into_legs(records: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
-    """Divide records so that each leg holds a bounded stretch of every key, in `seq` order."""
+    """Divide records so that each leg holds a bounded stretch of every key, in `seq` order.
+
+    Keys that fit into one leg all go in the last, so only the long keys' states are handed on.
+    """
     leg_rows = _HOT_GROUPS_PER_LEG * hot_group_rows(records)
     split = split_in_order(records, keys, ["seq"], block_rows=leg_rows)
     if split is None:
         return [records]
-    stored = save_temporary(split.fillna({BLOCK: 0}).withColumnRenamed(BLOCK, "leg"), "leg")
-    last_leg = stored.agg(F.max("leg")).first()[0]
-    return [stored.where(F.col("leg") == leg).drop("leg") for leg in range(last_leg + 1)]
+    stored = save_temporary(split.withColumnRenamed(BLOCK, "leg"), "leg")
+    last = stored.agg(F.max("leg")).first()[0]
+    leg = F.coalesce("leg", F.lit(last))
+    return [stored.where(leg == number).drop("leg") for number in range(last + 1)]
 
 
 def visit_in_order(
@@ -90,8 +95,8 @@ def visit_in_order(
 
     def unpack(batch: pa.RecordBatch) -> Iterator[tuple]:
         states = batch["saved"]
-        saved_at = dict(zip(states.value_parent_indices().to_pylist(), states.flatten().to_pylist()))
-        saved = map(saved_at.get, range(len(batch)))
+        by_row = dict(zip(states.value_parent_indices().to_pylist(), states.flatten().to_pylist()))
+        saved = map(by_row.get, range(len(batch)))
         return zip(_tuples(batch, keys), saved, _tuples(batch, values))
 
     def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

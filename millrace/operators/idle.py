@@ -11,7 +11,7 @@ from millrace.operators.scan import running_max, scan
 from millrace.operators.skew import lookup
 from millrace.operators.stream_time import CARRIED_SEQ, with_firing_seq
 from millrace.operators.totals import PARTITION_KEY
-from millrace.session import cut_lineage, save_temporary
+from millrace.session import cut_lineage
 
 
 def idle_timeouts(records: DataFrame, timeout: timedelta) -> DataFrame:
@@ -21,7 +21,8 @@ def idle_timeouts(records: DataFrame, timeout: timedelta) -> DataFrame:
     timers that fired before being replaced: `partition_no`, `record_key`, `due_ms`, `fired_seq`.
     """
     records = records.select(*PARTITION_KEY, "seq", "ts_ms")
-    timers = _timers(cut_lineage(_thinned(records, timeout)), timeout)
+    relevant = cut_lineage(_thinned(records, timeout))
+    timers = cut_lineage(_timers(relevant, timeout))
     fired_seq, replaced_seq = F.col("fired_seq"), F.col("replaced_seq")
     return (
         with_firing_seq(timers, records)
@@ -65,8 +66,7 @@ def _thinned(records: DataFrame, timeout: timedelta) -> DataFrame:
     )
     moved_on = cells.withColumn("moved_on", _first_arrival_ahead(1, *PARTITION_KEY))
     busy = moved_on.join(clocks, ["partition_no", "slot"]).where(F.col("moved_on") <= F.col("due"))
-    busy = save_temporary(busy.select(*cells.columns))
-    marked = lookup(slotted, busy, [*PARTITION_KEY, "slot"])
+    marked = lookup(slotted, busy.select(*cells.columns), [*PARTITION_KEY, "slot"])
     return marked.where(F.coalesce("first_seq", "seq") == F.col("seq")).select(*records.columns)
 
 

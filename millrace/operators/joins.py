@@ -1,6 +1,5 @@
 """Joins on key and event time, and ways to measure such a join without making its pairs."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame

@@ -18,7 +18,14 @@ def keyed(records: DataFrame) -> DataFrame:
 
 def complete(records: DataFrame) -> DataFrame:
     """The records that totals and joins use: those with a key and a value."""
-    return records.where(F.col("record_key").isNotNull() & F.col("payload").isNotNull())
+    payload, payload_type = F.col("payload"), records.schema["payload"].dataType
+    has_value = payload.isNotNull()
+    if isinstance(payload_type, T.StructType):
+        # To tell whether a struct is null, Spark reads all its fields unless the plan uses one.
+        # This is always true, and narrows such a scan to one field, if possible a number.
+        field = min(payload_type, key=lambda f: not isinstance(f.dataType, T.NumericType))
+        has_value &= F.hash(payload[field.name]) <= 2**31 - 1
+    return keyed(records).where(has_value)
 
 
 def on_record_time(records: DataFrame) -> DataFrame:
@@ -47,7 +54,7 @@ def peek(records: DataFrame, watcher: str | Observation, **conditions: Column) -
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, and so drops from joins and unions."""
     columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(0).select(*columns).limit(0)
+    return spark.range(1).select(*columns).where(F.lit(False))
 
 
 def stack(*tables: DataFrame) -> DataFrame:

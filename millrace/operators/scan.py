@@ -13,12 +13,16 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.operators.skew import BLOCK, attach_bounded, split_in_order
+from millrace.operators.blocks import BLOCK, split_in_order
+from millrace.operators.skew import attach_bounded
 
 
 @dataclass(frozen=True, eq=False)
 class Running:
-    """An aggregate of the non-null values up to and including each row; null if there is none."""
+    """An aggregate of the non-null values up to and including each row; null if there is none.
+
+    `merge(near, far)` joins its results for a row's own block and for the blocks before that.
+    """
 
     value: Column
     aggregate: Callable[[Column], Column]
@@ -50,14 +54,17 @@ class Running:
 
 
 def running_sum(value: Column) -> Running:
+    """The sum so far."""
     return Running(value, F.sum, lambda near, far: F.coalesce(far + near, near, far))
 
 
 def running_max(value: Column) -> Running:
+    """The greatest value so far."""
     return Running(value, F.max, F.greatest)
 
 
 def running_min(value: Column) -> Running:
+    """The least value so far."""
     return Running(value, F.min, F.least)
 
 

@@ -1,4 +1,4 @@
-"""Splitting hot keys, so that no task receives much more than its share of a window or join.
+"""Joins that stay balanced when one key holds much of the data.
 
 Hot keys are found from a sample when the plan is built. The sample only decides how the work is
 divided: every row is processed, and the result is the same whichever keys are split.
@@ -12,65 +12,35 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millrace.session import cached, cut_lineage
+from millrace.session import SHUFFLE_TASKS_SETTING, cut_lineage
 
 # Groups with fewer rows than this Spark setting are never worth splitting.
 HOT_ROWS_SETTING = "spark.millrace.hotGroupRows"
 DEFAULT_HOT_ROWS = 200_000
 
-# Upper bounds on everything that this module broadcasts.
-MAX_BLOCKS = 100_000
+# Upper bounds on what this module broadcasts.
 MAX_SALTED_KEYS = 10_000
 MAX_BROADCAST_ROWS = 1_000_000
 
-BLOCK = "_block"
+# Salts land on tasks by hash, which balances only if each task gets many.
+_SALTS_PER_TASK = 16
 
-# Pieces land on tasks by hash, which balances only if each task gets several.
-_BLOCKS_PER_TASK = 16
-_SALTS_PER_TASK = 4
-
-# How many sampled rows it takes to judge the size of a block or group.
+# How many rows or matches of a key that is just hot the sample should hold.
 _SAMPLES = 16
 
 
 def hot_group_rows(rows: DataFrame) -> int:
+    """The size from which a group may be split, in the session of `rows`."""
     return int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
 def shuffle_tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def split_in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int | None = None
-) -> DataFrame | None:
-    """Cut each hot group into consecutive stretches of `order`, numbered from 0 in `BLOCK`.
-
-    `BLOCK` is null in all other groups, and the result is None if no group is hot. By default a
-    group is hot if it exceeds one shuffle task's share of the rows; `block_rows` sets a fixed size
-    instead. The cuts are sampled rows, so gaps or bursts in `order` don't unbalance the blocks.
-    """
-    placed = rows.withColumn("_position", F.struct(*order) if order[1:] else F.col(order[0]))
-    cuts = _find_cuts(placed.select(*keys, "_position"), keys, block_rows)
-    if cuts is None:
-        return None
-
-    # A binary search for the number of cuts before each row, unrolled into plain expressions.
-    block = F.col(BLOCK)
-    located = attach_bounded(placed, rows.sparkSession.createDataFrame(cuts), keys)
-    located = located.withColumn(BLOCK, F.when(F.col("_cuts").isNotNull(), 0))
-    for bit in reversed(range(max(map(len, cuts["_cuts"])).bit_length())):
-        further = block + (1 << bit)
-        is_past = F.try_element_at("_cuts", further) < F.col("_position")
-        located = located.withColumn(BLOCK, F.when(is_past, further).otherwise(block))
-    # Exploding a single value keeps filters on it from being pushed down through the search,
-    # which would triple their size at every step.
-    return located.select(*rows.columns, F.explode(F.array(block)).alias(BLOCK))
+    """Among how many tasks a shuffle of `rows` divides them."""
+    return int(rows.sparkSession.conf.get(SHUFFLE_TASKS_SETTING))
 
 
 def attach_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -106,12 +76,17 @@ class MeasuredTable:
         """Compute `table` once, and count it."""
         if not all(isinstance(field.dataType, T.NumericType) for field in table.schema):
             raise TypeError("a row count bounds the size of numeric columns only")
-        rows = cut_lineage(table)
-        return cls(rows, rows.count())
+        size = Observation()
+        rows = cut_lineage(table.observe(size, F.count("*").alias("n_rows")))
+        return cls(rows, size.get["n_rows"])
+
+    @property
+    def is_small(self) -> bool:
+        return self.n_rows <= MAX_BROADCAST_ROWS
 
     def attach(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Left-join this table to `rows`."""
-        if self.n_rows <= MAX_BROADCAST_ROWS:
+        if self.is_small:
             return rows.join(F.broadcast(self.rows), list(keys), "left")
         return lookup(rows, self.rows, keys)
 
@@ -131,36 +106,6 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     return left.repartition(tasks, *on).join(right.repartition(tasks, *on), on).drop("_salt")
 
 
-def _find_cuts(positions: DataFrame, keys: Sequence[str], block_rows: int | None) -> pa.Table | None:
-    """The sorted `_cuts` of each hot group, about `MAX_BLOCKS` at most in all; None if none is hot.
-
-    They are fetched once, so that every part of a plan cuts the groups in the same places.
-    """
-    least_hot = block_rows or hot_group_rows(positions)
-    pieces = 1 if block_rows else _BLOCKS_PER_TASK
-    rate = min(1.0, _SAMPLES * pieces / least_hot)
-    with cached(positions.sample(rate, seed=0)) as sample:
-        n_rows = sample.count() / rate
-        hot_rows = block_rows or max(least_hot, n_rows / shuffle_tasks(positions))
-        if n_rows <= hot_rows:
-            return None
-        # Larger input means larger blocks, and a thinner sample that one task can still sort.
-        rows_per_block = max(hot_rows / pieces, n_rows / MAX_BLOCKS)
-        thin_rate = min(rate, _SAMPLES / rows_per_block)
-        is_cut = F.col("_rank") % math.ceil(rows_per_block * thin_rate) == 0
-        group = Window.partitionBy(*keys)
-        cuts = (
-            sample.sample(thin_rate / rate, seed=1)
-            .withColumn("_rank", F.row_number().over(group.orderBy("_position")))
-            .withColumn("_sampled", F.count("*").over(group))
-            .where(is_cut & (F.col("_sampled") > hot_rows * thin_rate))
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
-            .toArrow()
-        )
-    return cuts if cuts.num_rows else None
-
-
 def _heavy_keys(left: DataFrame, right: DataFrame | None, keys: Sequence[str]) -> DataFrame | None:
     """The keys with the most join output, and into how many `_parts` to split each.
 
@@ -176,7 +121,6 @@ def _heavy_keys(left: DataFrame, right: DataFrame | None, keys: Sequence[str]) -
         sides = sides.union(right.select(*keys, F.lit(False)))
     n_left = F.greatest(F.count_if("_is_left") / rate, F.lit(1))
     n_right = F.greatest(F.count_if(~F.col("_is_left")) / rate, F.lit(1))
-    tasks_needed = F.least(F.col("_work") / hot_rows, F.lit(shuffle_tasks(left)))
     heavy = (
         sides.sample(rate, seed=0)
         .groupBy(*keys)
@@ -184,10 +128,13 @@ def _heavy_keys(left: DataFrame, right: DataFrame | None, keys: Sequence[str]) -
         .where(F.col("_work") > hot_rows)
         .orderBy(F.desc("_work"))
         .limit(MAX_SALTED_KEYS)
-        .select(*keys, "_left_is_larger", F.ceil(tasks_needed * _SALTS_PER_TASK).alias("_parts"))
         .toArrow()
     )
-    return left.sparkSession.createDataFrame(heavy) if heavy.num_rows else None
+    if not heavy.num_rows:
+        return None
+    work_per_task = max(hot_rows, sum(heavy["_work"].to_pylist()) / shuffle_tasks(left))
+    parts = F.ceil(F.col("_work") / work_per_task * _SALTS_PER_TASK)
+    return left.sparkSession.createDataFrame(heavy).withColumn("_parts", parts)
 
 
 def _salted(rows: DataFrame, heavy: DataFrame, keys: Sequence[str], is_split: Column) -> DataFrame:

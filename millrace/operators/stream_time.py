@@ -1,4 +1,4 @@
-"""Stream time, and the events that it triggers: closing windows, ticks and timers.
+"""Stream time, and the events that it triggers: closing windows and firing timers.
 
 A partition's stream time is the greatest event time among its records so far, in `seq` order.
 Unlike a Spark watermark it moves with every record and separately in each partition, so what it
@@ -6,12 +6,11 @@ triggers depends on the log alone and not on how the log is cut into batches.
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.times import TumblingWindows, period_start
+from millrace.functions.times import TumblingWindows
 from millrace.operators.records import stack
 from millrace.operators.scan import running_max, running_min, scan
 from millrace.operators.skew import MeasuredTable
@@ -42,26 +41,6 @@ def assign_windows(records: DataFrame, windows: TumblingWindows) -> DataFrame:
     )
 
 
-def find_ticks(records: DataFrame, interval: timedelta) -> DataFrame:
-    """The records that start their partition or move its stream time into a later interval.
-
-    One row per tick: `partition_no`, `tick_seq`, `tick_ms` (stream time) and `ticks_left`, the
-    number of later ticks in the partition.
-    """
-    # Only an interval's first arrival can fire, and does unless a later interval came earlier.
-    slot = period_start(F.col("ts_ms"), interval).alias("slot")
-    firsts = records.groupBy("partition_no", slot).agg(
-        F.min("seq").alias("tick_seq"), F.min_by("ts_ms", "seq").alias("tick_ms")
-    )
-    newest_first = Window.partitionBy("partition_no").orderBy(F.desc("slot"))
-    return (
-        firsts.withColumn("earliest", F.min("tick_seq").over(newest_first))
-        .where((F.col("tick_seq") == F.col("earliest")) & (F.col("tick_seq") != CARRIED_SEQ))
-        .withColumn("ticks_left", F.row_number().over(newest_first) - 1)
-        .drop("slot", "earliest")
-    )
-
-
 def with_firing_seq(timers: DataFrame, records: DataFrame) -> DataFrame:
     """Add `fired_seq`: the first record from `armed_seq` on with stream time at `due_ms` or later.
 

@@ -1,24 +1,18 @@
-"""Totals of `amount` per key: overall, after each record, per window and at each tick."""
+"""Totals of `amount` per key: overall, after each record and per window."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.times import TumblingWindows, hopping_starts, millis, period_start
-from millrace.operators.records import stack
-from millrace.operators.scan import running_max, running_sum, scan
-from millrace.operators.skew import MeasuredTable
-from millrace.operators.stream_time import find_ticks
+from millrace.operators.scan import running_sum, scan
 from millrace.operators.tables import repeat_until_replaced
 
 PARTITION_KEY = ("partition_no", "record_key")
 PARTITION_WINDOW = (*PARTITION_KEY, "window_start_ms")
 
-_AFTER_LAST_TICK = -1
-
 # What happens to a record in a trailing window, in the order that applies at equal times.
 _EXPIRES, _ENTERS, _ASKS = range(3)
 
@@ -106,74 +100,6 @@ def closing_totals(records: DataFrame, size: timedelta) -> DataFrame:
     return repeat_until_replaced(changes, ["record_key"], records.select(snapshot), "snapshot_ms")
 
 
-@dataclass(frozen=True, eq=False)
-class TickTotals:
-    """Each key's total in its partition as of the ticks of stream time.
-
-    `steps` has a row per key and tick at which the total takes in further records.
-    """
-
-    ticks: MeasuredTable
-    steps: DataFrame
-
-    def changed(self) -> DataFrame:
-        """At each tick, the keys that got a record since the tick before."""
-        is_due = F.col("is_unpublished") & (F.col("ticks_left") != _AFTER_LAST_TICK)
-        return self._stamped(self.steps.where(is_due))
-
-    def snapshots(self) -> DataFrame:
-        """At each tick, all keys seen so far."""
-        last_tick = F.coalesce(F.col("next_step") + 1, F.lit(0))
-        reached = self.steps.where(F.col("ticks_left") != _AFTER_LAST_TICK)
-        every_tick = F.explode(F.sequence("ticks_left", last_tick))
-        return self._stamped(reached.withColumn("ticks_left", every_tick))
-
-    def at_end(self) -> DataFrame:
-        """One record per key that stands for all its records, to carry into a later call."""
-        is_unpublished = F.col("is_unpublished") & (F.col("ticks_left") == _AFTER_LAST_TICK)
-        return self.steps.where(F.col("next_step").isNull()).select(
-            *PARTITION_KEY,
-            "ts_ms",
-            F.col("total").alias("amount"),
-            is_unpublished.alias("is_unpublished"),
-        )
-
-    def _stamped(self, totals: DataFrame) -> DataFrame:
-        stamped = self.ticks.attach(totals, ["partition_no", "ticks_left"])
-        return stamped.select("tick_seq", "record_key", "partition_no", "tick_ms", "total")
-
-
-def totals_at_ticks(records: DataFrame, interval: timedelta) -> TickTotals:
-    """Follow each key's total through the ticks of `find_ticks`. Late records count too."""
-    if "is_unpublished" not in records.columns:
-        records = records.withColumn("is_unpublished", F.lit(True))
-    ticks = MeasuredTable.of(find_ticks(records, interval))
-    marks = ticks.rows.select("partition_no", F.col("tick_seq").alias("seq"), "ticks_left")
-    timeline = stack(records, marks).withColumn("is_tick", F.col("ticks_left").isNotNull())
-    next_tick = running_max(F.col("ticks_left")).backward()
-    increments = (
-        scan(timeline, ["partition_no"], ["seq", "is_tick"], ticks_left=next_tick)
-        .where(~F.col("is_tick"))
-        .fillna({"ticks_left": _AFTER_LAST_TICK})
-        .groupBy(*PARTITION_KEY, "ticks_left")
-        .agg(
-            F.sum("amount").alias("amount"),
-            F.max("ts_ms").alias("ts_ms"),
-            F.bool_or("is_unpublished").alias("is_unpublished"),
-        )
-    )
-    # However hot a key is, it now has at most one row per tick.
-    in_order = Window.partitionBy(*PARTITION_KEY).orderBy(F.desc("ticks_left"))
-    steps = increments.withColumns(
-        {
-            "total": F.sum("amount").over(in_order),
-            "ts_ms": F.max("ts_ms").over(in_order),
-            "next_step": F.lead("ticks_left").over(in_order),
-        }
-    )
-    return TickTotals(ticks, steps.drop("amount"))
-
-
 def top_per_group(rows: DataFrame, group: str, order: Sequence[Column], size: int) -> DataFrame:
     """The first `size` rows of each group, numbered from 1 in `place`.
 

@@ -29,14 +29,15 @@ def set_late_orders_aside(
     They are unchanged, and gain `window_start_ms`, `stream_time_ms` and `overdue_ms`.
     """
     windows = TumblingWindows(size, grace)
-    start = windows.start(F.col("ts_ms"))
-    orders = with_stream_time(on_record_time(complete(read_log(spark, source, ELECTRONIC_LOG))))
-    orders.select(
-        *ELECTRONIC_LOG.names,
-        start.alias("window_start_ms"),
-        "stream_time_ms",
-        (F.col("stream_time_ms") - windows.closes_at(start)).alias("overdue_ms"),
-    ).where(F.col("overdue_ms") >= 0).write.parquet(output)
+    orders = on_record_time(complete(read_log(spark, source, ELECTRONIC_LOG)))
+    # Every order moves stream time, but only the late ones take their content through the shuffle.
+    content = F.when(F.col("is_late"), F.struct(*ELECTRONIC_LOG.names, "window_start_ms"))
+    timeline = assign_windows(orders, windows).select(
+        "partition_no", "seq", "ts_ms", content.alias("late")
+    )
+    late = with_stream_time(timeline).dropna(subset="late").select("late.*", "stream_time_ms")
+    overdue_ms = F.col("stream_time_ms") - windows.closes_at(F.col("window_start_ms"))
+    late.withColumn("overdue_ms", overdue_ms).write.parquet(output)
 
 
 def store_on_time_totals(

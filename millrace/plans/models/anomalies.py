@@ -1,7 +1,7 @@
 """Finding the hours in which a product sold far more or less than it usually does.
 
 A product's usual total is its own level times the shop's usual orders at that hour of the day.
-Orders arrive roughly at random, so a total is judged like a Poisson count in units of the
+Orders arrive roughly at random, so a total is scored like a Poisson count in units of the
 product's typical price. A score of 4 is then about as rare for a best-seller as for a slow one.
 """
 
@@ -21,7 +21,7 @@ _MEASURES = ("n_orders", "total", "squares")
 def unusual_hours(sales: DataFrame, grace: timedelta, threshold: float) -> DataFrame:
     """Each product's closed hours whose `score` is at least `threshold` away from zero.
 
-    `kind` is 'surge' or 'slump'. Hours in which a known product sold nothing are judged too.
+    `kind` is 'surge' or 'slump'. Hours in which a known product sold nothing are scored too.
     """
     is_unusual = F.abs("score") >= threshold
     # The silence after a product's last sale would drag its level down, and a flash sale would

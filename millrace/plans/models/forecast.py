@@ -2,12 +2,12 @@
 
 A product's orders in an hour are taken to be its recent daily demand times the share of all the
 shop's orders that fall in that hour of the day. Sharing one daily rhythm lets rarely sold products
-borrow from the others. The model is a table of `record_key`, `hour` of the day and `forecast_total`.
+borrow from the others. The model is a table with a `forecast_total` per key and `hour` of the day.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.aggregates import sum_if
@@ -16,6 +16,9 @@ from millrace.functions.times import DAY, HOUR, hour_of_day, millis
 # An order counts half as much towards recent demand for each such span that has passed since.
 HALF_LIFE = timedelta(hours=8)
 
+# An hour counts as at most this many times the product's median, since a flash sale won't recur.
+MAX_SURGE = 4
+
 _HOURS = range(24)
 _METHODS = ("seasonal", "previous_day")
 
@@ -49,12 +52,19 @@ def absolute_errors(scored: DataFrame, *forecasts: str) -> dict[str, float]:
 def _candidates(hourly: DataFrame, day_ms: int) -> DataFrame:
     """The forecast of each method per key and hour of the day that starts at `day_ms`."""
     start = F.col("window_start_ms")
-    past = hourly.where(start < day_ms).withColumn("hour", hour_of_day(start))
+    most_orders = MAX_SURGE * F.median("n_orders").over(Window.partitionBy("record_key"))
+    past = hourly.where(start < day_ms).withColumns(
+        {
+            "hour": hour_of_day(start),
+            "price": F.col("total") / F.col("n_orders"),
+            "n_orders": F.least("n_orders", most_orders),
+        }
+    )
     weight = F.pow(F.lit(0.5), (day_ms - start) / millis(HALF_LIFE))
     yesterday = (sum_if(start == day_ms - millis(DAY - hour * HOUR), "total") for hour in _HOURS)
     products = past.groupBy("record_key").agg(
         F.sum(F.col("n_orders") * weight).alias("recent_orders"),
-        (F.sum("total") / F.sum("n_orders")).alias("price"),
+        F.median("price").alias("price"),
         F.array(*yesterday).alias("yesterday"),
     )
     hours = products.select("*", F.posexplode("yesterday").alias("hour", "previous_day"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.folds import fold_by_key
-from millrace.operators.totals import totals_at_ticks
+from millrace.operators.ticks import totals_at_ticks
 from millrace.plans.processors import jobs
 from millrace.plans.processors.logic import PRICE_TREND
 from millrace.plans.shop import TICK_INTERVAL, load_sales, table_path

@@ -83,7 +83,7 @@ def count_qualifying_keys(
 ) -> StreamingQuery:
     """Keep a stored table of how many keys' latest messages pass, by the hour of that message.
 
-    A maximum can't be taken back, so each batch recounts the hours that a key entered or left.
+    A maximum can't be taken back, so an hour that a key entered or left is counted afresh.
     """
     rule = OrderNumberRule(prefix, cutoff)
     hour = "hour_start_ms"

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from millrace.functions.records import or_default
 from millrace.functions.times import TumblingWindows
-from millrace.operators.records import on_record_time
+from millrace.operators.records import complete, on_record_time
 from millrace.schemas import CAPTURE, Field, RecordSchema, log_schema
 from millrace.sources.logs import read_log
 from millrace.sources.wire import DOUBLE, TEXT
@@ -110,7 +110,7 @@ def priced(orders: DataFrame) -> DataFrame:
 
 def sales(orders: DataFrame) -> DataFrame:
     """The `priced` records of an order log that have a key and a value, on record time."""
-    return usable(priced(on_record_time(orders)))
+    return priced(on_record_time(complete(orders)))
 
 
 def usable(priced_orders: DataFrame) -> DataFrame:

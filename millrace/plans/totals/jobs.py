@@ -9,9 +9,17 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.times import DAY, day_start_ms, on_day, period_start, processing_time
-from millrace.operators.records import keyed, peek, rekey
+from millrace.operators.records import keyed, on_record_time, peek, rekey
 from millrace.operators.totals import count_and_total
-from millrace.plans.shop import ELECTRONIC_LOG, LOG_PARTITIONS, MESSAGE_LOG, price_of, sales
+from millrace.plans.shop import (
+    ELECTRONIC_LOG,
+    LOG_PARTITIONS,
+    MESSAGE_LOG,
+    price_of,
+    priced,
+    sales,
+    usable,
+)
 from millrace.schemas import log_schema
 from millrace.sources.logs import read_log
 from millrace.sources.stored import StoredTable
@@ -32,8 +40,8 @@ def total_prices(spark: SparkSession, source: str, output: str, run: Run) -> Str
     The output is a changelog. `run.every` is the publishing interval: a product's updates within
     it are coalesced into one.
     """
-    orders = peek(run.read(spark, source, ELECTRONIC_LOG), "input", records_in=F.lit(True))
-    totals = sales(orders).groupBy("record_key").agg(
+    orders = priced(on_record_time(run.read(spark, source, ELECTRONIC_LOG)))
+    totals = usable(peek(orders, "input", records_in=F.lit(True))).groupBy("record_key").agg(
         F.sum("amount").alias("total"), F.max("seq").alias("last_seq")
     )
     return run.to_changelog(totals.withColumn("published_ms", processing_time()), output)

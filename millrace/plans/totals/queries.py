@@ -13,7 +13,8 @@ from millrace.operators.totals import count_and_total, running_totals
 from millrace.plans.shop import PUBLISH_INTERVAL, load_sales, table_path
 from millrace.plans.totals import jobs
 from millrace.plans.workspace import Workspace
-from millrace.streaming.runner import stop_when_caught_up, wait_for
+from millrace.session import new_work_folder
+from millrace.streaming.runner import Run, stop_when_caught_up, wait_for
 from millrace.streaming.tables import read_aggregate_state
 
 _ORDERS = "electronic_orders"
@@ -66,13 +67,21 @@ def keyed_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the stores `totals` and `latest`, read after their jobs have stopped."""
-    run = Workspace(spark).run
-    messages = jobs.keep_latest_messages(spark, table_path(data_dir, "order_messages"), run)
-    totals = keyed_state(spark, data_dir)
-    wait_for(messages)
-    latest = read_aggregate_state(spark, run.checkpoint, "latest")
-    texts = latest.select("record_key", F.col("latest.payload").alias("text_value")).dropna()
-    return stack_labelled({"totals": totals, "latest": texts}, "store_name")
+    stores = new_work_folder(spark)
+    totals, latest = Run(f"{stores}/totals"), Run(f"{stores}/latest")
+    started = [
+        jobs.keep_price_totals(spark, table_path(data_dir, _ORDERS), totals),
+        jobs.keep_latest_messages(spark, table_path(data_dir, "order_messages"), latest),
+    ]
+    for query in started:
+        wait_for(query)
+
+    messages = read_aggregate_state(spark, latest.checkpoint, "last")
+    entries = {
+        "totals": read_aggregate_state(spark, totals.checkpoint, "total"),
+        "latest": messages.select("record_key", F.col("last.payload").alias("text_value")).dropna(),
+    }
+    return stack_labelled(entries, "store_name")
 
 
 def incremental_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:

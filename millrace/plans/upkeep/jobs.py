@@ -8,15 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.records import missing_fields, with_defaults
 from millrace.functions.times import DAY
-from millrace.operators.records import rekey, stack_labelled
+from millrace.operators.records import on_record_time, rekey, stack_labelled
 from millrace.operators.tables import compact
 from millrace.plans import shop
 from millrace.schemas import RecordSchema, log_schema
 from millrace.sources.logs import check_schema, read_log
 from millrace.sources.stored import StoredTable
 from millrace.streaming.batch import MicroBatch
+from millrace.streaming.history import first_arrivals
 from millrace.streaming.runner import Run
-from millrace.streaming.tables import first_arrivals
 
 # A timestamp counts microseconds in 64 bits.
 _LATEST_TIMESTAMP_MS = (2**63 - 1) // 1000
@@ -89,13 +89,13 @@ def validate_orders(spark: SparkSession, source: str, output: str, quarantine: s
 
 def remove_resent_orders(spark: SparkSession, source: str, output: str, run: Run) -> StreamingQuery:
     """Append only the first of the records with equal key, time and payload, however far apart."""
-    content = ["ts", "record_key", "payload"]
 
     def first_copies(batch: MicroBatch) -> DataFrame:
-        firsts = batch.rows.groupBy(*content).agg(
+        firsts = batch.rows.groupBy("ts", "record_key", "payload").agg(
             F.min("seq").alias("seq"), F.min_by("partition_no", "seq").alias("partition_no")
         )
-        return first_arrivals(batch, firsts, content).select(*shop.ELECTRONIC_LOG.names)
+        fresh = first_arrivals(batch, on_record_time(firsts), ["ts_ms", "record_key", "payload"])
+        return fresh.select(*shop.ELECTRONIC_LOG.names)
 
     return run.in_log_order(run.read(spark, source, shop.ELECTRONIC_LOG), first_copies, output)
 

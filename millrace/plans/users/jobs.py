@@ -20,13 +20,9 @@ from millrace.plans.users.changelog import (
 from millrace.sources.logs import read_log, write_by_day
 from millrace.sources.stored import DELETED
 from millrace.streaming.batch import MicroBatch
+from millrace.streaming.history import first_arrivals
 from millrace.streaming.runner import Run
-from millrace.streaming.tables import (
-    apply_updates,
-    first_arrivals,
-    fixed_store,
-    with_previous_payload,
-)
+from millrace.streaming.tables import apply_updates, fixed_store, with_previous_payload
 
 
 def upsert_users(spark: SparkSession, source: str, output: str, run: Run) -> StreamingQuery:

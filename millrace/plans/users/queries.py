@@ -9,7 +9,8 @@ from millrace.operators.records import apply_callbacks
 from millrace.operators.tables import current_table
 from millrace.plans.shop import load, sales, table_path
 from millrace.plans.users import jobs
-from millrace.plans.users.changelog import address_groups, contact_columns, tidy_name, user_updates
+from millrace.plans.users.addresses import address_groups
+from millrace.plans.users.changelog import contact_columns, tidy_name, user_updates
 from millrace.plans.workspace import Workspace
 from millrace.streaming.runner import wait_for
 

@@ -28,8 +28,8 @@ from millrace.sources import broker
 from millrace.sources.logs import read_log
 from millrace.sources.wire import dead_letters, decode_capture, sound_records
 from millrace.streaming.batch import MicroBatch
+from millrace.streaming.history import first_arrivals
 from millrace.streaming.runner import Run
-from millrace.streaming.tables import first_arrivals
 from millrace.streaming.totals import closed_windows
 
 logger = logging.getLogger(__name__)

@@ -84,11 +84,11 @@ def wire_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def avro_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user-keyed logs as framed records, in hex."""
-    exports = {}
+    work, exports = Workspace(spark), {}
     for table, schema_id in _EXPORT_SCHEMA_IDS.items():
-        work = Workspace(spark)
-        jobs.encode_log(spark, table_path(data_dir, table), work.output, work.quarantine, schema_id)
-        exports[table] = work.rows().select("seq", _hex("key"), _hex("value"))
+        output, quarantine = f"{work.output}/{table}", f"{work.quarantine}/{table}"
+        jobs.encode_log(spark, table_path(data_dir, table), output, quarantine, schema_id)
+        exports[table] = spark.read.parquet(output).select("seq", _hex("key"), _hex("value"))
     return stack_labelled(exports, "source_table")
 
 

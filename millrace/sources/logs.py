@@ -67,5 +67,5 @@ def _leaf_types(schema: T.StructType, prefix: str = "") -> dict[str, str]:
         if isinstance(field.dataType, T.StructType):
             leaves |= _leaf_types(field.dataType, f"{prefix}{field.name}.")
         else:
-            leaves[prefix + field.name] = field.dataType.simpleString()
+            leaves[prefix + field.name] = field.dataType.simpleString().removesuffix("_ntz")
     return leaves

@@ -27,7 +27,7 @@ class StoredTable:
     A version normally holds only the changed rows, so a small update to a large table is a small
     write. Every `COMPACT_EVERY` versions the whole table is written, which bounds what a reader
     has to merge. Where a method takes a `version`, the default is the newest one for reading and
-    the next one for writing.
+    the next one for writing. A table without `keys` can only be replaced as a whole.
     """
 
     def __init__(
@@ -52,16 +52,11 @@ class StoredTable:
     def read(self, version: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The table's rows; with `among`, only those that match it in the key columns it has."""
         version = self.versions.next_number() - 1 if version is None else version
-        base = self._manifest(version)["base"]
-        rows = self._changes(base, version)
+        rows, changes = self._parts(version)
         if among is not None and version >= 0:
-            shared = [key for key in self.keys if key in among.columns]
-            wanted = among.select(*(F.col(key).alias(f"_{key}") for key in shared)).distinct()
-            matches = (F.col(key).eqNullSafe(F.col(f"_{key}")) for key in shared)
-            rows = rows.join(wanted, reduce(and_, matches), "left_semi")
-        if version > base:
-            rows = self._live(rows)
-        return rows.select(*self.schema.names)
+            rows, changes = (self._matching(part, among, "left_semi") for part in (rows, changes))
+        is_full_copy = version <= self._manifest(version)["base"]
+        return rows if is_full_copy else self._applied(rows, changes)
 
     def labels(self) -> list[str]:
         """The labels of all versions so far: a record of what has been merged."""
@@ -70,7 +65,7 @@ class StoredTable:
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole table."""
         version = self.versions.next_number() if version is None else version
-        self._commit(rows.withColumn(DELETED, F.lit(False)), version, base=version)
+        self._commit(rows, version, base=version)
 
     def upsert(
         self, changes: DataFrame, version: int | None = None, label: str | None = None
@@ -81,12 +76,13 @@ class StoredTable:
             changes = changes.withColumn(DELETED, F.lit(False))
         base = self._manifest(version - 1)["base"]
         if version == 0:
-            changes = changes.where(~F.col(DELETED))
-        elif version - base >= COMPACT_EVERY:
-            newest = changes.select(*self.schema.names, DELETED, F.lit(version).alias(BATCH))
-            changes = self._live(self._changes(base, version - 1).unionByName(newest))
-            base = version
-        self._commit(changes, version, base, label)
+            self._commit(changes.where(~F.col(DELETED)), version, version, label)
+        elif version - base < COMPACT_EVERY:
+            self._commit(changes, version, base, label)
+        else:
+            rows, earlier = self._parts(version - 1)
+            newest = changes.withColumn(BATCH, F.lit(version)).select(*earlier.columns)
+            self._commit(self._applied(rows, earlier.union(newest)), version, version, label)
 
     def combined_with(
         self, increments: DataFrame, aggregates: Sequence[Column], version: int | None = None
@@ -100,12 +96,26 @@ class StoredTable:
             return {"base": 0, "labels": []}
         return json.loads((self.versions.folder(version) / _MANIFEST).read_text())
 
-    def _changes(self, first: int, last: int) -> DataFrame:
-        schema = T.StructType([*self.schema, T.StructField(DELETED, T.BooleanType())])
-        return self.versions.read_batches(range(first, last + 1), schema)
-
-    def _live(self, changes: DataFrame) -> DataFrame:
-        return latest_per_key(changes, self.keys, BATCH).where(~F.col(DELETED))
+    def _parts(self, version: int) -> tuple[DataFrame, DataFrame]:
+        """The full copy that a version builds on, and the changes since."""
+        numbers = range(self._manifest(version)["base"], version + 1)
+        change_type = T.StructType([*self.schema, T.StructField(DELETED, T.BooleanType())])
+        return (
+            self.versions.read_batches(numbers[:1], self.schema).drop(BATCH),
+            self.versions.read_batches(numbers[1:], change_type),
+        )
+
+    def _applied(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """`rows` after `changes`. While these are few, Spark leaves the rows unshuffled."""
+        upserts = latest_per_key(changes, self.keys, BATCH).where(~F.col(DELETED))
+        return self._matching(rows, changes, "left_anti").union(upserts.select(*rows.columns))
+
+    def _matching(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        """A semi or anti join on the key columns that `others` has. Null keys match one another."""
+        shared = [key for key in self.keys if key in others.columns]
+        wanted = others.select(*(F.col(key).alias(f"_{key}") for key in shared)).distinct()
+        matches = (F.col(key).eqNullSafe(F.col(f"_{key}")) for key in shared)
+        return rows.join(wanted, reduce(and_, matches), how)
 
     def _commit(self, rows: DataFrame, version: int, base: int, label: str | None = None) -> None:
         manifest = {
@@ -114,9 +124,10 @@ class StoredTable:
             "base": base,
             "labels": self._manifest(version - 1)["labels"] + ([label] if label else []),
         }
-        typed = (F.col(field.name).cast(field.dataType) for field in self.schema)
-        notes = {_MANIFEST: json.dumps(manifest)}
-        self.versions.publish(rows.select(*typed, DELETED), version, notes)
+        columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        if base < version:
+            columns.append(F.col(DELETED))
+        self.versions.publish(rows.select(*columns), version, {_MANIFEST: json.dumps(manifest)})
         self._written.append(version)
         if base == version:
             self._drop_superseded(base)

@@ -12,13 +12,14 @@ import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.operators.stream_time import CARRIED_SEQ
-from millrace.sources.batches import BATCH, BatchFolder
+from millrace.sources.batches import BatchFolder
 from millrace.sources.paths import SharedPath
 from millrace.sources.stored import StoredTable
 
@@ -30,7 +31,12 @@ REPORTS = "reports"
 
 
 class MicroBatch:
-    """Handed to a job's step by `Run.in_batches`."""
+    """Handed to a job's step by `Run.in_batches`.
+
+    `marks` are a few positions that are saved with the batch's report, for later batches to read.
+    `may_repeat` says that an interrupted attempt may have published part of this batch, and
+    `tables` holds the stored tables that this run of the job has opened so far.
+    """
 
     def __init__(
         self,
@@ -43,13 +49,13 @@ class MicroBatch:
         self.rows = rows
         self.number = number
         self.spark = rows.sparkSession
+        self.marks: dict[str, Any] = {}
         self._checkpoint = SharedPath(self.spark, checkpoint)
         self._may_repeat = may_repeat
         self._tables = tables
         self._cached: list[DataFrame] = []
         self._observations: list[Observation] = []
         self._counts: dict[str, int] = {}
-        self._last_seqs: dict[str, int] = {}
 
     def __enter__(self) -> MicroBatch:
         return self
@@ -84,22 +90,19 @@ class MicroBatch:
         same pass reports `records_in` and how many rows meet each condition.
         """
         conditions = {"records_in": F.lit(True), **conditions}
-        if self.number:
-            self._last_seqs = json.loads(self._report(self.number - 1).read_text())["last_seqs"]
+        last_seqs = self.marks["last_seqs"] = self.marks_after(self.number - 1).get("last_seqs", {})
+        extent = F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
+        counts = (F.count_if(condition).alias(name) for name, condition in conditions.items())
         # One row per log partition, like the offsets that Spark keeps for a source.
-        partitions = rows.groupBy("partition_no").agg(
-            F.min("seq").alias("first_seq"),
-            F.max("seq").alias("last_seq"),
-            *(F.count_if(condition).alias(name) for name, condition in conditions.items()),
-        ).collect()
+        partitions = rows.groupBy("partition_no").agg(*extent, *counts).collect()
         for partition in partitions:
-            reached = self._last_seqs.get(str(partition.partition_no), CARRIED_SEQ)
+            reached = last_seqs.get(str(partition.partition_no), CARRIED_SEQ)
             if partition.first_seq <= reached:
                 raise ValueError(
                     f"input is out of order: partition {partition.partition_no} had reached "
                     f"seq {reached} when {partition.first_seq} arrived"
                 )
-            self._last_seqs[str(partition.partition_no)] = partition.last_seq
+            last_seqs[str(partition.partition_no)] = partition.last_seq
         self._counts |= {name: sum(row[name] for row in partitions) for name in conditions}
 
     def append(self, path: str, rows: DataFrame) -> None:
@@ -116,11 +119,14 @@ class MicroBatch:
 
     def store(self, name: str, schema: T.StructType, keys: Sequence[str] = ()) -> BatchTable:
         """A table of named state inside the job's checkpoint."""
-        return self.table(str(self._checkpoint / STORES / name), schema, keys)
+        return self.table(self.store_path(name), schema, keys)
+
+    def store_path(self, name: str) -> str:
+        return str(self._checkpoint / STORES / name)
 
-    def history(self, name: str, schema: T.StructType) -> History:
-        """Named state that only ever grows, inside the job's checkpoint."""
-        return History(self, str(self._checkpoint / STORES / name), schema)
+    def marks_after(self, number: int) -> dict[str, Any]:
+        """The `marks` that an earlier batch left; none before the first batch."""
+        return json.loads(self._report(number).read_text())["marks"] if number >= 0 else {}
 
     def needs_writing(self, folder: BatchFolder, rows: DataFrame) -> bool:
         """False if an interrupted attempt at this batch has already published `rows`."""
@@ -138,7 +144,7 @@ class MicroBatch:
     def _write_report(self) -> None:
         for observation in self._observations:
             self._counts |= observation.get
-        report = {"batch": self.number, "counts": self._counts, "last_seqs": self._last_seqs}
+        report = {"batch": self.number, "counts": self._counts, "marks": self.marks}
         self._report(self.number).write_text(json.dumps(report))
         logger.info("batch %d: %s", self.number, json.dumps(self._counts))
 
@@ -173,30 +179,3 @@ class BatchTable:
     def upsert(self, changes: DataFrame) -> None:
         if self._batch.needs_writing(self._table.versions, changes):
             self._table.upsert(changes, self._batch.number)
-
-
-@dataclass(frozen=True)
-class History:
-    """Rows that a job must remember for good, because a record may arrive any time later."""
-
-    _batch: MicroBatch
-    _path: str
-    _schema: T.StructType
-
-    def add(self, rows: DataFrame) -> DataFrame:
-        """Save this batch's rows and return the saved copy, which is cheap to read again."""
-        self._batch.append(self._path, rows.select(*self._schema.names))
-        return self._read([self._batch.number])
-
-    def earlier(self, column: str, bounds: DataFrame) -> DataFrame:
-        """The rows of earlier batches whose `column` lies within the one row of `bounds`.
-
-        The lower and upper bound go into the scan as constants, so Parquet skips whatever is
-        outside, and a batch of recent records reads only recent history.
-        """
-        rows = self._read(range(self._batch.number))
-        return rows.where(F.col(column).between(*bounds.first())) if self._batch.number else rows
-
-    def _read(self, numbers: Sequence[int]) -> DataFrame:
-        folder = BatchFolder(self._batch.spark, self._path)
-        return folder.read_batches(numbers, self._schema).drop(BATCH)

@@ -16,13 +16,12 @@ from millrace.operators.joins import (
 from millrace.operators.records import stack
 from millrace.operators.skew import lookup
 from millrace.streaming.batch import MicroBatch
+from millrace.streaming.history import HIGHEST, LOWEST, History
 from millrace.streaming.runner import interval_text
 
 # Values of `side`, the column that says which input a row of a stacked stream comes from.
 LEFT, RIGHT, TABLE = "left", "right", "table"
 
-_EARLIEST_MS, _LATEST_MS = -(2**63), 2**63 - 1
-
 
 def watermarked_interval_join(
     left: DataFrame, right: DataFrame, within: timedelta, max_delay: timedelta, salts: int = 1
@@ -50,31 +49,19 @@ def with_earlier_partners(batch: MicroBatch, rows: DataFrame, within: timedelta)
     `is_new` tells them apart. Nothing is given up as late: all records stay in the history
     `records`, of which only the keys and times near this batch's are used.
     """
-    is_record = F.col("side") != TABLE
-    history = batch.history("records", rows.schema)
-    arrived = batch.counted(rows.where(is_record), records_in=True)
-    new = history.add(arrived).withColumn("is_new", F.lit(True))
-    if not batch.number:
-        return new
+    is_record, time_ms = F.col("side") != TABLE, F.col("ts_ms")
     # A table update holds from its time on, so it can change any later pair.
-    reach_to = F.when(is_record, F.col("ts_ms") + millis(within)).otherwise(_LATEST_MS)
-    bounds = (F.min("ts_ms") - millis(within)).alias("from_ms"), F.max(reach_to).alias("to_ms")
-    earlier = history.earlier("ts_ms", rows.agg(*bounds))
-    near = lookup(earlier, rows.groupBy("record_key").agg(*bounds), ["record_key"])
-    near = near.where(F.col("ts_ms").between(F.col("from_ms"), F.col("to_ms")))
-    return stack(new, batch.cache(near.select(*rows.columns, F.lit(False).alias("is_new"))))
+    reach_to = F.when(is_record, time_ms + millis(within)).otherwise(HIGHEST)
+    wanted = rows.select("record_key", time_ms - millis(within), reach_to)
+    arrived = batch.counted(rows.where(is_record), records_in=True)
+    return _with_history(batch, "records", arrived, wanted)
 
 
 def changed_pairs(batch: MicroBatch, rows: DataFrame, within: timedelta) -> DataFrame:
     """The pairs that are new in this batch (`is_new`), or whose table `version` is."""
-    side = F.col("side")
     records = with_earlier_partners(batch, rows, within)
-    history = batch.history("versions", rows.schema)
-    earlier = history.earlier("ts_ms", records.agg(F.lit(_EARLIEST_MS), F.max("ts_ms")))
-    versions = stack(
-        history.add(rows.where(side == TABLE)).withColumn("is_new", F.lit(True)),
-        earlier.withColumn("is_new", F.lit(False)),
-    )
+    wanted = records.select("record_key", F.lit(LOWEST), "ts_ms")
+    versions = _with_history(batch, "versions", rows.where(F.col("side") == TABLE), wanted)
     records = batch.cache(as_of_join(records, versions))
 
     is_touched = F.col("is_new") | F.col("version.is_new").eqNullSafe(True)
@@ -92,3 +79,17 @@ def delta_sides(
     if not batch.number:
         return [(left, right)]
     return [(left.where(is_touched), right), (left.where(~is_touched), right.where(is_touched))]
+
+
+def _with_history(batch: MicroBatch, name: str, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Save `rows`, and add the earlier ones near `wanted`: rows of key, first and last time."""
+    history = History(batch, name, rows.schema, "ts_ms")
+    new = history.add(rows).withColumn("is_new", F.lit(True))
+    if not batch.number:
+        return new
+    wanted = wanted.toDF("record_key", "from_ms", "to_ms")
+    bounds = F.min("from_ms").alias("from_ms"), F.max("to_ms").alias("to_ms")
+    earlier = history.earlier(wanted.agg(*bounds))
+    near = lookup(earlier, wanted.groupBy("record_key").agg(*bounds), ["record_key"])
+    near = near.where(F.col("ts_ms").between(F.col("from_ms"), F.col("to_ms")))
+    return stack(new, batch.cache(near.select(*rows.columns, F.lit(False).alias("is_new"))))

@@ -20,12 +20,15 @@ from millrace.streaming.batch import REPORTS, MicroBatch
 
 logger = logging.getLogger(__name__)
 
-# Spark's own stateful operators keep their state off the heap, unless the session says otherwise.
-STATE_STORE_DEFAULTS = {
+# Settings of a streaming query, unless the session has its own.
+QUERY_DEFAULTS = {
+    # Spark's own stateful operators keep their state off the heap and upload only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A small batch is cached and written in few pieces, not in one per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 _PROGRESS_POLL_SECONDS = 5
@@ -111,7 +114,7 @@ class Run:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval_text(self.every))
-        with _defaults(spark, STATE_STORE_DEFAULTS):
+        with _defaults(spark, QUERY_DEFAULTS):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
 

@@ -1,4 +1,4 @@
-"""Tables and sets that a streaming job keeps up to date, and reading them once it has stopped."""
+"""Tables that a streaming job keeps up to date, and reading them once it has stopped."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -36,22 +36,6 @@ def with_previous_payload(batch: MicroBatch, updates: DataFrame) -> DataFrame:
     return tables.with_previous_payload(continued).where(F.col("seq") != CARRIED_SEQ)
 
 
-def first_arrivals(batch: MicroBatch, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Of `rows`, which differ in `identity`, those that no earlier batch has had.
-
-    The identities are kept in the history `seen`. The first identity column should grow over
-    time, because its range in this batch decides how much of the history is read.
-    """
-    leading = identity[0]
-    history = batch.history("seen", rows.select(*identity).schema)
-    seen = history.earlier(leading, rows.agg(F.min(leading), F.max(leading)))
-    # Structs compare null fields as equal, which a join on the columns themselves would not.
-    seen = seen.select(F.struct(*identity).alias("_seen"))
-    fresh = batch.cache(rows.join(seen, F.struct(*identity) == F.col("_seen"), "left_anti"))
-    history.add(fresh)
-    return fresh
-
-
 def update_sessions(batch: MicroBatch, path: str, gap: timedelta, sums: Sequence[str]) -> None:
     """Merge a batch of spans into a stored table of sessions, removing those that were joined."""
     identity = ["record_key", "start_ms"]

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.functions.times import TumblingWindows
-from millrace.operators import totals
+from millrace.operators import ticks, totals
 from millrace.operators.folds import Fold, fold_by_key
 from millrace.operators.idle import idle_timeouts
 from millrace.operators.records import stack
 from millrace.operators.stream_time import CARRIED_SEQ, assign_windows
-from millrace.operators.totals import PARTITION_KEY, PARTITION_WINDOW, TickTotals
+from millrace.operators.totals import PARTITION_KEY, PARTITION_WINDOW
 from millrace.streaming.batch import MicroBatch
 from millrace.streaming.runner import interval_text
 
@@ -70,12 +70,12 @@ def watermarked_totals(stream: DataFrame, windows: TumblingWindows) -> DataFrame
     )
 
 
-def totals_at_ticks(batch: MicroBatch, records: DataFrame, interval: timedelta) -> TickTotals:
+def totals_at_ticks(batch: MicroBatch, records: DataFrame, interval: timedelta) -> ticks.TickTotals:
     """The totals at this batch's ticks. The store `totals` has a row per partition and key."""
     records = records.withColumn("is_unpublished", F.lit(True))
     layout = records.select(*PARTITION_KEY, "ts_ms", "amount", "is_unpublished").schema
     store = batch.store("totals", layout)
-    followed = totals.totals_at_ticks(stack(records, store.carried()), interval)
+    followed = ticks.totals_at_ticks(stack(records, store.carried()), interval)
     followed = replace(followed, steps=batch.cache(followed.steps))
     store.replace(followed.at_end())
     return followed

@@ -20,7 +20,7 @@ _MESSAGES = [
     *(f"orderNumber-{rest}" for rest in ("", "+", "1e4", "2000.0", " 2000", "2000\n", "٢٠٠٠")),
     *("ordernumber-2000", " orderNumber-2000", "other-2000", "", None),
 ]
-_NAMES = ["Ada", "Bo", " Cy\t\r\nDee ", "Zoe\N{COMBINING DIAERESIS}", " ", "\t", "", "名前" * 70, None]
+_NAMES = ["Ada", " Cy\t\r\nDee ", "Zoe\N{COMBINING DIAERESIS}", " ", "\t", "", "名前" * 70, None]
 _ADDRESSES = [f"{number} Mill Lane" for number in range(120)] + ["", None] * 20
 _TOPICS = {
     "order_message": ("order_messages", None),

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators import skew
+from millrace.operators.blocks import BLOCK, split_in_order
 from millrace.operators.components import connected_components
 from millrace.operators.scan import last_seen, running_max, running_min, running_sum, scan
 from tests.support.brute_force import merge_overlapping
@@ -32,16 +33,16 @@ def largest_share(rows):
 
 
 def test_hot_groups_are_cut_into_small_consecutive_blocks(skewed):
-    rows = skew.split_in_order(skewed, ["key"], ["time", "id"]).orderBy("time", "id").collect()
+    rows = split_in_order(skewed, ["key"], ["time", "id"]).orderBy("time", "id").collect()
     for hot_key in (0, None):
-        blocks = [row[skew.BLOCK] for row in rows if row.key == hot_key]
+        blocks = [row[BLOCK] for row in rows if row.key == hot_key]
         assert blocks == sorted(blocks)
         assert max(Counter(blocks).values()) < len(rows) / 50
-    assert {row[skew.BLOCK] for row in rows if row.key} == {None}
+    assert {row[BLOCK] for row in rows if row.key} == {None}
 
 
 def test_even_groups_are_left_whole(skewed):
-    assert skew.split_in_order(skewed.where("key > 0"), ["key"], ["id"]) is None
+    assert split_in_order(skewed.where("key > 0"), ["key"], ["id"]) is None
 
 
 def test_a_split_scan_equals_a_plain_window(skewed):
