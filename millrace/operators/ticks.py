@@ -15,7 +15,7 @@ from millrace.functions.times import period_start
 from millrace.operators.blocks import count_below
 from millrace.operators.records import stack
 from millrace.operators.scan import running_max, scan
-from millrace.operators.skew import MeasuredTable, attach_bounded
+from millrace.operators.skew import MeasuredTable, attach_bounded, shuffle_tasks
 from millrace.operators.stream_time import CARRIED_SEQ
 from millrace.operators.totals import PARTITION_KEY
 
@@ -74,9 +74,11 @@ def totals_at_ticks(records: DataFrame, interval: timedelta) -> TickTotals:
             F.bool_or("is_unpublished").alias("is_unpublished"),
         )
     )
-    # However hot a key is, it now has at most one row per tick.
+    # However hot a key is, it now has at most one row per tick. Snapshots multiply these rows, so
+    # the number of tasks is not left to Spark, which would go by their present size.
+    tasks = min(shuffle_tasks(records), ticks.n_rows + 1)
     in_order = Window.partitionBy(*PARTITION_KEY).orderBy(F.desc("ticks_left"))
-    steps = increments.withColumns(
+    steps = increments.repartition(tasks, *PARTITION_KEY).withColumns(
         {
             "total": F.sum("amount").over(in_order),
             "ts_ms": F.max("ts_ms").over(in_order),

@@ -83,7 +83,7 @@ def total_combined_orders(
     def step(batch: MicroBatch) -> None:
         orders = joins.with_earlier_partners(batch, batch.rows, within)
         deltas = joins.delta_sides(batch, orders, F.col("is_new"))
-        increments = stack(*(pair_totals(*sides, within, size) for sides in deltas))
+        increments = batch.cache(stack(*(pair_totals(*sides, within, size) for sides in deltas)))
         table = batch.table(output, increments.schema, ["appliance_id", "window_start_ms"])
         sums = (F.sum(name).alias(name) for name in ("n_pairs", "total"))
         table.upsert(table.combined_with(increments, *sums))

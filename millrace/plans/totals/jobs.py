@@ -21,6 +21,7 @@ from millrace.plans.shop import (
     usable,
 )
 from millrace.schemas import log_schema
+from millrace.session import cached
 from millrace.sources.logs import read_log
 from millrace.sources.stored import StoredTable
 from millrace.streaming.runner import Run
@@ -118,4 +119,5 @@ def merge_daily_totals(spark: SparkSession, source: str, output: str, day: date)
         return
     aggregates = [F.sum(name).alias(name) for name in ("n_orders", "total", "n_days")]
     aggregates.append(F.max("last_day_ms").alias("last_day_ms"))
-    table.upsert(table.combined_with(increment, aggregates), label=day.isoformat())
+    with cached(increment):
+        table.upsert(table.combined_with(increment, aggregates), label=day.isoformat())

@@ -9,8 +9,11 @@ from millrace.operators.records import keyed, on_record_time, stack, stack_label
 from millrace.operators.stream_time import with_stream_time
 
 # The frequent-items sketch tracks this many times as many keys as can reach the asked share,
-# which keeps its error below a twentieth of that share.
-_SKETCH_HEADROOM = 100
+# which keeps its error below a seventh of that share.
+_SKETCH_HEADROOM = 20
+
+# The tasks' sketches are merged in two steps, the first of them in this many groups.
+_MERGE_GROUPS = 256
 
 
 def profile_partitions(logs: Mapping[str, DataFrame]) -> DataFrame:
@@ -45,10 +48,21 @@ def hot_keys(logs: Mapping[str, DataFrame], one_in: int) -> DataFrame:
     counts too few, so no hot key is missed.
     """
     keys = {name: keyed(log).select("record_key") for name, log in logs.items()}
-    sizes = F.lit(2 * one_in), F.lit(_SKETCH_HEADROOM * one_in)
-    candidates = stack_labelled(keys, "source_table").groupBy("source_table").agg(
-        F.count("*").alias("n_records"),
-        F.call_function("approx_top_k", F.col("record_key"), *sizes).alias("top"),
+    tracked = _SKETCH_HEADROOM * one_in
+    candidates = (
+        stack_labelled(keys, "source_table")
+        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("source_table", "merge_group")
+        .agg(
+            F.count("*").alias("n_records"),
+            F.expr(f"approx_top_k_accumulate(record_key, {tracked})").alias("sketch"),
+        )
+        .groupBy("source_table")
+        .agg(
+            F.sum("n_records").alias("n_records"),
+            F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
+        )
+        .withColumn("top", F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})"))
     )
     return (
         candidates.select("*", F.inline("top").alias("record_key", "approx_records"))

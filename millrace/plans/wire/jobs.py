@@ -34,6 +34,8 @@ from millrace.streaming.totals import closed_windows
 
 logger = logging.getLogger(__name__)
 
+_RECORD_IDENTITY = ("seq", "topic")
+
 
 def total_encoded_prices(
     spark: SparkSession,
@@ -126,10 +128,15 @@ def archive_topics(
 
     `topics` narrows a folder down, and is needed to subscribe to a broker.
     """
-    records = _stream_topics(spark, source, topics, run).dropDuplicates(["topic", "seq"])
     # A folder name doesn't keep every text apart, so the topic stays in the files as well.
     folders = {"topic_folder": F.col("topic"), "day": utc_date(F.unix_millis("ts"))}
-    return run.to_files(records.withColumns(folders), output, partition_by=list(folders))
+
+    def step(batch: MicroBatch) -> None:
+        fresh = first_arrivals(batch, batch.rows.distinct(), _RECORD_IDENTITY)
+        placed = batch.counted(fresh, records_out=True).withColumns(folders)
+        batch.append(output, placed, partition_by=list(folders))
+
+    return run.in_batches(_stream_topics(spark, source, topics, run), step)
 
 
 def send_to_topic(
@@ -232,7 +239,7 @@ def _decode_batch(
 ) -> DataFrame:
     """The batch's sound records that haven't come before. The damaged ones go to `quarantine`."""
     decoded = decode_capture(batch.rows.distinct(), forms, schemas)
-    fresh = first_arrivals(batch, decoded, ["seq", "topic"])
+    fresh = first_arrivals(batch, decoded, _RECORD_IDENTITY)
     batch.append(quarantine, batch.counted(dead_letters(fresh), records_undecodable=True))
     return sound_records(fresh)
 

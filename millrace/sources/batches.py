@@ -23,30 +23,38 @@ class BatchFolder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._root = SharedPath(spark, path)
+        self.root = SharedPath(spark, path)
 
     def folder(self, number: int) -> SharedPath:
-        return self._root / f"{BATCH}={number}"
+        """Where a batch lies once it is published."""
+        return self.root / f"{BATCH}={number}"
 
     def numbers(self) -> list[int]:
         """The published batches, oldest first."""
-        names = (name.partition("=") for name in self._root.names())
+        names = (name.partition("=") for name in self.root.names())
         return sorted(int(number) for label, _, number in names if label == BATCH)
 
     def next_number(self) -> int:
+        """The number after that of the newest batch."""
         return max(self.numbers(), default=-1) + 1
 
-    def publish(self, rows: DataFrame, number: int, notes: Mapping[str, str] | None = None) -> None:
+    def publish(
+        self,
+        rows: DataFrame,
+        number: int,
+        partition_by: Sequence[str] = (),
+        notes: Mapping[str, str] | None = None,
+    ) -> None:
         """Add a batch. `notes` are small text files, by name, that appear together with it."""
-        staging = self._root / "_staging" / uuid.uuid4().hex
-        rows.write.parquet(str(staging))
+        staging = self.root / "_staging" / uuid.uuid4().hex
+        rows.write.partitionBy(*partition_by).parquet(str(staging))
         for name, text in (notes or {}).items():
             (staging / name).write_text(text)
         staging.rename_to(self.folder(number))
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        return self._spark.read.parquet(str(self._root)).drop(BATCH)
+        return self._spark.read.parquet(str(self.root)).drop(BATCH)
 
     def read_batches(self, numbers: Iterable[int], schema: T.StructType) -> DataFrame:
         """The rows of some batches, each with its number in the column `batch`."""
@@ -54,10 +62,10 @@ class BatchFolder:
         paths = [str(self.folder(number)) for number in numbers]
         if not paths:
             return no_rows(self._spark, schema)
-        return self._spark.read.schema(schema).option("basePath", str(self._root)).parquet(*paths)
+        return self._spark.read.schema(schema).option("basePath", str(self.root)).parquet(*paths)
 
     def read_latest(self, keys: Sequence[str]) -> DataFrame:
         """The last published row per key of a changelog with one row per key and batch."""
         if len(self.numbers()) == 1:
             return self.read()
-        return latest_per_key(self._spark.read.parquet(str(self._root)), keys, BATCH).drop(BATCH)
+        return latest_per_key(self._spark.read.parquet(str(self.root)), keys, BATCH).drop(BATCH)

@@ -127,7 +127,8 @@ class StoredTable:
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         if base < version:
             columns.append(F.col(DELETED))
-        self.versions.publish(rows.select(*columns), version, {_MANIFEST: json.dumps(manifest)})
+        notes = {_MANIFEST: json.dumps(manifest)}
+        self.versions.publish(rows.select(*columns), version, notes=notes)
         self._written.append(version)
         if base == version:
             self._drop_superseded(base)

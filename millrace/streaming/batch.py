@@ -34,24 +34,17 @@ class MicroBatch:
     """Handed to a job's step by `Run.in_batches`.
 
     `marks` are a few positions that are saved with the batch's report, for later batches to read.
-    `may_repeat` says that an interrupted attempt may have published part of this batch, and
     `tables` holds the stored tables that this run of the job has opened so far.
     """
 
     def __init__(
-        self,
-        rows: DataFrame,
-        number: int,
-        checkpoint: str,
-        may_repeat: bool,
-        tables: dict[str, StoredTable],
+        self, rows: DataFrame, number: int, checkpoint: str, tables: dict[str, StoredTable]
     ) -> None:
         self.rows = rows
         self.number = number
         self.spark = rows.sparkSession
         self.marks: dict[str, Any] = {}
         self._checkpoint = SharedPath(self.spark, checkpoint)
-        self._may_repeat = may_repeat
         self._tables = tables
         self._cached: list[DataFrame] = []
         self._observations: list[Observation] = []
@@ -105,11 +98,11 @@ class MicroBatch:
             last_seqs[str(partition.partition_no)] = partition.last_seq
         self._counts |= {name: sum(row[name] for row in partitions) for name in conditions}
 
-    def append(self, path: str, rows: DataFrame) -> None:
+    def append(self, path: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Publish `rows` as this batch's part of an output folder."""
         folder = BatchFolder(self.spark, path)
         if self.needs_writing(folder, rows):
-            folder.publish(rows, self.number)
+            folder.publish(rows, self.number, partition_by)
 
     def table(self, path: str, schema: T.StructType, keys: Sequence[str] = ()) -> BatchTable:
         """A stored table that every batch of the job must write exactly once."""
@@ -122,6 +115,7 @@ class MicroBatch:
         return self.table(self.store_path(name), schema, keys)
 
     def store_path(self, name: str) -> str:
+        """Where the job's checkpoint keeps the state of this name."""
         return str(self._checkpoint / STORES / name)
 
     def marks_after(self, number: int) -> dict[str, Any]:
@@ -131,13 +125,20 @@ class MicroBatch:
     def needs_writing(self, folder: BatchFolder, rows: DataFrame) -> bool:
         """False if an interrupted attempt at this batch has already published `rows`."""
         if not folder.folder(self.number).exists():
+            if self.number == 0:
+                self._claim_on(folder).write_text("")
             return True
-        if not self._may_repeat:
-            raise FileExistsError(f"{folder.folder(self.number)} belongs to another checkpoint")
+        if not self._claim_on(folder).exists():
+            raise FileExistsError(f"{folder.root} belongs to another checkpoint")
         # The rows are still computed, for their counters and for Spark's own state upstream.
         rows.write.format("noop").mode("append").save()
         return False
 
+    def _claim_on(self, folder: BatchFolder) -> SharedPath:
+        """The file that marks a folder as this job's. Spark keeps the id across restarts."""
+        job_id = json.loads((self._checkpoint / "metadata").read_text())["id"]
+        return folder.root / f"_job-{job_id}"
+
     def _report(self, number: int) -> SharedPath:
         return self._checkpoint / REPORTS / f"{number}.json"
 
@@ -166,16 +167,19 @@ class BatchTable:
 
     def carried(self, among: DataFrame | None = None) -> DataFrame:
         """The rows of `before`, as records that precede everything in this batch."""
-        return self.before(among).withColumn("seq", F.lit(CARRIED_SEQ))
+        rows = self.before(among).withColumn("seq", F.lit(CARRIED_SEQ))
+        return self._batch.cache(rows) if self._batch.number else rows
 
     def combined_with(self, increments: DataFrame, *aggregates: Column) -> DataFrame:
         """Aggregate each key's `increments` together with its row from before this batch."""
         return self._table.combined_with(increments, aggregates, self._batch.number - 1)
 
     def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the whole table."""
         if self._batch.needs_writing(self._table.versions, rows):
             self._table.replace(rows, self._batch.number)
 
     def upsert(self, changes: DataFrame) -> None:
+        """Insert, overwrite or delete one row per key."""
         if self._batch.needs_writing(self._table.versions, changes):
             self._table.upsert(changes, self._batch.number)

@@ -30,9 +30,9 @@ class History:
         """Save this batch's rows and return the saved copy, which is cheap to read again."""
         batch, highest = self._batch, Observation()
         so_far = F.greatest(F.max(self._column), F.lit(self._highest_after(batch.number - 1)))
-        observed = rows.select(*self._schema.names).observe(highest, so_far.alias(self._name))
+        observed = rows.select(*self._schema.names).observe(highest, so_far.alias("value"))
         batch.append(batch.store_path(self._name), observed)
-        batch.marks |= highest.get
+        batch.marks[self._name] = highest.get["value"]
         return self._read([batch.number])
 
     def earlier(self, bounds: DataFrame) -> DataFrame:
@@ -56,7 +56,8 @@ class History:
 def first_arrivals(batch: MicroBatch, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Of `rows`, which all differ in `identity`, those that no earlier batch has had.
 
-    The identities are kept in the history `seen`, by ranges of the first identity column.
+    The identities are kept in the history `seen`, by ranges of the first identity column. Spark's
+    streaming `dropDuplicates` would send all copies of a record to one task, however many.
     """
     leading = identity[0]
     history = History(batch, "seen", rows.select(*identity).schema, leading)

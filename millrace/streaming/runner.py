@@ -2,6 +2,7 @@
 
 import json
 import logging
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,7 +15,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace.functions.times import millis
 from millrace.sources.logs import stream_log
-from millrace.sources.paths import SharedPath
 from millrace.sources.stored import DELETED, StoredTable
 from millrace.streaming.batch import REPORTS, MicroBatch
 
@@ -33,6 +33,9 @@ QUERY_DEFAULTS = {
 
 _PROGRESS_POLL_SECONDS = 5
 
+# Held while a query starts, because the defaults pass through the session that threads share.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Run:
@@ -51,12 +54,10 @@ class Run:
         """Open one of the job's input logs as a stream."""
         return stream_log(spark, path, schema, self.max_files)
 
-    def to_files(
-        self, stream: DataFrame, output: str, partition_by: Sequence[str] = ()
-    ) -> StreamingQuery:
+    def to_files(self, stream: DataFrame, output: str) -> StreamingQuery:
         """Append a stream to a Parquet folder, exactly once, with Spark's file sink."""
         writer = stream.writeStream.format("parquet").option("path", output)
-        return self.start(stream.sparkSession, writer.partitionBy(*partition_by))
+        return self.start(stream.sparkSession, writer)
 
     def to_changelog(self, aggregate: DataFrame, output: str) -> StreamingQuery:
         """Append the changed rows of a streaming aggregate to a folder, batch by batch."""
@@ -96,14 +97,11 @@ class Run:
         self, stream: DataFrame, step: Callable[[MicroBatch], None], mode: str = "append"
     ) -> StreamingQuery:
         """Call `step` for every micro-batch. What it writes through the batch counts once."""
-        may_repeat = (SharedPath(stream.sparkSession, self.checkpoint) / "offsets").exists()
         tables: dict[str, StoredTable] = {}
 
         def process(rows: DataFrame, number: int) -> None:
-            nonlocal may_repeat
-            with MicroBatch(rows, number, self.checkpoint, may_repeat, tables) as batch:
+            with MicroBatch(rows, number, self.checkpoint, tables) as batch:
                 step(batch)
-            may_repeat = False
 
         writer = stream.writeStream.outputMode(mode).foreachBatch(process)
         return self.start(stream.sparkSession, writer)
@@ -114,7 +112,7 @@ class Run:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval_text(self.every))
-        with _defaults(spark, QUERY_DEFAULTS):
+        with _STARTING, _defaults(spark, QUERY_DEFAULTS):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
 

@@ -2,8 +2,10 @@
 
 import pytest
 
+from millrace.operators.skew import HOT_ROWS_SETTING
 from tests.support.compare import assert_rows
 from tests.support.expected import EXACT, QUERIES, RESUMABLE, expected_rows
+from tests.support.together import run_together
 
 # The other streaming jobs meet the awkward tables in the restart tests, and split hot keys only
 # through operators that a batch query covers here.
@@ -16,14 +18,32 @@ SPLIT_STREAMS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def on_sample(request, spark, small_sample):
+    def check(name):
+        assert_rows(QUERIES[name](spark, small_sample), expected_rows(name, small_sample))
+
+    return run_together(request, check)
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward):
+    splitting = spark.newSession()
+    splitting.conf.set(HOT_ROWS_SETTING, "8")
+
+    def check(name):
+        expected = expected_rows(name, awkward)
+        assert expected
+        assert_rows(QUERIES[name](splitting, awkward), expected)
+
+    return run_together(request, check)
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_on_the_sample_tables(spark, small_sample, name):
-    assert_rows(QUERIES[name](spark, small_sample), expected_rows(name, small_sample))
+def test_on_the_sample_tables(on_sample, name):
+    on_sample[name].result()
 
 
-@pytest.mark.usefixtures("hot_keys")
 @pytest.mark.parametrize("name", [name for name in EXACT if name not in RESUMABLE] + SPLIT_STREAMS)
-def test_on_awkward_tables_with_hot_keys_split(spark, awkward, name):
-    expected = expected_rows(name, awkward)
-    assert expected
-    assert_rows(QUERIES[name](spark, awkward), expected)
+def test_on_awkward_tables_with_hot_keys_split(on_awkward, name):
+    on_awkward[name].result()

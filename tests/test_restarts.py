@@ -1,6 +1,7 @@
 """Streaming jobs give the same rows however their input is cut up and wherever they are stopped."""
 
 import itertools
+import threading
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,6 +13,7 @@ from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_rows
 from tests.support.expected import QUERIES, RESUMABLE, expected_rows
 from tests.support.logs import write_tables
+from tests.support.together import run_together
 
 CRASH = "the machine was switched off"
 
@@ -28,34 +30,48 @@ def deliveries(count: int) -> list[dict[str, list[dict]]]:
     return parts
 
 
-@pytest.mark.parametrize("name", RESUMABLE)
-def test_stops_and_a_crash_in_mid_batch_change_nothing(spark, tmp_path, monkeypatch, name):
+def crashing_once_per_query(publish):
+    """Wrap `BatchFolder.publish` to fail just after the first write of a query's second batch."""
+    crashed = set()
+
+    def publish_then_crash(folder, rows, number, *more, **named):
+        publish(folder, rows, number, *more, **named)
+        query = str(folder.root).partition("/job-")[0]
+        if number == 1 and query not in crashed:
+            crashed.add(query)
+            raise RuntimeError(CRASH)
+
+    return publish_then_crash
+
+
+@pytest.fixture(scope="module")
+def restarted(request, spark, tmp_path_factory):
+    root, this_query = tmp_path_factory.mktemp("restarts"), threading.local()
     first, second, third = deliveries(3)
-    data_dir = str(tmp_path / "data")
-    monkeypatch.setattr(stored, "COMPACT_EVERY", 2)
-
-    def resume():
-        folders = (str(tmp_path / f"job-{number}") for number in itertools.count())
-        monkeypatch.setattr(workspace, "new_work_folder", lambda _: next(folders))
-        return QUERIES[name](spark, data_dir)
-
-    publish, crashes = BatchFolder.publish, [RuntimeError(CRASH)]
-
-    def publish_then_crash_once(folder, rows, number, notes=None):
-        publish(folder, rows, number, notes)
-        if number == 1 and crashes:
-            raise crashes.pop()
-
-    monkeypatch.setattr(BatchFolder, "publish", publish_then_crash_once)
-    write_tables(tmp_path / "data", **first)
-    resume()
-    write_tables(tmp_path / "data", **second)
-    try:
-        resume()
-    except StreamingQueryException as failure:
-        assert CRASH in str(failure)
-    write_tables(tmp_path / "data", **third)
-
-    expected = expected_rows(name, data_dir)
-    assert expected
-    assert_rows(resume(), expected)
+
+    def deliver_and_resume(name, tables):
+        # A query that is given the same folders again resumes its jobs.
+        this_query.folders = (str(root / name / f"job-{number}") for number in itertools.count())
+        return QUERIES[name](spark, write_tables(root / name, **tables))
+
+    def check(name):
+        deliver_and_resume(name, first)
+        try:
+            deliver_and_resume(name, second)
+        except StreamingQueryException as failure:
+            assert CRASH in str(failure)
+        result = deliver_and_resume(name, third)
+        expected = expected_rows(name, str(root / name))
+        assert expected
+        assert_rows(result, expected)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(stored, "COMPACT_EVERY", 2)
+        patch.setattr(workspace, "new_work_folder", lambda _: next(this_query.folders))
+        patch.setattr(BatchFolder, "publish", crashing_once_per_query(BatchFolder.publish))
+        return run_together(request, check)
+
+
+@pytest.mark.parametrize("name", RESUMABLE)
+def test_stops_and_a_crash_in_mid_batch_change_nothing(restarted, name):
+    restarted[name].result()

@@ -1,11 +1,13 @@
 """Output folders, stored tables, broker topics and the shared folder."""
 
+from dataclasses import replace
 from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from millrace.plans.shop import MESSAGE_LOG
 from millrace.plans.totals.jobs import total_prices
 from millrace.plans.upkeep.jobs import remove_resent_orders
 from millrace.plans.workspace import Workspace
@@ -14,6 +16,7 @@ from millrace.session import shared_folder
 from millrace.sources import broker, stored
 from millrace.sources.batches import BatchFolder
 from millrace.sources.stored import DELETED, StoredTable, read_table
+from millrace.streaming.history import History
 from millrace.streaming.runner import wait_for
 from tests.support.compare import assert_rows
 from tests.support.logs import log, order
@@ -55,8 +58,26 @@ def test_a_stored_table_compacts_and_drops_only_its_own_old_versions(spark, work
 def test_a_new_checkpoint_may_not_write_into_old_output(spark, deliver, work):
     source = deliver("electronic_orders", log([(0, "tv", order())]))
     wait_for(total_prices(spark, source, work.output, work.run))
-    with pytest.raises(StreamingQueryException, match="belongs to another checkpoint"):
-        wait_for(total_prices(spark, source, work.output, Workspace(spark).run))
+    new_run = Workspace(spark).run
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="belongs to another checkpoint"):
+            wait_for(total_prices(spark, source, work.output, new_run))
+
+
+def test_history_is_read_from_the_first_batch_that_can_matter(spark, deliver, work):
+    for first_seq, size in [(0, 10), (10, 10), (0, 0), (0, 0), (3, 1), (20, 10)]:
+        source = deliver("order_messages", log([(0, "desk", "text")] * size, first_seq))
+    found = []
+
+    def step(batch):
+        history = History(batch, "seqs", batch.rows.schema, "seq")
+        history.add(batch.rows)
+        found.append(history.earlier(spark.sql("SELECT 18, 25")))
+
+    run = replace(work.run, max_files=1)
+    wait_for(run.in_batches(run.read(spark, source, MESSAGE_LOG).select("seq"), step))
+    assert_rows(found[-1], [(18,), (19,)])
+    assert not any("batch=0" in path for path in found[-1].inputFiles())
 
 
 def test_one_jobs_output_is_another_jobs_input(spark, deliver, work):

@@ -72,10 +72,12 @@ def test_a_failed_compaction_leaves_the_earlier_log(spark, deliver, work):
     assert_rows(work.table().select("record_key", "payload"), [("desk", "new")])
 
 
-def test_hot_keys_are_all_found_and_closely_counted(spark, medium_sample):
-    found = queries.approx_hot_keys(spark, medium_sample).collect()
+@pytest.mark.parametrize("tables_fixture", ["medium_sample", "awkward"])
+def test_hot_keys_are_all_found_and_closely_counted(spark, request, tables_fixture):
+    data = request.getfixturevalue(tables_fixture)
+    found = queries.approx_hot_keys(spark, data).collect()
     for table in shop.LOGS:
-        counts = Counter(row["record_key"] for row in read_rows(medium_sample, table))
+        counts = Counter(row["record_key"] for row in read_rows(data, table))
         del counts[None]
         rows = {row.record_key: row for row in found if row.source_table == table}
         assert rows.keys() >= {key for key, n in counts.items() if 100 * n >= counts.total()}
