@@ -54,8 +54,21 @@ _OPTION_FORMS: dict[Any, dict[str, Any]] = {
     Processor: {"type": pkgutil.resolve_name, "metavar": "MODULE:NAME"},
 }
 
+# What the paths that many jobs share are for.
+_PATH_HELP = {
+    "source": "the input, a Parquet file or folder",
+    "appliances": "the log of appliance orders, keyed by user",
+    "electronics": "the log of electronic orders, keyed by user",
+    "orders": "the log of orders, keyed by user",
+    "users": "the user changelog",
+    "output": "the folder for the result",
+    "quarantine": "the folder for records that are set aside",
+    "model": "the folder of the saved model",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser whose result holds the function to call in `command`, and its arguments."""
     parser = argparse.ArgumentParser(prog="millrace", description="Run a job or a query.")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
     for name, job in all_jobs().items():
@@ -96,7 +109,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         elif parameter.annotation is not SparkSession:
             form = dict(_OPTION_FORMS[parameter.annotation])
             if parameter.default is parameter.empty:
-                form["required"] = True
+                form |= {"required": True, "help": _PATH_HELP.get(parameter.name)}
             elif isinstance(parameter.default, str | int | float | timedelta):
                 form["help"] = f"default: {parameter.default}"
             option = "--" + parameter.name.replace("_", "-")

@@ -73,9 +73,11 @@ class TumblingWindows:
     grace: timedelta = timedelta(0)
 
     def start(self, time_ms: Column) -> Column:
+        """The start of the window that holds an event time."""
         return period_start(time_ms, self.size)
 
     def end(self, start_ms: Column) -> Column:
+        """The first instant after the window."""
         return start_ms + millis(self.size)
 
     def closes_at(self, start_ms: Column) -> Column:

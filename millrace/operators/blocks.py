@@ -71,9 +71,10 @@ def _find_cuts(
     pieces = 1 if block_rows else _BLOCKS_PER_TASK
     rate = min(1.0, _SAMPLES_PER_BLOCK * pieces / least_hot)
     with cached(positions.sample(rate, seed=0)) as sample:
-        n_rows = sample.count() / rate
+        sizes = sample.groupBy(*keys).agg((F.count("*") / rate).alias("_rows"))
+        n_rows, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).fillna(0).first()
         hot_rows = block_rows or max(least_hot, n_rows / shuffle_tasks(positions))
-        if n_rows <= hot_rows:
+        if largest <= hot_rows:
             return None
         # Larger input means larger blocks, and a thinner sample that one task can still sort.
         rows_per_block = max(hot_rows / pieces, n_rows / MAX_BLOCKS)

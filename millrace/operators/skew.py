@@ -20,7 +20,7 @@ from millrace.session import SHUFFLE_TASKS_SETTING, cut_lineage
 
 # Groups with fewer rows than this Spark setting are never worth splitting.
 HOT_ROWS_SETTING = "spark.millrace.hotGroupRows"
-DEFAULT_HOT_ROWS = 200_000
+DEFAULT_HOT_ROWS = 100_000
 
 # Upper bounds on what this module broadcasts.
 MAX_SALTED_KEYS = 10_000

@@ -23,18 +23,23 @@ class OrderNumberRule:
     strict: bool = False
 
     def is_prefixed(self) -> Column:
+        """Whether the payload starts with the prefix, in the same case and untrimmed."""
         return F.col("payload").startswith(self.prefix)
 
     def rest(self) -> Column:
+        """The text after the prefix."""
         return substring_after(F.col("payload"), self.prefix)
 
     def number(self) -> Column:
+        """The order number; null if the message has none."""
         return F.when(self.is_prefixed(), to_long(self.rest(), strict=self.strict))
 
     def passes(self) -> Column:
+        """Whether the number is above the cut-off. The prefix test can go into a Parquet scan."""
         return self.is_prefixed() & (self.number() > self.cutoff)
 
     def is_malformed(self) -> Column:
+        """Whether something other than a number follows the prefix."""
         return self.is_prefixed() & to_long(self.rest()).isNull()
 
     def stages(self) -> dict[str, Column]:

@@ -18,15 +18,16 @@ from millrace.functions.records import missing_fields
 from millrace.functions.scalars import encode_double, encode_text
 from millrace.functions.times import TumblingWindows, utc_date
 from millrace.operators.records import on_payload_time
-from millrace.operators.tables import current_table
+from millrace.operators.tables import current_table, latest_per_key
 from millrace.plans import shop
 from millrace.plans.pairing import pairs
 from millrace.plans.users.changelog import contact_columns
 from millrace.schemas import CAPTURE, SchemasById, log_schema
 from millrace.session import cached
 from millrace.sources import broker
+from millrace.sources.batches import BATCH
 from millrace.sources.logs import read_log
-from millrace.sources.wire import dead_letters, decode_capture, sound_records
+from millrace.sources.wire import DOUBLE, TEXT, as_log, dead_letters, decode_capture, sound_records
 from millrace.streaming.batch import MicroBatch
 from millrace.streaming.history import first_arrivals
 from millrace.streaming.runner import Run
@@ -36,6 +37,13 @@ logger = logging.getLogger(__name__)
 
 _RECORD_IDENTITY = ("seq", "topic")
 
+# The type of an exported value, and what turns it into bytes.
+_VALUE_FORMS = {
+    "bytes": (T.BinaryType(), lambda value: value),
+    TEXT: (T.StringType(), encode_text),
+    DOUBLE: (T.DoubleType(), encode_double),
+}
+
 
 def total_encoded_prices(
     spark: SparkSession,
@@ -139,14 +147,62 @@ def archive_topics(
     return run.in_batches(_stream_topics(spark, source, topics, run), step)
 
 
-def send_to_topic(
-    spark: SparkSession, source: str, address: str, topic: str, run: Run
+def ingest_topic(
+    spark: SparkSession,
+    source: str,
+    topic: str,
+    output: str,
+    quarantine: str,
+    run: Run,
+    *,
+    form: str | None = None,
+    schemas: SchemasById = shop.SCHEMAS,
+) -> StreamingQuery:
+    """Decode one topic into a typed log, which any of the other jobs can then read as a stream.
+
+    `form` is 'string', 'double' or the name of a record. It is known for the shop's own topics.
+    """
+    form = form or shop.TOPIC_FORMS[topic]
+
+    def step(batch: MicroBatch) -> None:
+        records = as_log(_decode_batch(batch, {topic: form}, schemas, quarantine), form)
+        batch.append(output, batch.counted(records, records_out=True))
+
+    return run.in_batches(_stream_topics(spark, source, [topic], run), step)
+
+
+def export_results(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    run: Run,
+    *,
+    column: str = "value_bytes",
+    form: str = "bytes",
+    changelog: bool = False,
 ) -> StreamingQuery:
-    """Send the key and value bytes in a job's output folder to a broker, at least once."""
-    layout = T.StructType([CAPTURE["key_bytes"], CAPTURE["value_bytes"]])
-    writer = broker.as_messages(run.read(spark, source, layout), topic).writeStream
-    options = broker.connector_options(address)
-    return run.start(spark, writer.format(broker.CONNECTOR).options(**options))
+    """Send another job's output as key and value bytes to a folder, or at least once to a broker.
+
+    `column` holds the value, whose `form` is 'bytes', 'string' or 'double'. Rows are sent in no
+    fixed order, so of a `changelog` only each key's newest pending update goes out.
+    """
+    value_type, encode = _VALUE_FORMS[form]
+    layout = T.StructType([CAPTURE["key_bytes"]]).add("record_key", T.StringType())
+    layout.add(column, value_type).add(BATCH, T.LongType())
+    encoded = run.read(spark, source, layout).select(
+        F.coalesce("key_bytes", encode_text(F.col("record_key"))).alias("key_bytes"),
+        encode(F.col(column)).alias("value_bytes"),
+        BATCH,
+    )
+
+    def step(batch: MicroBatch) -> None:
+        due = latest_per_key(batch.rows, ["key_bytes"], BATCH) if changelog else batch.rows
+        if broker.is_broker(output):
+            broker.send(due, output)
+        else:
+            batch.append(output, due.drop(BATCH))
+
+    return run.in_batches(encoded, step)
 
 
 def decode_topics(

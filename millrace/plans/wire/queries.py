@@ -7,11 +7,13 @@ from millrace.functions.scalars import decode_double, decode_text
 from millrace.functions.times import DAY, period_start
 from millrace.operators.records import on_record_time, stack_labelled
 from millrace.plans.pairing.pairs import PAIR_KEY
+from millrace.plans.separation.jobs import separate_orders
 from millrace.plans.shop import PINNED_CLOCK_MS, table_path
 from millrace.plans.wire import jobs
 from millrace.plans.workspace import Workspace
 from millrace.schemas import CAPTURE
 from millrace.sources.logs import read_log
+from millrace.sources.wire import TEXT
 from millrace.streaming.runner import wait_for
 
 _CAPTURE = "wire_records"
@@ -40,6 +42,17 @@ def wire_combined_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return work.latest(*PAIR_KEY).select(*PAIR_KEY, _key(), "ts_ms", _hex("value"))
 
 
+def wire_order_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order filter from bytes to bytes, as a chain of three jobs, decoded again."""
+    log, passed, encoded = Workspace(spark), Workspace(spark), Workspace(spark)
+    source = table_path(data_dir, _CAPTURE)
+    wait_for(jobs.ingest_topic(spark, source, "order_message", log.output, log.quarantine, log.run))
+    wait_for(separate_orders(spark, log.output, passed.output, passed.quarantine, passed.run))
+    paths = passed.output, encoded.output
+    wait_for(jobs.export_results(spark, *paths, encoded.run, column="payload", form=TEXT))
+    return encoded.rows().select(_key(), decode_text(F.col("value_bytes")).alias("order_number"))
+
+
 def topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the archive holds for each topic and day once the capture is landed."""
     work = Workspace(spark)

@@ -45,10 +45,12 @@ def as_capture(messages: DataFrame) -> DataFrame:
     )
 
 
-def as_messages(records: DataFrame, topic: str) -> DataFrame:
-    """Encoded records in the layout that the connector sends to `topic`."""
-    return records.select(
-        F.lit(topic).alias("topic"),
-        F.col("key_bytes").alias("key"),
-        F.col("value_bytes").alias("value"),
-    )
+def send(records: DataFrame, address: str) -> None:
+    """Send encoded records to the topic that the address names with `?topic=`."""
+    writer = as_messages(records).write.format(CONNECTOR).mode("append")
+    writer.options(**connector_options(address)).save()
+
+
+def as_messages(records: DataFrame) -> DataFrame:
+    """Encoded records in the layout that the connector sends."""
+    return records.select(F.col("key_bytes").alias("key"), F.col("value_bytes").alias("value"))

@@ -28,7 +28,8 @@ def stream_log(
         # Spark streams folders and patterns only, so name the file by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(T.StructType([*schema, T.StructField(BATCH, T.LongType())]))
+    fields = [field for field in schema if field.name != BATCH]
+    reader = spark.readStream.schema(T.StructType(fields).add(BATCH, T.LongType()))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path).select(*schema.names)

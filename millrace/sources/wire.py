@@ -64,6 +64,12 @@ def sound_records(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNull()).drop("key_bytes", "value_bytes", "reason")
 
 
+def as_log(records: DataFrame, form: str) -> DataFrame:
+    """The `sound_records` of one topic as a log, with the value of that form as payload."""
+    value = {TEXT: "text_value", DOUBLE: "double_value"}.get(form, "payload")
+    return records.select("seq", "partition_no", "ts", "record_key", F.col(value).alias("payload"))
+
+
 def dead_letters(decoded: DataFrame) -> DataFrame:
     """The records that did not decode, once each, with their bytes and the reason."""
     return decoded.where(F.col("reason").isNotNull()).select(*CAPTURE.names, "reason").distinct()

@@ -3,9 +3,11 @@
 Each public function is named after its query, and takes the folder of tables.
 """
 
+import re
 import struct
 from collections import defaultdict
 from collections.abc import Hashable, Iterable, Iterator
+from decimal import Decimal
 
 from millrace.plans.shop import PINNED_CLOCK_MS, SCHEMAS
 from tests.support import frames
@@ -82,6 +84,13 @@ def wire_user_table(data_dir: str) -> Iterator[tuple]:
         yield row["record_key"], row["seq"], row["payload"]["name"], row["payload"]["address"]
 
 
+def wire_order_separation(data_dir: str) -> Iterator[tuple]:
+    for row in _sound(data_dir, "order_message"):
+        match = re.fullmatch("orderNumber-([+-]?[0-9]+)", row["payload"] or "")
+        if match and 1000 < Decimal(match[1]) < 2**63:
+            yield row["record_key"], match[1]
+
+
 def wire_price_totals(data_dir: str) -> Iterable[tuple]:
     totals = defaultdict(float)
     for row in _complete(_sound(data_dir, "electronic_order")):

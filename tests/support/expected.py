@@ -69,6 +69,7 @@ RESUMABLE = [
     "user_table_upsert",
     "user_change_feed",
     "user_spend_table",
+    "wire_order_separation",
     "wire_price_totals",
     "wire_hourly_totals",
     "wire_combined_orders",

@@ -7,9 +7,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from millrace.plans.shop import MESSAGE_LOG
+from millrace.plans.shop import MESSAGE_LOG, table_path
 from millrace.plans.totals.jobs import total_prices
 from millrace.plans.upkeep.jobs import remove_resent_orders
+from millrace.plans.wire.jobs import export_results, ingest_topic
 from millrace.plans.workspace import Workspace
 from millrace.schemas import CAPTURE
 from millrace.session import shared_folder
@@ -19,6 +20,7 @@ from millrace.sources.stored import DELETED, StoredTable, read_table
 from millrace.streaming.history import History
 from millrace.streaming.runner import wait_for
 from tests.support.compare import assert_rows
+from tests.support.expected import expected_rows
 from tests.support.logs import log, order
 
 
@@ -88,6 +90,27 @@ def test_one_jobs_output_is_another_jobs_input(spark, deliver, work):
     assert_rows(work.rows().select("record_key", "total"), [("tv", 2.0)])
 
 
+def test_an_exported_changelog_ends_with_each_keys_newest_value(spark, deliver, work):
+    totals = Workspace(spark)
+    for seq, price in enumerate([2.0, 0.5]):
+        source = deliver("electronic_orders", log([(0, "tv", order(price))], seq))
+        wait_for(total_prices(spark, source, totals.output, totals.run))
+    settings = dict(column="total", form="double", changelog=True)
+    wait_for(export_results(spark, totals.output, work.output, work.run, **settings))
+    relayed = Workspace(spark)
+    wait_for(export_results(spark, work.output, relayed.output, relayed.run))
+    assert_rows(relayed.rows(), [(b"tv", bytes.fromhex("4004000000000000"))])
+
+
+def test_an_ingested_topic_feeds_the_typed_jobs(spark, awkward, work):
+    orders, source = Workspace(spark), table_path(awkward, "wire_records")
+    paths = orders.output, orders.quarantine
+    wait_for(ingest_topic(spark, source, "electronic_order", *paths, orders.run))
+    wait_for(total_prices(spark, orders.output, work.output, work.run))
+    totals = work.rows().select("record_key", "total")
+    assert_rows(totals, expected_rows("wire_price_totals", awkward))
+
+
 def test_broker_messages_become_a_capture_and_back(spark):
     place = "topic string, partition int, offset long, timestamp timestamp"
     rows = [(b"k", None, "in", *at, datetime(2024, 3, 4)) for at in [(0, 5), (1, 5), (0, 6)]]
@@ -96,7 +119,7 @@ def test_broker_messages_become_a_capture_and_back(spark):
     assert capture.schema == CAPTURE
     seqs = [row.seq for row in capture.collect()]
     assert seqs == sorted(set(seqs))
-    assert_rows(broker.as_messages(capture, "out"), [("out", b"k", None)] * 3)
+    assert_rows(broker.as_messages(capture), [(b"k", None)] * 3)
 
 
 def test_a_broker_address_carries_connector_options():
