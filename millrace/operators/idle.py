@@ -11,7 +11,7 @@ from millrace.operators.scan import running_max, scan
 from millrace.operators.skew import lookup
 from millrace.operators.stream_time import CARRIED_SEQ, with_firing_seq
 from millrace.operators.totals import PARTITION_KEY
-from millrace.session import cut_lineage
+from millrace.session import cached, cut_lineage
 
 
 def idle_timeouts(records: DataFrame, timeout: timedelta) -> DataFrame:
@@ -21,8 +21,7 @@ def idle_timeouts(records: DataFrame, timeout: timedelta) -> DataFrame:
     timers that fired before being replaced: `partition_no`, `record_key`, `due_ms`, `fired_seq`.
     """
     records = records.select(*PARTITION_KEY, "seq", "ts_ms")
-    relevant = cut_lineage(_thinned(records, timeout))
-    timers = cut_lineage(_timers(relevant, timeout))
+    timers = cut_lineage(_timers(_thinned(records, timeout), timeout))
     fired_seq, replaced_seq = F.col("fired_seq"), F.col("replaced_seq")
     return (
         with_firing_seq(timers, records)
@@ -66,8 +65,12 @@ def _thinned(records: DataFrame, timeout: timedelta) -> DataFrame:
     )
     moved_on = cells.withColumn("moved_on", _first_arrival_ahead(1, *PARTITION_KEY))
     busy = moved_on.join(clocks, ["partition_no", "slot"]).where(F.col("moved_on") <= F.col("due"))
-    marked = lookup(slotted, busy.select(*cells.columns), [*PARTITION_KEY, "slot"])
-    return marked.where(F.coalesce("first_seq", "seq") == F.col("seq")).select(*records.columns)
+    is_relevant = F.coalesce("first_seq", "seq") == F.col("seq")
+    with cached(busy.select(*cells.columns)) as busy_slots:
+        # Once they are computed, Spark knows whether they are few enough to broadcast.
+        busy_slots.count()
+        marked = lookup(slotted, busy_slots, [*PARTITION_KEY, "slot"])
+        return cut_lineage(marked.where(is_relevant).select(*records.columns))
 
 
 def _first_arrival_ahead(distance_ms: int, *group: str) -> Column:

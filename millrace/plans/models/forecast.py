@@ -2,7 +2,8 @@
 
 A product's orders in an hour are taken to be its recent daily demand times the share of all the
 shop's orders that fall in that hour of the day. Sharing one daily rhythm lets rarely sold products
-borrow from the others. The model is a table with a `forecast_total` per key and `hour` of the day.
+borrow from the others. A product with no order for a whole day counts as sold out. The model is a
+table with a `forecast_total` per key and `hour` of the day.
 """
 
 from datetime import timedelta
@@ -65,12 +66,13 @@ def _candidates(hourly: DataFrame, day_ms: int) -> DataFrame:
     products = past.groupBy("record_key").agg(
         F.sum(F.col("n_orders") * weight).alias("recent_orders"),
         F.median("price").alias("price"),
+        (F.max(start) >= day_ms - millis(DAY)).alias("is_on_sale"),
         F.array(*yesterday).alias("yesterday"),
     )
     hours = products.select("*", F.posexplode("yesterday").alias("hour", "previous_day"))
     expected = F.col("recent_orders") * F.lit(_hourly_factors(past, day_ms))[F.col("hour")]
     # Absolute error is least at the median, and a Poisson count's is close to its mean plus 1/3.
-    seasonal = F.floor(expected + 1 / 3) * F.col("price")
+    seasonal = F.when(F.col("is_on_sale"), F.floor(expected + 1 / 3) * F.col("price"))
     return hours.select(
         "record_key",
         "hour",
