@@ -142,7 +142,8 @@ def avro_export(data_dir: str) -> Iterator[tuple]:
 
 def scalar_export(data_dir: str) -> Iterator[tuple]:
     for row in read_rows(data_dir, "electronic_orders"):
-        value = row["payload"] and struct.pack(">d", row["payload"]["price"] or 0.0)
+        price = row["payload"] and row["payload"]["price"]
+        value = row["payload"] and struct.pack(">d", 0.0 if price is None else price)
         yield row["seq"], row["ts"], _hex(row["record_key"]), _hex(value)
 
 
