@@ -132,7 +132,7 @@ def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _thresholds(sized: DataFrame, quotas: DataFrame, is_small: bool) -> DataFrame:
     """For each source, the hash below which its documents come nearest to its `budget`."""
-    boundaries = quotas.select("source_key", "budget", F.lit(0).alias("prefix"))
+    boundaries = quotas.where(F.col("budget") > 0).withColumn("prefix", F.lit(0))
     by_bucket = Window.partitionBy("source_key").orderBy("prefix")
     for hidden_bits in reversed(range(0, _HASH_BITS, _BUCKET_BITS)):
         is_inside = F.shiftright("hash", hidden_bits + _BUCKET_BITS) == F.col("prefix")
