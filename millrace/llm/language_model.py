@@ -20,7 +20,7 @@ from millrace.llm.attention import Forward, Tree, Weights, Windows, adagrad_step
 from millrace.llm.subwords import SubwordEncoder
 from millrace.llm.tasks import Batches, per_text, reduce_arrays
 
-_SCORED_TOKENS = 16384
+_SCORED_TOKENS = 32768
 
 
 @dataclass(frozen=True)
@@ -31,11 +31,11 @@ class Settings:
     The common start uses `warm_up_documents`, chosen by hash, and smaller batches.
     """
 
-    width: int = 16
+    width: int = 12
     context: int = 16
     overlap: int = 4
     learning_rate: float = 0.2
-    batch_tokens: int = 16384
+    batch_tokens: int = 32768
     warm_up_documents: int = 256
     warm_up_batch_tokens: int = 2048
     seed: int = 0

@@ -20,7 +20,7 @@ from millrace.session import save_temporary
 
 END = ""
 
-_COUNTED_BYTES = 8 << 20
+_COUNTED_BYTES = 16 << 20
 _MAX_COMMON_WORD_BYTES = 64
 
 
