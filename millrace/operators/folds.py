@@ -1,16 +1,20 @@
 """Running a caller's Python code over each key's records in arrival order.
 
 Such code can't be parallelised within a key, so two things keep a hot key manageable. Its records
-stream through Python and are never held together. And a key too long for one task is handed from
-task to task in legs, with its state saved in between, so a lost executor repeats only one leg.
+stream through Python in chunks and are never held together. And a key too long for one task is
+handed from task to task in legs, with its state saved in between, so a lost executor repeats only
+one leg. All other keys pass the legs by.
 """
 
 import copy
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce
 from itertools import chain, groupby, islice
 from operator import itemgetter
 from typing import Any, NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +23,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from millrace.operators.blocks import BLOCK, split_in_order
 from millrace.operators.records import no_rows, stack
-from millrace.operators.skew import hot_group_rows
-from millrace.session import cut_lineage, save_temporary
+from millrace.operators.skew import attach_bounded, hot_group_rows
+from millrace.session import cut_lineage, temporary
 
 State = tuple[Any, ...]
 
@@ -32,12 +36,26 @@ _OUTPUT_BATCH_ROWS = 10_000
 class Fold(NamedTuple):
     """A start state and a `step(state, payload)` that returns the next; it need not be associative.
 
-    States are tuples with the fields of `state_type`.
+    States are tuples with the fields of `state_type`. With `by_chunk`, a step takes an Arrow array
+    of one key's consecutive payloads, which spares a Python call for every record.
     """
 
     start: State
     step: Callable[[State, Any], State]
     state_type: T.StructType
+    by_chunk: bool = False
+
+
+class Legs(NamedTuple):
+    """Records and saved states, divided by how long their key is.
+
+    `short` holds both for the keys that one task can take. For the other keys there are the
+    `saved` states, and their records as consecutive `stretches`.
+    """
+
+    short: DataFrame
+    saved: DataFrame
+    stretches: list[DataFrame]
 
 
 def fold_by_key(records: DataFrame, fold: Fold, resume_from: DataFrame | None = None) -> DataFrame:
@@ -45,65 +63,82 @@ def fold_by_key(records: DataFrame, fold: Fold, resume_from: DataFrame | None =
 
     An earlier result may be passed as `resume_from`, to continue with later records.
     """
-    start, step, state_type = fold
-    schema = T.StructType([records.schema["record_key"], *state_type])
+    start, step, state_type, by_chunk = fold
+    key, schema = ["record_key"], T.StructType([records.schema["record_key"], *state_type])
 
-    def visit(key: tuple, saved: dict | None, rows: Iterator[tuple]) -> Iterator[tuple]:
+    def visit(group: tuple, saved: dict | None, chunks: Iterator[list]) -> Iterator[tuple]:
         state = copy.deepcopy(start) if saved is None else tuple(saved.values())
-        for (payload,) in rows:
-            state = step(state, payload)
-        yield *key, *state
+        for (payloads,) in chunks:
+            state = step(state, payloads) if by_chunk else reduce(step, payloads, state)
+        yield *group, *state
 
-    states = no_rows(records.sparkSession, schema) if resume_from is None else resume_from
-    legs = split_into_legs(records.select("record_key", "seq", "payload"), ["record_key"])
-    for leg in legs:
-        rows = stack(leg, states.select("record_key", F.struct(*state_type.names).alias("saved")))
-        states = visit_in_order(rows, ["record_key"], ["payload"], visit, schema)
-        if leg is not legs[-1]:
-            states = cut_lineage(states)
-    return states
+    def folded(rows: DataFrame) -> DataFrame:
+        return visit_in_order(rows, key, ["payload"], visit, schema, as_lists=not by_chunk)
 
+    def as_saved(states: DataFrame) -> DataFrame:
+        return states.select(*key, F.struct(*state_type.names).alias("saved"))
 
-def split_into_legs(records: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
-    """Divide records so that each leg holds a bounded stretch of every key, in `seq` order.
+    states = no_rows(records.sparkSession, schema)
+    saved = as_saved(states if resume_from is None else resume_from)
+    with split_into_legs(records.select(*key, "seq", "payload"), saved, key) as legs:
+        saved = legs.saved
+        for stretch in legs.stretches:
+            states = cut_lineage(folded(stack(stretch, saved)))
+            saved = as_saved(states)
+    return stack(folded(legs.short), states)
 
-    Keys that fit into one leg all go in the last, so only the long keys' states are handed on.
-    """
+
+@contextmanager
+def split_into_legs(records: DataFrame, saved: DataFrame, keys: Sequence[str]) -> Iterator[Legs]:
+    """Set the long keys apart. Only their records are copied, and only until the block ends."""
     leg_rows = _HOT_GROUPS_PER_LEG * hot_group_rows(records)
     split = split_in_order(records, keys, ["seq"], block_rows=leg_rows)
     if split is None:
-        return [records]
-    stored = save_temporary(split.withColumnRenamed(BLOCK, "leg"), "leg")
-    last = stored.agg(F.max("leg")).first()[0]
-    leg = F.coalesce("leg", F.lit(last))
-    return [stored.where(leg == number).drop("leg") for number in range(last + 1)]
+        yield Legs(stack(records, saved), saved.limit(0), [])
+        return
+    leg, split = F.col("leg"), split.withColumnRenamed(BLOCK, "leg")
+    with temporary(split.where(leg.isNotNull()), "leg") as stored:
+        # There are no more long keys than blocks, and those are bounded.
+        long_keys = cut_lineage(stored.groupBy(*keys).agg(F.max(leg).alias("leg")))
+        saved = attach_bounded(saved, long_keys, keys)
+        numbers = range(long_keys.agg(F.max(leg)).first()[0] + 1)
+        yield Legs(
+            stack(split, saved).where(leg.isNull()).drop("leg"),
+            saved.where(leg.isNotNull()).drop("leg"),
+            [stored.where(leg == number).drop("leg") for number in numbers],
+        )
 
 
 def visit_in_order(
     rows: DataFrame,
     keys: Sequence[str],
     values: Sequence[str],
-    visit: Callable[[tuple, dict | None, Iterator[tuple]], Iterable[tuple]],
+    visit: Callable[[tuple, dict | None, Iterator[list]], Iterable[tuple]],
     schema: T.StructType,
+    as_lists: bool = True,
 ) -> DataFrame:
-    """Call `visit(key, saved, records)` once per key and gather the tuples it yields in `schema`.
+    """Call `visit(key, saved, chunks)` once per key and gather the tuples it yields in `schema`.
 
-    The records are tuples of `values`, in `seq` order. A key may also have one row without a
-    `seq`, whose struct `saved` is the state to continue from.
+    A chunk is some consecutive records in `seq` order, with a Python list, or else an Arrow array,
+    for each of `values`. A key may also have one row without a `seq`, whose struct `saved` is the
+    state to continue from.
     """
     row_type = pa.struct(to_arrow_schema(schema))
 
-    def unpack(batch: pa.RecordBatch) -> Iterator[tuple]:
-        states = batch["saved"]
-        by_row = dict(zip(states.value_parent_indices().to_pylist(), states.flatten().to_pylist()))
-        saved = map(by_row.get, range(len(batch)))
-        return zip(_tuples(batch, keys), saved, _tuples(batch, values))
+    def by_key(batch: pa.RecordBatch) -> Iterator[tuple]:
+        columns = [_python_values(batch[name]) if as_lists else batch[name] for name in values]
+        starts = _group_starts(batch, keys)
+        firsts = batch.select([*keys, "saved"]).take(starts)
+        groups = zip(*(_python_values(firsts[name]) for name in keys))
+        ends = [*starts[1:], len(batch)]
+        for group, states, start, end in zip(groups, firsts["saved"].to_pylist(), starts, ends):
+            yield group, states, [column[start + len(states) : end] for column in columns]
 
     def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for key, group in groupby(chain.from_iterable(map(unpack, batches)), itemgetter(0)):
-            _, saved, first = next(group)
-            rest = map(itemgetter(2), group)
-            yield from visit(key, saved, chain([first], rest) if saved is None else rest)
+        for group, parts in groupby(chain.from_iterable(map(by_key, batches)), itemgetter(0)):
+            _, states, first = next(parts)
+            chunks = chain([first] if len(first[0]) else [], map(itemgetter(2), parts))
+            yield from visit(group, states[0] if states else None, chunks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         outputs = visit_all(batches)
@@ -117,8 +152,9 @@ def visit_in_order(
     return ordered.select(*keys, saved.alias("saved"), *values).mapInArrow(run, schema)
 
 
-def _tuples(batch: pa.RecordBatch, names: Sequence[str]) -> Iterator[tuple]:
-    return zip(*(_python_values(batch[name]) for name in names))
+def _group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> list[int]:
+    codes = [batch[name].dictionary_encode("encode").indices.to_numpy() for name in keys]
+    return np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0)).tolist()
 
 
 def _python_values(column: pa.Array) -> list:

@@ -1,6 +1,6 @@
 """Record-by-record steps. All of them work on batch and streaming DataFrames alike."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 from typing import Any
 
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+Callback = Callable[[Column], Column]
+
 
 def keyed(records: DataFrame) -> DataFrame:
     """The records that can update a table: those with a key."""
@@ -39,9 +41,14 @@ def on_payload_time(records: DataFrame, field: str) -> DataFrame:
     return records.withColumn("ts_ms", F.when(time_ms >= 0, time_ms))
 
 
+def partition_of(key: Column, partitions: int) -> Column:
+    """The log partition that belongs to a key, the same for its text and its UTF-8 bytes."""
+    return F.pmod(F.hash(key), F.lit(partitions))
+
+
 def rekey(records: DataFrame, key: Column, value: Column, partitions: int) -> DataFrame:
     """Give each record a new key and value, and the log partition that belongs to that key."""
-    partition_no = F.pmod(F.hash(key), F.lit(partitions))
+    partition_no = partition_of(key, partitions)
     return records.withColumns({"partition_no": partition_no, "record_key": key, "payload": value})
 
 
@@ -67,26 +74,28 @@ def stack_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     return stack(*(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items()))
 
 
-def apply_callbacks(
-    records: DataFrame,
-    mapper: Callable[[Any], Any],
-    predicate: Callable[[Any], bool],
-    result_type: T.DataType,
-) -> DataFrame:
+def apply_callbacks(records: DataFrame, mapper: Callback, predicate: Callback) -> DataFrame:
     """Replace each payload by `mapper(payload)` and keep the records that `predicate` accepts.
 
-    This is for logic that no Column expression can state; both callbacks run in a single trip
-    through Python. Records with a null payload are dropped and reach neither.
+    Both take and return a Column. `by_chunk` and `by_value` make one from Python code, for the
+    part of the logic that no expression can state. Records with a null payload reach neither.
     """
-    others = [field for field in records.schema if field.name != "payload"]
-    arrow_type = to_arrow_type(result_type)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            results = [mapper(value) for value in batch["payload"].to_pylist()]
-            keep = pa.array([bool(predicate(result)) for result in results], pa.bool_())
-            rest = batch.drop_columns("payload")
-            yield rest.append_column("payload", pa.array(results, arrow_type)).filter(keep)
-
-    schema = T.StructType([*others, T.StructField("payload", result_type)])
-    return records.where(F.col("payload").isNotNull()).mapInArrow(run, schema)
+    payload = F.col("payload")
+    mapped = records.where(payload.isNotNull()).withColumn("payload", mapper(payload))
+    return mapped.where(predicate(payload))
+
+
+def by_chunk(function: Callable[[pa.Array], pa.Array], result_type: T.DataType) -> Callback:
+    """A callback that runs `function` on an Arrow array of many values at a time."""
+
+    def call(values: pa.Array) -> pa.Array:
+        return function(values)
+
+    # Otherwise a filter on the result would be given a second call of its own.
+    return F.arrow_udf(call, result_type).asNondeterministic()
+
+
+def by_value(function: Callable[[Any], Any], result_type: T.DataType) -> Callback:
+    """A callback that runs `function` on one value at a time. This is the slowest kind."""
+    kind = to_arrow_type(result_type)
+    return by_chunk(lambda values: pa.array(map(function, values.to_pylist()), kind), result_type)

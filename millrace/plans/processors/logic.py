@@ -1,24 +1,49 @@
 """The shop's own fold and processor, which also show how to write one."""
 
+import math
 from dataclasses import dataclass
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import types as T
 
 from millrace.functions.times import HOUR, millis
 from millrace.operators.folds import Fold, State
-from millrace.streaming.processor import KeyContext, Processor, Record
+from millrace.streaming.processor import Chunk, KeyContext, Processor
 
+# A block's weights reach 2^512, which is safe for values from 2^-400 to 2^400.
+_BLOCK = 512
+_MAX_EXPONENT = 400
 
-def _add_price(state: State, price: float) -> State:
+# Fewer prices than this are added faster without NumPy.
+_FEW = 64
+
+
+def _add_prices(state: State, chunk: pa.Array) -> State:
+    """Gives the same bits as adding the prices one at a time."""
     n_orders, total, smoothed_price = state
-    return n_orders + 1, total + price, (smoothed_price + price) / 2
+    prices = chunk.to_numpy()
+    for start in range(0, len(prices), _BLOCK):
+        total, smoothed_price = _add_block(total, smoothed_price, prices[start : start + _BLOCK])
+    return n_orders + len(prices), total, smoothed_price
+
+
+def _add_block(total: float, smoothed: float, prices: np.ndarray) -> tuple[float, float]:
+    if len(prices) < _FEW or abs(np.frexp(np.append(prices, smoothed))[1]).max() > _MAX_EXPONENT:
+        for price in prices.tolist():
+            total, smoothed = total + price, (smoothed + price) / 2
+        return total, smoothed
+    # Scaling by two changes no rounding, so doubling each later price can replace the halving.
+    doubled = np.append(smoothed, np.ldexp(prices, np.arange(len(prices)))).cumsum()[-1]
+    return float(np.append(total, prices).cumsum()[-1]), math.ldexp(doubled, -len(prices))
 
 
 # Count and total, and a price average in which each order weighs as much as all earlier ones.
 PRICE_TREND = Fold(
     start=(0, 0.0, 0.0),
-    step=_add_price,
+    step=_add_prices,
+    by_chunk=True,
     state_type=(
         T.StructType()
         .add("n_orders", T.LongType())
@@ -43,14 +68,17 @@ class OrderBundler(Processor):
     )
     output_type = T.StructType([*state_type, T.StructField("reason", T.StringType())])
 
-    def on_record(self, record: Record, context: KeyContext) -> None:
+    def on_chunk(self, chunk: Chunk, start: int, context: KeyContext) -> int:
         if context.state is None:
-            context.state = (record.seq, 0, 0.0)
-            context.timers.add(record.stream_time_ms + millis(self.max_wait))
+            context.state = (chunk.seq[start], 0, 0.0)
+            context.timers.add(chunk.stream_time_ms[start] + millis(self.max_wait))
         first_seq, n_orders, total = context.state
-        context.state = (first_seq, n_orders + 1, total + record.payload)
-        if n_orders + 1 == self.max_orders:
+        full_at = start + self.max_orders - n_orders
+        end = min(full_at, chunk.end_by(min(context.timers), start))
+        context.state = (first_seq, n_orders + end - start, sum(chunk.payload[start:end], total))
+        if end == full_at:
             self._close(context, "full")
+        return end
 
     def on_timer(self, due_ms: int, context: KeyContext) -> None:
         self._close(context, "timer")

@@ -1,18 +1,18 @@
 """What the jobs and queries derive from the user changelog."""
 
-import re
 import unicodedata
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from millrace.functions.times import DAY, period_start
-from millrace.operators.records import keyed, on_record_time
+from millrace.operators.records import by_chunk, keyed, on_record_time
 from millrace.operators.skew import lookup
 from millrace.operators.tables import latest_per_key, repeat_until_replaced
 
-_BLANKS = re.compile(r"[ \t\r\n]+")
-
 
 def user_updates(changelog: DataFrame) -> DataFrame:
     """The keyed updates on record time, with payloads cut down to name and address."""
@@ -61,6 +61,13 @@ def daily_snapshots(updates: DataFrame, first_day_ms: int | None = None) -> Data
     return live.select("day_start_ms", "record_key", "seq", *contact_columns())
 
 
-def tidy_name(name: str) -> str:
+def tidy_name(name: Column) -> Column:
     """A name in Unicode form NFC, with single spaces between its words and none around them."""
-    return _BLANKS.sub(" ", unicodedata.normalize("NFC", name)).strip(" ")
+    return F.trim(F.regexp_replace(by_chunk(_composed, T.StringType())(name), r"[ \t\r\n]+", " "))
+
+
+def _composed(names: pa.Array) -> pa.Array:
+    """Form NFC. Only the names that aren't ASCII leave Arrow for it."""
+    is_foreign = pc.invert(pc.string_is_ascii(names))
+    composed = [unicodedata.normalize("NFC", name) for name in names.filter(is_foreign).to_pylist()]
+    return pc.replace_with_mask(names, is_foreign, pa.array(composed, names.type))

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from millrace.operators.joins import as_of_join
 from millrace.operators.records import apply_callbacks
@@ -91,9 +90,9 @@ def shared_address_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scalar_callback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The name in each user update, tidied by a Python function, unless nothing is left of it."""
+    """The name in each user update, tidied by a callback, unless nothing is left of it."""
     names = load(spark, data_dir, _USERS).select(
         "seq", "record_key", F.col("payload.name").alias("payload")
     )
-    tidied = apply_callbacks(names, mapper=tidy_name, predicate=bool, result_type=T.StringType())
+    tidied = apply_callbacks(names, mapper=tidy_name, predicate=lambda name: name != "")
     return tidied.withColumnRenamed("payload", "user_name")

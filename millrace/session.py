@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.sources.paths import SharedPath
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_TASKS_SETTING = "spark.sql.shuffle.partitions"
 
@@ -64,9 +66,17 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 def save_temporary(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like `cut_lineage`, but as Parquet: Spark knows its true size and can read parts of it."""
+    return _saved(rows, new_work_folder(rows.sparkSession), partition_by)
+
+
+@contextmanager
+def temporary(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
+    """Like `save_temporary`, for the length of a block. The copy is removed afterwards."""
     path = new_work_folder(rows.sparkSession)
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    try:
+        yield _saved(rows, path, partition_by)
+    finally:
+        SharedPath(rows.sparkSession, path).remove()
 
 
 @contextmanager
@@ -78,5 +88,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _saved(rows: DataFrame, path: str, partition_by: tuple[str, ...]) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"

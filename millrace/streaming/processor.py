@@ -7,7 +7,7 @@ record. Which record did the firing is looked up afterwards.
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import partial
 from typing import Any, NamedTuple
@@ -26,7 +26,6 @@ from millrace.sources.stored import DELETED
 from millrace.streaming.batch import MicroBatch
 
 _TIMERS = T.ArrayType(T.LongType())
-_INPUTS = ("seq", "ts_ms", "prior_time_ms", "stream_time_ms", "payload")
 
 
 class Record(NamedTuple):
@@ -38,6 +37,23 @@ class Record(NamedTuple):
     payload: Any
 
 
+class Chunk(NamedTuple):
+    """One key's consecutive records by column. `prior_time_ms` is stream time just before each."""
+
+    seq: list[int]
+    ts_ms: list[int]
+    stream_time_ms: list[int]
+    payload: list
+    prior_time_ms: list[int | None]
+
+    def record(self, index: int) -> Record:
+        return Record(*(column[index] for column in self[: len(Record._fields)]))
+
+    def end_by(self, due_ms: int, start: int) -> int:
+        """The end of the records from `start` on that come before a timer at `due_ms` fires."""
+        return bisect_left(self.prior_time_ms, due_ms, start + 1)
+
+
 class KeyContext:
     """One key's state, timers and output.
 
@@ -56,15 +72,26 @@ class KeyContext:
         self.emitted.append(values)
 
 
-class Processor(ABC):
-    """Logic that reacts to one key's records and timers, in the order of its partition."""
+class Processor:
+    """Logic that reacts to one key's records and timers, in the order of its partition.
+
+    Define `on_record`, or `on_chunk` to take several records in one call.
+    """
 
     state_type: T.StructType
     output_type: T.StructType
 
-    @abstractmethod
+    def on_chunk(self, chunk: Chunk, start: int, context: KeyContext) -> int:
+        """Handle one or more records from `start` on, and return where they end.
+
+        It must not go past `chunk.end_by` of any timer. What it emits belongs to the last of them.
+        """
+        self.on_record(chunk.record(start), context)
+        return start + 1
+
     def on_record(self, record: Record, context: KeyContext) -> None:
         """Handle a record. Timers that are due by then fire right afterwards."""
+        raise NotImplementedError("a processor must define on_record or on_chunk")
 
     def on_timer(self, due_ms: int, context: KeyContext) -> None:
         """Handle a timer that a record of any key in the partition has made due."""
@@ -79,11 +106,11 @@ def run_processor(batch: MicroBatch, records: DataFrame, processor: Processor) -
     key = list(PARTITION_KEY)
     saved_type = T.StructType().add("state", processor.state_type).add("timers", _TIMERS)
     store_type = T.StructType([*records.select(*key).schema, T.StructField("saved", saved_type)])
-    result_type = T.StructType([*store_type]).add("output", processor.output_type)
-    result_type.add("armed_seq", T.LongType()).add("due_ms", T.LongType())
+    layout = T.StructType([*store_type]).add("output", processor.output_type)
+    layout.add("armed_seq", T.LongType()).add("due_ms", T.LongType())
     store = batch.store("processor", store_type, key)
     continued, clocks = _advance_clocks(batch, records)
-    timed = with_stream_time(continued).where(F.col("seq") != CARRIED_SEQ)
+    timed = batch.cache(with_stream_time(continued).where(F.col("seq") != CARRIED_SEQ))
 
     # Only keys with a new record or a due timer pass through Python.
     active = records.select(*key).distinct().withColumn("is_active", F.lit(True))
@@ -91,19 +118,25 @@ def run_processor(batch: MicroBatch, records: DataFrame, processor: Processor) -
     saved = clocks.attach(store.before(), ["partition_no"]).join(active, key, "left")
     saved = saved.where(F.col("is_active") | is_due).select(*key, "saved")
 
-    outputs = []
-    legs = split_into_legs(batch.cache(timed), key)
-    for leg in legs:
-        rows = clocks.attach(stack(leg, saved), ["partition_no"])
-        visit = partial(_process_key, processor, leg is legs[-1])
-        results = cut_lineage(visit_in_order(rows, [*key, "end_ms"], _INPUTS, visit, result_type))
-        saved = results.where(F.col("saved").isNotNull()).select(*key, "saved")
-        outputs.append(results.where(F.col("saved").isNull()).drop("saved"))
+    def processed(rows: DataFrame, is_last: bool) -> DataFrame:
+        rows = clocks.attach(rows, ["partition_no"])
+        visit = partial(_process_key, processor, is_last)
+        return cut_lineage(visit_in_order(rows, [*key, "end_ms"], Chunk._fields, visit, layout))
+
+    is_state = F.col("saved").isNotNull()
+    with split_into_legs(timed, saved, key) as legs:
+        results, saved = [processed(legs.short, is_last=True)], legs.saved
+        for stretch in legs.stretches:
+            results.append(processed(stack(stretch, saved), stretch is legs.stretches[-1]))
+            saved = results[-1].where(is_state).select(*key, "saved")
     is_forgotten = F.col("saved.state").isNull() & (F.size("saved.timers") == 0)
-    store.upsert(saved.withColumn(DELETED, is_forgotten))
+    store.upsert(stack(results[0].where(is_state), saved).withColumn(DELETED, is_forgotten))
 
-    emitted, by_timer = stack(*outputs), F.col("due_ms").isNotNull()
-    placed = stack(with_firing_seq(emitted.where(by_timer), continued), emitted.where(~by_timer))
+    # Only a record that raises stream time can be the first to make a timer due.
+    raising = timed.where(~F.col("stream_time_ms").eqNullSafe(F.col("prior_time_ms")))
+    movers = stack(raising, continued.where(F.col("seq") == CARRIED_SEQ))
+    emitted, by_timer = stack(*results).where(~is_state).drop("saved"), F.col("due_ms").isNotNull()
+    placed = stack(with_firing_seq(emitted.where(by_timer), movers), emitted.where(~by_timer))
     emitted_seq = F.coalesce("fired_seq", "armed_seq").alias("emitted_seq")
     return placed.select(*key, "output.*", emitted_seq)
 
@@ -118,7 +151,7 @@ def _advance_clocks(batch: MicroBatch, records: DataFrame) -> tuple[DataFrame, M
 
 
 def _process_key(
-    processor: Processor, is_last_leg: bool, group: tuple, saved: dict | None, rows: Iterator[tuple]
+    processor: Processor, is_last: bool, group: tuple, saved: dict | None, chunks: Iterator[list]
 ) -> Iterator[tuple]:
     """Yield what the processor emits for one key, and lastly the key's state and timers."""
     *key, end_ms = group
@@ -127,14 +160,16 @@ def _process_key(
         context.state = saved["state"] and tuple(saved["state"].values())
         context.timers = set(saved["timers"])
     last_seq = CARRIED_SEQ
-    for seq, ts_ms, prior_time_ms, stream_time_ms, payload in rows:
-        if context.timers and min(context.timers) <= prior_time_ms:
-            yield from _fire_timers(processor, context, prior_time_ms, key, last_seq)
-        last_seq = seq
-        processor.on_record(Record(seq, ts_ms, stream_time_ms, payload), context)
-        while context.emitted:
-            yield *key, None, context.emitted.pop(), seq, None
-    if is_last_leg:
+    for chunk in map(Chunk._make, chunks):
+        start = 0
+        while start < len(chunk.seq):
+            if context.timers and min(context.timers) <= (time_ms := chunk.prior_time_ms[start]):
+                yield from _fire_timers(processor, context, time_ms, key, last_seq)
+            start = processor.on_chunk(chunk, start, context)
+            last_seq = chunk.seq[start - 1]
+            while context.emitted:
+                yield *key, None, context.emitted.pop(), last_seq, None
+    if is_last:
         yield from _fire_timers(processor, context, end_ms, key, last_seq)
     if saved or context.state or context.timers:
         yield *key, (context.state, sorted(context.timers)), None, None, None

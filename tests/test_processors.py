@@ -1,16 +1,21 @@
 """Ticks, timers, folds and processors."""
 
+import random
 from collections import defaultdict
 from dataclasses import replace
 from datetime import timedelta
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import types as T
 
-from millrace.operators.folds import Fold, fold_by_key
+from millrace.operators.folds import Fold, fold_by_key, split_into_legs
 from millrace.operators.idle import idle_timeouts
+from millrace.operators.records import stack
 from millrace.plans.processors import jobs, queries
+from millrace.plans.processors.logic import PRICE_TREND
 from millrace.plans.shop import load_sales
+from millrace.sources.paths import SharedPath
 from millrace.streaming.processor import KeyContext, Processor, Record
 from millrace.streaming.runner import wait_for
 from millrace.streaming.tables import read_store
@@ -72,6 +77,29 @@ def test_handing_a_hot_key_from_leg_to_leg_changes_no_bit(spark, awkward):
     assert sorted(map(tuple, folded)) == sorted(expected_rows("custom_fold", awkward))
 
 
+@pytest.mark.parametrize("extreme", [0.0, 1e22, -1e300, 5e-324])
+def test_a_whole_chunk_of_prices_folds_to_the_same_bits(extreme):
+    chance = random.Random(0)
+    prices = [chance.randrange(-100, 10**5) / 100 for _ in range(1500)]
+    for tail in ([extreme, *prices[:100]], [0.0] * 1070):
+        total = smoothed = 0.0
+        for price in prices + tail:
+            total, smoothed = total + price, (smoothed + price) / 2
+        folded = PRICE_TREND.step(PRICE_TREND.start, pa.array(prices + tail))
+        assert folded == (len(prices + tail), total, smoothed)
+
+
+@pytest.mark.usefixtures("hot_keys")
+def test_only_long_keys_are_copied_into_legs_and_the_copy_is_removed(spark):
+    records = spark.range(300).selectExpr("IF(id < 200, 'long', string(id)) AS key", "id AS seq")
+    with split_into_legs(records, records.select("key").limit(0), ["key"]) as legs:
+        assert len(legs.stretches) > 1
+        assert_rows(stack(*legs.stretches), records.where("seq < 200").collect())
+        copy = SharedPath(spark, legs.stretches[0].inputFiles()[0])
+    assert not copy.exists()
+    assert_rows(legs.short, records.where("seq >= 200").collect())
+
+
 def test_a_fold_may_change_its_state_in_place(spark):
     def spell(state, letter):
         state[0].append(letter)

@@ -3,6 +3,10 @@
 from dataclasses import replace
 from datetime import date
 
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from millrace.operators.records import apply_callbacks, by_value
 from millrace.plans.users import jobs, queries
 from millrace.plans.users.changelog import tidy_name
 from millrace.streaming.runner import wait_for
@@ -71,6 +75,13 @@ def test_a_days_snapshot_can_be_redone_alone_even_to_nothing(spark, deliver, wor
     assert_rows(work.rows().select("day", "user_name"), snapshots)
 
 
-def test_tidying_a_name_twice_changes_nothing():
-    tidy = tidy_name(" Zoe\N{COMBINING DIAERESIS}\t\r\n van\N{NO-BREAK SPACE}Dam  ")
-    assert tidy == "Zoë van\N{NO-BREAK SPACE}Dam" == tidy_name(tidy)
+def test_tidying_a_name_twice_changes_nothing(spark):
+    tidy = tidy_name(F.lit(" Zoe\N{COMBINING DIAERESIS}\t\r\n van\N{NO-BREAK SPACE}Dam  "))
+    once_and_twice = spark.range(1).select(tidy, tidy_name(tidy))
+    assert_rows(once_and_twice, [["Zoë van\N{NO-BREAK SPACE}Dam"] * 2])
+
+
+def test_python_callbacks_never_see_a_null_payload(spark):
+    records = spark.createDataFrame([("ab",), (None,), ("abc",)], "payload string")
+    is_odd = by_value(lambda length: length % 2 == 1, T.BooleanType())
+    assert_rows(apply_callbacks(records, by_value(len, T.LongType()), is_odd), [(3,)])
