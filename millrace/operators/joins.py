@@ -29,12 +29,12 @@ def interval_join(left: DataFrame, right: DataFrame, within: timedelta) -> DataF
     `left` and `right`. Records meet only inside slices of time, so a key's history is never
     compared with itself as a whole, and crowded slices are divided further.
     """
-    candidates = balanced_join(*sliced_sides(left, right, within), ["record_key", "slice"])
+    candidates = balanced_join(*_sliced_sides(left, right, within), ["record_key", "slice"])
     distance = F.abs(F.col("left.ts_ms") - F.col("right.ts_ms"))
-    return as_pairs(candidates.where(distance <= millis(within)))
+    return _as_pairs(candidates.where(distance <= millis(within)))
 
 
-def sliced_sides(
+def _sliced_sides(
     left: DataFrame, right: DataFrame, within: timedelta
 ) -> tuple[DataFrame, DataFrame]:
     """Left records in their own `slice` of time, and right records in each that they can reach."""
@@ -46,8 +46,8 @@ def sliced_sides(
     )
 
 
-def as_pairs(matches: DataFrame) -> DataFrame:
-    """Joined `sliced_sides` in the layout that `interval_join` returns."""
+def _as_pairs(matches: DataFrame) -> DataFrame:
+    """Joined `_sliced_sides` in the layout that `interval_join` returns."""
     later_ms = F.greatest("left.ts_ms", "right.ts_ms").alias("ts_ms")
     return matches.select("record_key", later_ms, "left", "right")
 
@@ -62,12 +62,13 @@ def slices_between(first_ms: Column, last_ms: Column, width: timedelta) -> Colum
     return F.sequence(period_start(first_ms, width), last_ms, F.lit(millis(width)))
 
 
-def as_of_join(records: DataFrame, changelog: DataFrame) -> DataFrame:
+def as_of_join(records: DataFrame, changelog: DataFrame, **subsets: Column) -> DataFrame:
     """Add `version`: the key's update in force at each record's time, or null if none is yet.
 
     That is the update with the greatest time not after the record's, and of several the last to
     arrive. It may be a deletion. Records and updates are merged into one timeline per key, so the
-    cost doesn't depend on how many versions a key has.
+    cost doesn't depend on how many versions a key has. Each of `subsets` is a condition on
+    `version`, and adds a like column that heeds only the updates which meet it.
     """
     position = ["record_key", "ts_ms", "seq"]
     timeline = stack(
@@ -75,19 +76,21 @@ def as_of_join(records: DataFrame, changelog: DataFrame) -> DataFrame:
         changelog.select(*position, F.lit(False).alias("is_record"), _side(changelog, "version")),
     )
     order = ["ts_ms", "is_record", "seq"]
-    joined = scan(timeline, ["record_key"], order, version=last_seen(F.col("version")))
+    version = F.col("version")
+    others = {name: last_seen(F.when(is_in, version)) for name, is_in in subsets.items()}
+    joined = scan(timeline, ["record_key"], order, version=last_seen(version), **others)
     return joined.where("is_record").drop("is_record")
 
 
-def with_pair_version(pairs: DataFrame) -> DataFrame:
+def with_pair_version(pairs: DataFrame, name: str = "version") -> DataFrame:
     """Add the `version` in force at each pair's time, where both sides went through `as_of_join`.
 
     A pair's time is that of its later record, so its version is that record's too. Looking the
     versions up before the join leaves the pairs, which can far outnumber the records, unshuffled.
     """
     is_left_later = F.col("left.ts_ms") == F.col("ts_ms")
-    version = F.when(is_left_later, F.col("left.version")).otherwise(F.col("right.version"))
-    return pairs.withColumn("version", version)
+    version = F.when(is_left_later, F.col(f"left.{name}")).otherwise(F.col(f"right.{name}"))
+    return pairs.withColumn(name, version)
 
 
 def with_nearest_gap(left: DataFrame, right: DataFrame) -> DataFrame:

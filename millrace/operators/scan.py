@@ -132,5 +132,11 @@ def scan(
     return OrderedGroups.of(rows, keys, order).scan(**columns).rows
 
 
+def numbered(rows: DataFrame, order: Sequence[str], name: str, first: int = 0) -> DataFrame:
+    """Number all rows consecutively along `order`, in parallel if they are many."""
+    counted = scan(rows.withColumn("_all", F.lit("")), ["_all"], order, _n=running_sum(F.lit(1)))
+    return counted.withColumn(name, F.col("_n") + (first - 1)).drop("_all", "_n")
+
+
 def _last(value: Column) -> Column:
     return F.last(value, ignorenulls=True)

@@ -18,9 +18,11 @@ from millrace.sources.stored import StoredTable
 from millrace.streaming import joins
 from millrace.streaming.batch import MicroBatch
 from millrace.streaming.runner import Run
+from millrace.streaming.settings import keeps_settings
 from millrace.streaming.tables import update_sessions
 
 
+@keeps_settings
 def combine_orders(
     spark: SparkSession,
     appliances: str,
@@ -35,7 +37,8 @@ def combine_orders(
     """Pair each user's appliance and electronic orders, and add the user's name at that time.
 
     The output is a changelog keyed by both orders' `seq`, with a null payload where there was no
-    user. Nothing is too late: a user update that arrives after its pairs publishes them again.
+    user. Nothing is too late: a user update that arrives after its pairs publishes those again
+    whose name it changes. The counters take each pair once, as it now stands, and revisions apart.
     """
     inputs = pairs.stacked_sides(
         run.read(spark, appliances, APPLIANCE_LOG),
@@ -49,23 +52,34 @@ def combine_orders(
     return run.in_batches(inputs, step)
 
 
+@keeps_settings
 def pair_recent_orders(
     spark: SparkSession,
     appliances: str,
     electronics: str,
     output: str,
+    quarantine: str,
     run: Run,
     *,
     within: timedelta = JOIN_WINDOW,
     max_delay: timedelta = DAY,
-    salts: int = 1,
 ) -> StreamingQuery:
-    """Append the order pairs with bounded state, giving up orders over `max_delay` late."""
-    sides = _order_streams(spark, appliances, electronics, run)
-    matches = joins.watermarked_interval_join(*sides, within, max_delay, salts)
-    return run.to_files(pairs.pair_details(matches), output)
+    """Append the order pairs with bounded state, and set aside orders over `max_delay` late.
+
+    Lateness is measured against the time that most orders have reached in each of the last three
+    batches, so a wrong clock makes no other order late. Each batch reports how many it set aside.
+    """
+    left, right = _order_streams(spark, appliances, electronics, run)
+
+    def step(batch: MicroBatch) -> None:
+        matches, given_up = joins.recent_pairs(batch, batch.rows, within, max_delay)
+        batch.append(output, batch.counted(pairs.pair_details(matches), pairs_made=True))
+        batch.append(quarantine, batch.counted(given_up, records_late=True))
+
+    return run.in_batches(stack_labelled({joins.LEFT: left, joins.RIGHT: right}, "side"), step)
 
 
+@keeps_settings
 def total_combined_orders(
     spark: SparkSession,
     appliances: str,
@@ -91,6 +105,7 @@ def total_combined_orders(
     return run.in_batches(inputs.drop("order_id"), step)
 
 
+@keeps_settings
 def sessionize_orders(
     spark: SparkSession,
     appliances: str,

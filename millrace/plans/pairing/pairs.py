@@ -119,10 +119,17 @@ def combined_in_batch(
     batch: MicroBatch, inputs: DataFrame, within: timedelta, clock_ms: int | None
 ) -> DataFrame:
     """The `enriched_orders` that a micro-batch of `stacked_sides` adds or changes."""
-    changed = batch.counted(
-        changed_pairs(batch, inputs, within),
-        pairs_made=F.col("is_new"),
-        pairs_revised=~F.col("is_new"),
-        pairs_enriched=has_user(),
+    is_new = F.col("is_new")
+    was_enriched = ~is_new & _shown_name(F.col("former")).isNotNull()
+    changed = batch.summed(
+        changed_pairs(batch, inputs, within, _shown_name),
+        pairs_made=is_new.cast("long"),
+        pairs_revised=(~is_new).cast("long"),
+        pairs_enriched=has_user().cast("long") - was_enriched.cast("long"),
     )
     return enriched_orders(changed, clock_ms)
+
+
+def _shown_name(version: Column) -> Column:
+    """All that a combined order displays of a user version: a name, or null for no user."""
+    return F.when(version["is_live"], F.coalesce(version["name"], F.lit("")))

@@ -42,8 +42,8 @@ def interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_order_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order pairs from a streaming join that keeps only a day of state."""
-    work = Workspace(spark)
-    wait_for(jobs.pair_recent_orders(spark, *_paths(data_dir, *_ORDER_LOGS), work.output, work.run))
+    work, sources = Workspace(spark), _paths(data_dir, *_ORDER_LOGS)
+    wait_for(jobs.pair_recent_orders(spark, *sources, work.output, work.quarantine, work.run))
     return work.rows()
 
 

@@ -12,9 +12,11 @@ from millrace.plans.shop import ELECTRONIC_LOG, TICK_INTERVAL, sales
 from millrace.streaming.batch import MicroBatch
 from millrace.streaming.processor import Processor, run_processor
 from millrace.streaming.runner import Run
+from millrace.streaming.settings import keeps_settings
 from millrace.streaming.totals import folded_states, idle_alerts, totals_at_ticks
 
 
+@keeps_settings
 def publish_periodic_totals(
     spark: SparkSession,
     source: str,
@@ -37,6 +39,7 @@ def publish_periodic_totals(
     return run.in_log_order(sales(run.read(spark, source, ELECTRONIC_LOG)), at_ticks, output)
 
 
+@keeps_settings
 def alert_on_idle_products(
     spark: SparkSession, source: str, output: str, run: Run, *, timeout: timedelta = HOUR
 ) -> StreamingQuery:
@@ -45,6 +48,7 @@ def alert_on_idle_products(
     return run.in_log_order(orders, lambda batch: idle_alerts(batch, batch.rows, timeout), output)
 
 
+@keeps_settings
 def fold_prices(
     spark: SparkSession, source: str, output: str, run: Run, *, fold: Fold = PRICE_TREND
 ) -> StreamingQuery:
@@ -53,6 +57,7 @@ def fold_prices(
     return run.in_log_order(prices, lambda batch: folded_states(batch, batch.rows, fold), output)
 
 
+@keeps_settings
 def process_orders(
     spark: SparkSession, source: str, output: str, run: Run, *, logic: Processor = OrderBundler()
 ) -> StreamingQuery:

@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.times import HOUR, period_start
-from millrace.operators.records import keyed
+from millrace.operators.records import keyed, stack_labelled
 from millrace.plans.separation.rule import OrderNumberRule
 from millrace.plans.shop import MESSAGE_LOG, ORDER_CUTOFF, ORDER_PREFIX
 from millrace.sources.stored import DELETED
 from millrace.streaming.batch import MicroBatch
 from millrace.streaming.runner import Run
-from millrace.streaming.tables import apply_updates
+from millrace.streaming.settings import keeps_settings
+from millrace.streaming.tables import latest_values, replacements
 
 
+@keeps_settings
 def separate_orders(
     spark: SparkSession,
     source: str,
@@ -43,6 +45,7 @@ def separate_orders(
     return run.in_batches(run.read(spark, source, MESSAGE_LOG), step)
 
 
+@keeps_settings
 def separate_latest_orders(
     spark: SparkSession,
     source: str,
@@ -60,18 +63,29 @@ def separate_latest_orders(
     payload. Malformed messages are also set aside, or stop the job if `strict`.
     """
     rule = OrderNumberRule(prefix, cutoff, strict)
+    messages, kind = keyed(run.read(spark, source, MESSAGE_LOG)), F.col("kind")
+    parts = {
+        "change": latest_values(rule.on_table(messages)).where("is_new").drop("is_new"),
+        "malformed": messages.where(rule.is_malformed()),
+        "read": messages.select(),
+    }
 
     def step(batch: MicroBatch) -> None:
-        store = batch.store("latest", MESSAGE_LOG, ["record_key"])
-        changes = apply_updates(batch, store, rule.on_table(batch.rows))
-        is_deletion = F.col("payload").isNull()
-        batch.append(output, batch.counted(changes, records_out=True, deletions=is_deletion))
-        messages = batch.counted(batch.rows, records_in=True, malformed=rule.is_malformed())
-        batch.append(quarantine, messages.where(rule.is_malformed()))
+        rows, is_change = batch.cache(batch.rows), kind == "change"
+        counted = batch.counted(
+            rows,
+            records_in=kind == "read",
+            records_out=is_change,
+            deletions=is_change & F.col("payload").isNull(),
+            malformed=kind == "malformed",
+        )
+        batch.append(output, counted.where(is_change).drop("kind"))
+        batch.append(quarantine, rows.where(kind == "malformed").drop("kind"))
 
-    return run.in_batches(keyed(run.read(spark, source, MESSAGE_LOG)), step)
+    return run.in_batches(stack_labelled(parts, "kind"), step, mode="update")
 
 
+@keeps_settings
 def count_qualifying_keys(
     spark: SparkSession,
     source: str,
@@ -83,10 +97,11 @@ def count_qualifying_keys(
 ) -> StreamingQuery:
     """Keep a stored table of how many keys' latest messages pass, by the hour of that message.
 
-    A maximum can't be taken back, so an hour that a key entered or left is counted afresh.
+    A maximum can't be taken back, so the store `numbers` counts the keys by hour and number, and
+    only the hours that a key entered or left are read from it.
     """
     rule = OrderNumberRule(prefix, cutoff)
-    hour = "hour_start_ms"
+    hour, n_keys = "hour_start_ms", F.sum("n_keys").alias("n_keys")
     updates = keyed(run.read(spark, source, MESSAGE_LOG)).select(
         "record_key",
         "seq",
@@ -95,12 +110,15 @@ def count_qualifying_keys(
     )
 
     def step(batch: MicroBatch) -> None:
-        store = batch.store("latest", updates.schema, ["record_key"])
-        applied = apply_updates(batch, store, batch.rows)
-        touched = applied.unionByName(store.before(among=applied)).select(hour).dropna().distinct()
-        counts = store.after().groupBy(hour).agg(
-            F.count("*").alias("n_keys"), F.max("number").alias("max_order_number")
-        )
+        latest = batch.store("latest", updates.schema, ["record_key"])
+        moves = replacements(batch, latest, batch.rows).dropna(subset=hour)
+        moves = moves.select(hour, "number", F.col("sign").cast("long").alias("n_keys"))
+        numbers = batch.store("numbers", moves.schema, [hour, "number"])
+        tallies = batch.cache(numbers.combined_with(moves, n_keys))
+        numbers.upsert(tallies.withColumn(DELETED, F.col("n_keys") == 0))
+        touched = tallies.select(hour).distinct()
+        greatest = F.max("number").alias("max_order_number")
+        counts = numbers.after(among=touched).groupBy(hour).agg(n_keys, greatest)
         changes = touched.join(counts, hour, "left").withColumn(DELETED, F.col("n_keys").isNull())
         batch.table(output, counts.schema, [hour]).upsert(changes)
 

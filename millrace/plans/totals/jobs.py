@@ -25,6 +25,7 @@ from millrace.session import cached
 from millrace.sources.logs import read_log
 from millrace.sources.stored import StoredTable
 from millrace.streaming.runner import Run
+from millrace.streaming.settings import keeps_settings
 from millrace.streaming.totals import running_totals
 
 logger = logging.getLogger(__name__)
@@ -35,6 +36,7 @@ SPEND_LOG = log_schema(T.DoubleType())
 _SKETCH_BITS = 12
 
 
+@keeps_settings
 def total_prices(spark: SparkSession, source: str, output: str, run: Run) -> StreamingQuery:
     """Publish the all-time total of every product that got orders, once per batch.
 
@@ -45,9 +47,10 @@ def total_prices(spark: SparkSession, source: str, output: str, run: Run) -> Str
     totals = usable(peek(orders, "input", records_in=F.lit(True))).groupBy("record_key").agg(
         F.sum("amount").alias("total"), F.max("seq").alias("last_seq")
     )
-    return run.to_changelog(totals.withColumn("published_ms", processing_time()), output)
+    return run.to_changelog(orders, totals.withColumn("published_ms", processing_time()), output)
 
 
+@keeps_settings
 def total_prices_per_order(
     spark: SparkSession, source: str, output: str, run: Run
 ) -> StreamingQuery:
@@ -56,6 +59,7 @@ def total_prices_per_order(
     return run.in_log_order(orders, lambda batch: running_totals(batch, batch.rows), output)
 
 
+@keeps_settings
 def rekey_by_buyer(
     spark: SparkSession, source: str, output: str, run: Run, *, partitions: int = LOG_PARTITIONS
 ) -> StreamingQuery:
@@ -65,12 +69,14 @@ def rekey_by_buyer(
     return run.to_files(keyed(rekey(orders, order["user_id"], price_of(order), partitions)), output)
 
 
+@keeps_settings
 def total_by_buyer(spark: SparkSession, source: str, output: str, run: Run) -> StreamingQuery:
     """Keep a stored table of each buyer's orders and total, from the log of `rekey_by_buyer`."""
     spend = run.read(spark, source, SPEND_LOG).withColumnRenamed("payload", "amount")
     return run.to_table(count_and_total(spend), output, ["record_key"])
 
 
+@keeps_settings
 def estimate_daily_buyers(
     spark: SparkSession, source: str, output: str, run: Run
 ) -> StreamingQuery:
@@ -91,12 +97,14 @@ def estimate_daily_buyers(
     return run.to_table(estimates, output, ["record_key", "day_start_ms"])
 
 
+@keeps_settings
 def keep_price_totals(spark: SparkSession, source: str, run: Run) -> StreamingQuery:
     """Keep each product's total as state only. Read it with `read_aggregate_state`."""
     totals = sales(run.read(spark, source, ELECTRONIC_LOG)).groupBy("record_key").sum("amount")
     return run.to_state(totals)
 
 
+@keeps_settings
 def keep_latest_messages(spark: SparkSession, source: str, run: Run) -> StreamingQuery:
     """Keep each key's latest message as state only. Read it with `read_aggregate_state`."""
     messages = keyed(run.read(spark, source, MESSAGE_LOG))

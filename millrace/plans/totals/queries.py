@@ -13,8 +13,7 @@ from millrace.operators.totals import count_and_total, running_totals
 from millrace.plans.shop import PUBLISH_INTERVAL, load_sales, table_path
 from millrace.plans.totals import jobs
 from millrace.plans.workspace import Workspace
-from millrace.session import new_work_folder
-from millrace.streaming.runner import Run, stop_when_caught_up, wait_for
+from millrace.streaming.runner import stop_when_caught_up, wait_for
 from millrace.streaming.tables import read_aggregate_state
 
 _ORDERS = "electronic_orders"
@@ -40,7 +39,7 @@ def running_price_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product's total after every order, as the streaming job publishes it."""
     work, source = Workspace(spark), table_path(data_dir, _ORDERS)
     wait_for(jobs.total_prices_per_order(spark, source, work.output, work.run))
-    return work.rows()
+    return work.rows().drop("ts_ms")
 
 
 def stream_map_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +66,7 @@ def keyed_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the stores `totals` and `latest`, read after their jobs have stopped."""
-    stores = new_work_folder(spark)
-    totals, latest = Run(f"{stores}/totals"), Run(f"{stores}/latest")
+    totals, latest = Workspace(spark).run, Workspace(spark).run
     started = [
         jobs.keep_price_totals(spark, table_path(data_dir, _ORDERS), totals),
         jobs.keep_latest_messages(spark, table_path(data_dir, "order_messages"), latest),

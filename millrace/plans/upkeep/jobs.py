@@ -1,22 +1,28 @@
 """Jobs that make, check and shrink logs."""
 
+import json
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.records import missing_fields, with_defaults
 from millrace.functions.times import DAY
-from millrace.operators.records import on_record_time, rekey, stack_labelled
+from millrace.operators.records import rekey, stack_labelled
+from millrace.operators.scan import numbered
 from millrace.operators.tables import compact
 from millrace.plans import shop
 from millrace.schemas import RecordSchema, log_schema
+from millrace.sources.batches import BATCH, BatchFolder
 from millrace.sources.logs import check_schema, read_log
+from millrace.sources.paths import SharedPath
 from millrace.sources.stored import StoredTable
 from millrace.streaming.batch import MicroBatch
 from millrace.streaming.history import first_arrivals
 from millrace.streaming.runner import Run
+from millrace.streaming.settings import keeps_settings
 
 # A timestamp counts microseconds in 64 bits.
 _LATEST_TIMESTAMP_MS = (2**63 - 1) // 1000
@@ -87,6 +93,7 @@ def validate_orders(spark: SparkSession, source: str, output: str, quarantine: s
     faulty.withColumn("problems", F.split("problems", ",")).write.parquet(quarantine)
 
 
+@keeps_settings
 def remove_resent_orders(spark: SparkSession, source: str, output: str, run: Run) -> StreamingQuery:
     """Append only the first of the records with equal key, time and payload, however far apart."""
 
@@ -94,17 +101,51 @@ def remove_resent_orders(spark: SparkSession, source: str, output: str, run: Run
         firsts = batch.rows.groupBy("ts", "record_key", "payload").agg(
             F.min("seq").alias("seq"), F.min_by("partition_no", "seq").alias("partition_no")
         )
-        fresh = first_arrivals(batch, on_record_time(firsts), ["ts_ms", "record_key", "payload"])
+        fresh = first_arrivals(batch, firsts, ["ts", "record_key", "payload"])
         return fresh.select(*shop.ELECTRONIC_LOG.names)
 
     return run.in_log_order(run.read(spark, source, shop.ELECTRONIC_LOG), first_copies, output)
 
 
+@keeps_settings
 def copy_log(spark: SparkSession, source: str, output: str, table: str, run: Run) -> StreamingQuery:
     """Append every record of a log to a folder exactly once. `table` says which log it is."""
     return run.to_files(run.read(spark, source, shop.LOGS[table]), output)
 
 
+def cut_log(spark: SparkSession, source: str, output: str, *, segments: int = 8) -> None:
+    """Cut a log into `segments` of equal size in `seq` order, for `replay_log`.
+
+    The folder `records` in the output is itself a log, with every record once and unchanged.
+    """
+    log, root = spark.read.parquet(source).drop(BATCH), SharedPath(spark, output)
+    segment = F.call_function("div", F.col("_rank") * segments, F.lit(max(log.count(), 1)))
+    placed = numbered(log, ["seq"], "_rank").withColumn(BATCH, segment).drop("_rank")
+    placed.write.partitionBy(BATCH).parquet(str(root / "records"))
+    (root / "schema.json").write_text(log.schema.json())
+    for number in range(segments):
+        (root / "segments" / str(number)).write_text(f"{number}\n")
+
+
+@keeps_settings
+def replay_log(spark: SparkSession, source: str, output: str, run: Run) -> StreamingQuery:
+    """Append the segments from `cut_log` to a log, in order and one whole segment per batch.
+
+    With `run.every`, a job that follows the output meets history as if it were happening now.
+    """
+    root = SharedPath(spark, source)
+    schema = T.StructType.fromJson(json.loads((root / "schema.json").read_text()))
+
+    def step(batch: MicroBatch) -> None:
+        segments = BatchFolder(batch.spark, str(root / "records"))
+        rows = segments.read_batches({batch.number} & set(segments.numbers()), schema).drop(BATCH)
+        batch.append(output, batch.counted(rows, records_out=True))
+
+    # A segment has many files, so the stream is paced by a marker file for each.
+    markers = spark.readStream.option("maxFilesPerTrigger", 1).text(str(root / "segments"))
+    return run.in_batches(markers, step)
+
+
 def compact_messages(
     spark: SparkSession, source: str, output: str, *, keep_deletions: timedelta = DAY
 ) -> None:

@@ -1,6 +1,6 @@
 """Log upkeep over a folder of the shop's tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions import times
@@ -11,6 +11,7 @@ from millrace.plans import shop
 from millrace.plans.shop import load, table_path
 from millrace.plans.upkeep import jobs, reports
 from millrace.plans.workspace import Workspace
+from millrace.sources.batches import BATCH
 from millrace.sources.logs import check_schema
 from millrace.streaming.runner import wait_for
 
@@ -45,6 +46,30 @@ def keyed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def log_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each batch delivered when the five logs were replayed in eight segments each."""
+    replays, started = {table: Workspace(spark) for table in shop.LOGS}, []
+    for table, work in replays.items():
+        segments = Workspace(spark).output
+        jobs.cut_log(spark, table_path(data_dir, table), segments, segments=8)
+        started.append(jobs.replay_log(spark, segments, work.output, work.run))
+    for query in started:
+        wait_for(query)
+
+    delivered = {
+        table: spark.read.parquet(work.output).select(F.col(BATCH).alias("segment_no"), "seq", "ts")
+        for table, work in replays.items()
+    }
+    batches = stack_labelled(delivered, "source_table").groupBy("source_table", "segment_no")
+    so_far = Window.partitionBy("source_table").orderBy("segment_no")
+    return batches.agg(
+        F.count("*").alias("n_records"),
+        F.min("seq").alias("min_seq"),
+        F.max("seq").alias("max_seq"),
+        F.max(F.max(F.unix_millis("ts"))).over(so_far).alias("stream_time_ms"),
+    )
+
+
 def record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every problem of every record in the three order logs."""
     work = Workspace(spark)

@@ -21,6 +21,19 @@ SELECT DISTINCT submission_no, coalesce(s.price, 0.0) AS price, s.price IS NULL
 FROM order_submissions AS s
 """
 
+LOG_REPLAY = f"""
+WITH {_HEADERS}, cut AS (
+    SELECT *, 8 * (row_number() OVER (PARTITION BY source_table ORDER BY seq) - 1)
+              // count(*) OVER (PARTITION BY source_table) AS segment
+    FROM headers
+)
+SELECT source_table, segment::INT AS segment_no, count(*) AS n_records, min(seq) AS min_seq,
+       max(seq) AS max_seq,
+       max(max(epoch_ms(ts))) OVER (PARTITION BY source_table ORDER BY segment) AS stream_time_ms
+FROM cut
+GROUP BY source_table, segment
+"""
+
 RECORD_VALIDATION = """
 WITH records AS (
     SELECT 'electronic_orders' AS source_table, seq, record_key, payload IS NULL AS is_null,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.times import DAY, before_day, day_start_ms
-from millrace.operators.records import complete, stack
+from millrace.operators.records import complete, keyed, stack
 from millrace.operators.tables import current_table, validity_ranges
 from millrace.plans.shop import APPLIANCE_LOG, ELECTRONIC_LOG, USER_LOG, price_of, sales
 from millrace.plans.users.changelog import (
@@ -22,36 +22,39 @@ from millrace.sources.stored import DELETED
 from millrace.streaming.batch import MicroBatch
 from millrace.streaming.history import first_arrivals
 from millrace.streaming.runner import Run
-from millrace.streaming.tables import apply_updates, fixed_store, with_previous_payload
+from millrace.streaming.settings import keeps_settings
+from millrace.streaming.tables import fixed_store, latest_values, with_previous_payload
 
 
+@keeps_settings
 def upsert_users(spark: SparkSession, source: str, output: str, run: Run) -> StreamingQuery:
     """Merge the changelog into a stored table with a row for every key ever seen.
 
     Batches may come in any order, and records that are delivered again count once.
     """
     latest = ("is_deleted", "user_name", "address")
-    updates = user_updates(run.read(spark, source, USER_LOG)).select(
-        "record_key",
-        F.col("seq").alias("last_seq"),
-        F.lit(1).cast("long").alias("n_updates"),
-        F.col("payload").isNull().alias("is_deleted"),
-        *contact_columns(),
-    )
 
     def step(batch: MicroBatch) -> None:
+        updates = first_arrivals(batch, batch.rows.distinct(), ["seq"]).select(
+            "record_key",
+            F.col("seq").alias("last_seq"),
+            F.lit(1).cast("long").alias("n_updates"),
+            F.col("payload").isNull().alias("is_deleted"),
+            *contact_columns(),
+        )
         table = batch.table(output, updates.schema, ["record_key"])
         merged = table.combined_with(
-            first_arrivals(batch, batch.rows.distinct(), ["last_seq"]),
+            updates,
             F.max("last_seq").alias("last_seq"),
             F.sum("n_updates").alias("n_updates"),
             *(F.max_by(name, "last_seq").alias(name) for name in latest),
         )
         table.upsert(batch.counted(merged, records_out=True, deletions=F.col("is_deleted")))
 
-    return run.in_batches(updates, step)
+    return run.in_batches(keyed(run.read(spark, source, USER_LOG)).drop("partition_no"), step)
 
 
+@keeps_settings
 def feed_user_changes(spark: SparkSession, source: str, output: str, run: Run) -> StreamingQuery:
     """Append every insert, update and deletion of a user, with the old and new values."""
 
@@ -61,6 +64,7 @@ def feed_user_changes(spark: SparkSession, source: str, output: str, run: Run) -
     return run.in_log_order(user_updates(run.read(spark, source, USER_LOG)), changes, output)
 
 
+@keeps_settings
 def total_user_spend(
     spark: SparkSession, users: str, orders: str, output: str, run: Run
 ) -> StreamingQuery:
@@ -80,6 +84,7 @@ def total_user_spend(
     return run.to_table(spend, output, ["record_key"])
 
 
+@keeps_settings
 def enrich_from_snapshot(
     spark: SparkSession, orders: str, users: str, output: str, run: Run
 ) -> StreamingQuery:
@@ -98,6 +103,7 @@ def enrich_from_snapshot(
     return run.in_batches(stream.select("seq", "record_key", "payload.appliance_id"), step)
 
 
+@keeps_settings
 def enrich_live(
     spark: SparkSession, orders: str, users: str, output: str, run: Run
 ) -> StreamingQuery:
@@ -110,16 +116,16 @@ def enrich_live(
     purchases = complete(run.read(spark, orders, ELECTRONIC_LOG)).select(
         "seq", "record_key", "payload.order_id", price_of(F.col("payload")).alias("price")
     )
+    # An order's key alone, with no `seq`, makes the aggregate give that user's current value.
+    current = latest_values(stack(updates, purchases.select("record_key")))
     is_order = F.col("price").isNotNull()
 
     def step(batch: MicroBatch) -> None:
-        store = batch.store("users", updates.schema, ["record_key"])
-        apply_updates(batch, store, batch.rows.where(~is_order).select(*updates.columns))
-        new_orders = batch.rows.where(is_order).select(*purchases.columns)
-        enriched = with_user(new_orders, store.after(among=new_orders))
+        rows = batch.cache(batch.rows)
+        enriched = with_user(rows.where(is_order).select(*purchases.columns), rows.where(~is_order))
         batch.append(output, batch.counted(enriched, records_out=True, enriched=F.col("has_user")))
 
-    return run.in_batches(stack(updates, purchases), step)
+    return run.in_batches(stack(current, purchases), step, mode="update")
 
 
 def write_user_history(spark: SparkSession, source: str, output: str) -> None:

@@ -21,6 +21,7 @@ from millrace.plans.shop import (
 from millrace.sources.logs import read_log, write_by_day
 from millrace.streaming.batch import MicroBatch
 from millrace.streaming.runner import Run
+from millrace.streaming.settings import keeps_settings
 from millrace.streaming.totals import (
     CLOSED_WINDOWS,
     closed_windows,
@@ -29,6 +30,7 @@ from millrace.streaming.totals import (
 )
 
 
+@keeps_settings
 def total_by_window(
     spark: SparkSession,
     source: str,
@@ -58,6 +60,7 @@ def total_by_window(
     return run.in_batches(priced(timed), step)
 
 
+@keeps_settings
 def total_by_window_early(
     spark: SparkSession,
     source: str,
@@ -75,6 +78,7 @@ def total_by_window_early(
     return run.in_log_order(sales(run.read(spark, source, ELECTRONIC_LOG)), updates, output)
 
 
+@keeps_settings
 def total_by_watermark(
     spark: SparkSession,
     source: str,
@@ -90,6 +94,7 @@ def total_by_watermark(
     return run.to_files(watermarked_totals(amounts, TumblingWindows(size, grace)), output)
 
 
+@keeps_settings
 def roll_up_days(spark: SparkSession, source: str, output: str, run: Run) -> StreamingQuery:
     """Keep a stored table of daily totals per product, from the output of `total_by_window`."""
     day = period_start(F.col("window_start_ms"), DAY).alias("day_start_ms")
@@ -101,6 +106,7 @@ def roll_up_days(spark: SparkSession, source: str, output: str, run: Run) -> Str
     return run.to_table(days, output, ["record_key", "day_start_ms"])
 
 
+@keeps_settings
 def total_by_hopping_window(
     spark: SparkSession,
     source: str,
@@ -115,6 +121,7 @@ def total_by_hopping_window(
     return run.to_table(totals, output, ["record_key", "window_start_ms"])
 
 
+@keeps_settings
 def rank_products(
     spark: SparkSession,
     source: str,

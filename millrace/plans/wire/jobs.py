@@ -17,34 +17,108 @@ from millrace.functions.avro import encode_frame
 from millrace.functions.records import missing_fields
 from millrace.functions.scalars import encode_double, encode_text
 from millrace.functions.times import TumblingWindows, utc_date
-from millrace.operators.records import on_payload_time
+from millrace.operators.records import keyed, on_payload_time, partition_of, stack
 from millrace.operators.tables import current_table, latest_per_key
 from millrace.plans import shop
 from millrace.plans.pairing import pairs
+from millrace.plans.separation.rule import OrderNumberRule
 from millrace.plans.users.changelog import contact_columns
 from millrace.schemas import CAPTURE, SchemasById, log_schema
 from millrace.session import cached
 from millrace.sources import broker
 from millrace.sources.batches import BATCH
-from millrace.sources.logs import read_log
+from millrace.sources.logs import read_log, stored_columns
+from millrace.sources.stored import DELETED, StoredTable
 from millrace.sources.wire import DOUBLE, TEXT, as_log, dead_letters, decode_capture, sound_records
 from millrace.streaming.batch import MicroBatch
 from millrace.streaming.history import first_arrivals
 from millrace.streaming.runner import Run
-from millrace.streaming.totals import closed_windows
+from millrace.streaming.settings import keeps_settings
+from millrace.streaming.tables import latest_values
+from millrace.streaming.topics import publish_topic
+from millrace.streaming.totals import closed_windows, totals_at_ticks
 
 logger = logging.getLogger(__name__)
 
 _RECORD_IDENTITY = ("seq", "topic")
 
-# The type of an exported value, and what turns it into bytes.
-_VALUE_FORMS = {
-    "bytes": (T.BinaryType(), lambda value: value),
-    TEXT: (T.StringType(), encode_text),
-    DOUBLE: (T.DoubleType(), encode_double),
-}
+# What turns an exported key or value of each type into bytes.
+_ENCODERS = {"binary": lambda value: value, TEXT: encode_text, DOUBLE: encode_double}
 
 
+@keeps_settings
+def separate_latest_encoded_orders(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    quarantine: str,
+    run: Run,
+    *,
+    topic: str = "order_message",
+    output_topic: str = "latest_order_number",
+    partitions: int = shop.LOG_PARTITIONS,
+    prefix: str = shop.ORDER_PREFIX,
+    cutoff: int = shop.ORDER_CUTOFF,
+    strict: bool = False,
+) -> StreamingQuery:
+    """Run `separate_latest_orders` from a topic of texts to a topic with nulls for deletions.
+
+    Undecodable records delete nothing. They are set aside, as are malformed messages unless
+    `strict` makes those stop the job.
+    """
+    rule, reason = OrderNumberRule(prefix, cutoff, strict), F.col("reason")
+    decoded = decode_capture(_stream_topics(spark, source, [topic], run), {topic: TEXT}, {})
+    changes = latest_values(rule.on_table(keyed(as_log(sound_records(decoded), TEXT))))
+    malformed = F.when(F.col("record_key").isNotNull() & rule.is_malformed(), "bad_number")
+    faulty = (
+        decoded.withColumnRenamed("text_value", "payload")
+        .select(*CAPTURE.names, F.coalesce(reason, malformed).alias("reason"))
+        .where(reason.isNotNull())
+    )
+    partition_no = partition_of(F.col("record_key"), partitions).alias("partition_no")
+    value = encode_text(F.col("payload"))
+    encoded = changes.where("is_new").select("seq", partition_no, "ts", *_as_bytes(value))
+
+    def step(batch: MicroBatch) -> None:
+        rows = batch.cache(batch.rows)
+        set_aside = first_arrivals(batch, dead_letters(rows), _RECORD_IDENTITY)
+        batch.append(quarantine, batch.counted(set_aside, records_set_aside=True))
+        publish_topic(batch, rows.where(reason.isNull()), output, output_topic, ["seq"])
+
+    return run.in_batches(stack(encoded, faulty), step, mode="update")
+
+
+@keeps_settings
+def publish_encoded_periodic_totals(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    quarantine: str,
+    run: Run,
+    *,
+    topic: str = "electronic_order",
+    output_topic: str = "periodic_total",
+    schemas: SchemasById = shop.SCHEMAS,
+    interval: timedelta = shop.TICK_INTERVAL,
+) -> StreamingQuery:
+    """Run `publish_periodic_totals` from framed orders to a topic of 8-byte doubles.
+
+    Each total stays in its partition and is stamped with the stream time of its tick.
+    """
+    forms = {topic: shop.ELECTRONIC_ORDER.name}
+
+    def step(batch: MicroBatch) -> None:
+        orders = shop.sales(_decode_batch(batch, forms, schemas, quarantine))
+        batch.require_log_order(orders)
+        snapshots = totals_at_ticks(batch, orders, interval).snapshots()
+        ts, total = F.timestamp_millis("tick_ms").alias("ts"), encode_double(F.col("total"))
+        encoded = snapshots.select("tick_seq", "partition_no", ts, *_as_bytes(total))
+        publish_topic(batch, encoded, output, output_topic, ["tick_seq", "key_bytes"])
+
+    return run.in_batches(_stream_topics(spark, source, list(forms), run), step)
+
+
+@keeps_settings
 def total_encoded_prices(
     spark: SparkSession,
     source: str,
@@ -70,6 +144,7 @@ def total_encoded_prices(
     return run.in_batches(_stream_topics(spark, source, list(forms), run), step)
 
 
+@keeps_settings
 def total_encoded_windows(
     spark: SparkSession,
     source: str,
@@ -97,6 +172,7 @@ def total_encoded_windows(
     return run.in_batches(_stream_topics(spark, source, list(forms), run), step)
 
 
+@keeps_settings
 def combine_encoded_orders(
     spark: SparkSession,
     source: str,
@@ -129,6 +205,7 @@ def combine_encoded_orders(
     return run.in_batches(_stream_topics(spark, source, list(forms), run), step)
 
 
+@keeps_settings
 def archive_topics(
     spark: SparkSession, source: str, output: str, run: Run, *, topics: Sequence[str] = ()
 ) -> StreamingQuery:
@@ -147,6 +224,7 @@ def archive_topics(
     return run.in_batches(_stream_topics(spark, source, topics, run), step)
 
 
+@keeps_settings
 def ingest_topic(
     spark: SparkSession,
     source: str,
@@ -171,38 +249,48 @@ def ingest_topic(
     return run.in_batches(_stream_topics(spark, source, [topic], run), step)
 
 
+@keeps_settings
 def export_results(
     spark: SparkSession,
     source: str,
     output: str,
     run: Run,
     *,
-    column: str = "value_bytes",
-    form: str = "bytes",
-    changelog: bool = False,
+    topic: str,
+    partitions: int = shop.LOG_PARTITIONS,
+    key_column: str = "record_key",
+    value_column: str = "payload",
+    time_column: str = "ts",
+    order_columns: Sequence[str] = ("seq",),
+    changelog_key: Sequence[str] = (),
 ) -> StreamingQuery:
-    """Send another job's output as key and value bytes to a folder, or at least once to a broker.
+    """Publish another job's output as a topic that keeps each key's order and each record's time.
 
-    `column` holds the value, whose `form` is 'bytes', 'string' or 'double'. Rows are sent in no
-    fixed order, so of a `changelog` only each key's newest pending update goes out.
+    Keys and values may be bytes, text or doubles, and a null value stays a deletion. The time is a
+    timestamp or epoch milliseconds. Every row is sent, in the order of the source's batches and
+    then of `order_columns`; with `changelog_key`, only the newest pending row for those columns.
+    The job fails before it writes anything if the source lacks one of the columns.
     """
-    value_type, encode = _VALUE_FORMS[form]
-    layout = T.StructType([CAPTURE["key_bytes"]]).add("record_key", T.StringType())
-    layout.add(column, value_type).add(BATCH, T.LongType())
-    encoded = run.read(spark, source, layout).select(
-        F.coalesce("key_bytes", encode_text(F.col("record_key"))).alias("key_bytes"),
-        encode(F.col(column)).alias("value_bytes"),
-        BATCH,
-    )
+    if run.max_files:
+        raise ValueError("max_files would split the source's batches and lose their order")
+    named = [key_column, value_column, time_column, *order_columns, *changelog_key]
+    layout, order = stored_columns(spark, source, named).add(BATCH, "long"), [BATCH, *order_columns]
+    key, time = _encoded(layout[key_column]), F.col(time_column)
+    is_millis = isinstance(layout[time_column].dataType, T.IntegralType)
+    record = {
+        "partition_no": partition_of(key, partitions),
+        "ts": F.timestamp_millis(time) if is_millis else time,
+        "key_bytes": key,
+        "value_bytes": _encoded(layout[value_column]),
+        "position": F.struct(*order),
+    }
 
     def step(batch: MicroBatch) -> None:
-        due = latest_per_key(batch.rows, ["key_bytes"], BATCH) if changelog else batch.rows
-        if broker.is_broker(output):
-            broker.send(due, output)
-        else:
-            batch.append(output, due.drop(BATCH))
+        rows = batch.rows
+        due = latest_per_key(rows, changelog_key, record["position"]) if changelog_key else rows
+        publish_topic(batch, due.withColumns(record).select(*record), output, topic, ["position"])
 
-    return run.in_batches(encoded, step)
+    return run.in_batches(run.read(spark, source, layout), step)
 
 
 def decode_topics(
@@ -222,6 +310,45 @@ def decode_topics(
         dead_letters(decoded).write.parquet(quarantine)
 
 
+def store_topics(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    quarantine: str,
+    *,
+    topics: Sequence[str] = tuple(shop.TOPIC_FORMS),
+    schemas: SchemasById = shop.SCHEMAS,
+) -> None:
+    """Like `decode_topics`, but into two stored tables, which `replay_dead_letters` can change."""
+    forms = {topic: shop.TOPIC_FORMS[topic] for topic in topics}
+    capture = _read_topics(spark, source, topics).distinct()
+    with cached(decode_capture(capture, forms, schemas)) as decoded:
+        for path, rows in (output, sound_records(decoded)), (quarantine, dead_letters(decoded)):
+            StoredTable(spark, path, rows.schema, _RECORD_IDENTITY).replace(rows)
+
+
+def replay_dead_letters(
+    spark: SparkSession,
+    quarantine: str,
+    output: str,
+    *,
+    topics: Sequence[str] = tuple(shop.TOPIC_FORMS),
+    schemas: SchemasById = shop.SCHEMAS,
+) -> None:
+    """Move the records that `store_topics` set aside, and that now decode, into its table.
+
+    The capture isn't read. A record enters the table, by its topic and `seq`, before it leaves the
+    quarantine, so a stopped replay can be run again. One that recovers nothing writes nothing.
+    """
+    table, set_aside = StoredTable.open(spark, output), StoredTable.open(spark, quarantine)
+    forms = {topic: shop.TOPIC_FORMS[topic] for topic in topics}
+    decoded = decode_capture(set_aside.read().drop("reason"), forms, schemas)
+    with cached(decoded.where(F.col("reason").isNull())) as recovered:
+        if not recovered.isEmpty():
+            table.upsert(sound_records(recovered).to(table.schema))
+            set_aside.upsert(recovered.withColumn(DELETED, F.lit(True)))
+
+
 def decode_user_table(
     spark: SparkSession,
     source: str,
@@ -300,5 +427,12 @@ def _decode_batch(
     return sound_records(fresh)
 
 
+def _encoded(field: T.StructField) -> Column:
+    kind = field.dataType.simpleString()
+    if kind not in _ENCODERS:
+        raise ValueError(f"{field.name} is {kind}; only {', '.join(_ENCODERS)} can be sent")
+    return _ENCODERS[kind](F.col(field.name))
+
+
 def _as_bytes(value: Column) -> tuple[Column, Column]:
     return encode_text(F.col("record_key")).alias("key_bytes"), value.alias("value_bytes")

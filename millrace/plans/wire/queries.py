@@ -5,18 +5,23 @@ from pyspark.sql import functions as F
 
 from millrace.functions.scalars import decode_double, decode_text
 from millrace.functions.times import DAY, period_start
-from millrace.operators.records import on_record_time, stack_labelled
+from millrace.operators.records import on_record_time, stack, stack_labelled
+from millrace.operators.scan import running_sum, scan
+from millrace.operators.tables import latest_per_key
 from millrace.plans.pairing.pairs import PAIR_KEY
 from millrace.plans.separation.jobs import separate_orders
-from millrace.plans.shop import PINNED_CLOCK_MS, table_path
+from millrace.plans.shop import PINNED_CLOCK_MS, SCHEMAS, table_path
+from millrace.plans.totals.jobs import total_prices_per_order
 from millrace.plans.wire import jobs
 from millrace.plans.workspace import Workspace
 from millrace.schemas import CAPTURE
 from millrace.sources.logs import read_log
-from millrace.sources.wire import TEXT
+from millrace.sources.stored import StoredTable, read_table
+from millrace.sources.wire import DOUBLE
 from millrace.streaming.runner import wait_for
 
 _CAPTURE = "wire_records"
+_ELECTRONIC_TOPICS = ("electronic_order", "user_electronic_order")
 _EXPORT_SCHEMA_IDS = {"user_updates": 1, "appliance_orders": 2, "user_electronic_orders": 4}
 
 
@@ -49,10 +54,61 @@ def wire_order_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     wait_for(jobs.ingest_topic(spark, source, "order_message", log.output, log.quarantine, log.run))
     wait_for(separate_orders(spark, log.output, passed.output, passed.quarantine, passed.run))
     paths = passed.output, encoded.output
-    wait_for(jobs.export_results(spark, *paths, encoded.run, column="payload", form=TEXT))
+    wait_for(jobs.export_results(spark, *paths, encoded.run, topic="order_number"))
     return encoded.rows().select(_key(), decode_text(F.col("value_bytes")).alias("order_number"))
 
 
+def wire_latest_order_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each key's last record, deletions included, from the bytes-to-bytes table filter."""
+    work, source = Workspace(spark), table_path(data_dir, _CAPTURE)
+    paths = source, work.output, work.quarantine
+    wait_for(jobs.separate_latest_encoded_orders(spark, *paths, work.run))
+    latest = on_record_time(latest_per_key(work.rows(), ["key_bytes"]))
+    return latest.select(_key(), "ts_ms", _hex("value"))
+
+
+def wire_periodic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every snapshot record from the bytes-to-bytes periodic totals, decoded again."""
+    work, source = Workspace(spark), table_path(data_dir, _CAPTURE)
+    paths = source, work.output, work.quarantine
+    wait_for(jobs.publish_encoded_periodic_totals(spark, *paths, work.run))
+    tick_ms = F.unix_millis("ts").alias("tick_ms")
+    return work.rows().select("partition_no", tick_ms, _key(), _total(), "seq")
+
+
+def topic_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running totals published as a topic and read back, with each key's updates numbered."""
+    totals, sent, log = Workspace(spark), Workspace(spark), Workspace(spark)
+    source, topic = table_path(data_dir, "electronic_orders"), "running_total"
+    wait_for(total_prices_per_order(spark, source, totals.output, totals.run))
+    settings = {"topic": topic, "value_column": "total", "time_column": "ts_ms"}
+    wait_for(jobs.export_results(spark, totals.output, sent.output, sent.run, **settings))
+    paths = log.output, log.quarantine
+    wait_for(jobs.ingest_topic(spark, sent.output, topic, *paths, log.run, form=DOUBLE))
+
+    updates = on_record_time(log.rows()).withColumnRenamed("payload", "total")
+    counted = scan(updates, ["record_key"], ["seq"], update_no=running_sum(F.lit(1)))
+    return counted.select("record_key", "update_no", "ts_ms", "total", "partition_no", "seq")
+
+
+def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each framed order in a load that lacked the older schema, and its replay."""
+    work, source = Workspace(spark), table_path(data_dir, _CAPTURE)
+    paths = source, work.output, work.quarantine
+    jobs.store_topics(spark, *paths, topics=_ELECTRONIC_TOPICS, schemas={4: SCHEMAS[4]})
+    jobs.replay_dead_letters(spark, work.quarantine, work.output, topics=_ELECTRONIC_TOPICS)
+
+    first_load = StoredTable.open(spark, work.output).read(version=0)
+    loaded = first_load.select("topic", "seq", F.lit("loaded").alias("outcome"))
+    records = stack(
+        work.table().join(loaded, ["topic", "seq"], "left").fillna({"outcome": "recovered"}),
+        read_table(spark, work.quarantine).withColumn("outcome", F.lit("quarantined")),
+    )
+    return on_record_time(records).select(
+        "topic", "seq", "ts_ms", "outcome", "record_key", "payload.order_id", "payload.price"
+    )
+
+
 def topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the archive holds for each topic and day once the capture is landed."""
     work = Workspace(spark)
@@ -69,7 +125,7 @@ def topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def avro_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The framed electronic orders of both schema versions as one typed table."""
-    orders = _decoded(spark, data_dir, "electronic_order", "user_electronic_order")
+    orders = _decoded(spark, data_dir, *_ELECTRONIC_TOPICS)
     schema_id = F.col("schema_id").cast("int")
     flat = orders.select("topic", "seq", "record_key", "ts_ms", schema_id, "payload.*")
     return flat.withColumnRenamed("time", "time_ms")

@@ -1,9 +1,9 @@
 """Topics on a message broker, through Spark's `kafka` connector (a separate Spark package)."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CONNECTOR = "kafka"
@@ -45,12 +45,29 @@ def as_capture(messages: DataFrame) -> DataFrame:
     )
 
 
-def send(records: DataFrame, address: str) -> None:
-    """Send encoded records to the topic that the address names with `?topic=`."""
-    writer = as_messages(records).write.format(CONNECTOR).mode("append")
-    writer.options(**connector_options(address)).save()
+def send(records: DataFrame, address: str, topic: str, order: Sequence[str]) -> None:
+    """Send encoded records to a topic, each key's in the given `order`."""
+    writer = as_messages(records, order).write.format(CONNECTOR).mode("append")
+    writer.options(**{"topic": topic} | connector_options(address)).save()
 
 
-def as_messages(records: DataFrame) -> DataFrame:
-    """Encoded records in the layout that the connector sends."""
-    return records.select(F.col("key_bytes").alias("key"), F.col("value_bytes").alias("value"))
+def as_messages(records: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Encoded records in the layout that the connector sends.
+
+    A broker keeps the order in which one producer sends, so each key goes through one task.
+    Records without a key have no order to keep.
+    """
+    sender = F.when(F.col("key_bytes").isNull(), F.hash(*order)).otherwise(F.hash("key_bytes"))
+    ordered = records.repartition("partition_no", sender).sortWithinPartitions(*order)
+    return ordered.select(
+        F.col("key_bytes").alias("key"),
+        F.col("value_bytes").alias("value"),
+        F.col("partition_no").alias("partition"),
+        _time_header().alias("headers"),
+    )
+
+
+def _time_header() -> Column:
+    """The record's time in epoch milliseconds. The connector can't set a message's timestamp."""
+    digits = F.unix_millis("ts").cast("string").cast("binary")
+    return F.array(F.struct(F.lit("ts_ms").alias("key"), digits.alias("value")))

@@ -1,5 +1,6 @@
 """Reading Parquet logs with a declared schema, and writing plain result folders."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,6 +48,14 @@ def check_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
         raise ValueError(f"{path} does not fit its schema: {'; '.join(faults)}")
 
 
+def stored_columns(spark: SparkSession, path: str, names: Sequence[str]) -> T.StructType:
+    """The named columns of stored data with their types. Fails if one of them is missing."""
+    stored = spark.read.parquet(path).schema
+    if missing := [name for name in names if name not in stored.names]:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    return T.StructType([field for field in stored if field.name in names])
+
+
 def write_by_day(rows: DataFrame, path: str, time_ms: Column, day: date | None = None) -> None:
     """Write one folder per UTC day, replacing the days in `rows` and leaving all others.
 

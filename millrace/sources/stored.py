@@ -12,12 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from millrace.functions.logic import any_of
 from millrace.operators.tables import latest_per_key
 from millrace.sources.batches import BATCH, BatchFolder
 
 DELETED = "_deleted"
 COMPACT_EVERY = 16
 
+# A read of more distinct keys than this would touch most pages anyway, and scans the table.
+MAX_SOUGHT_KEYS = 256
+
 _MANIFEST = "_version.json"
 
 
@@ -28,6 +32,8 @@ class StoredTable:
     write. Every `COMPACT_EVERY` versions the whole table is written, which bounds what a reader
     has to merge. Where a method takes a `version`, the default is the newest one for reading and
     the next one for writing. A table without `keys` can only be replaced as a whole.
+
+    Files are sorted by the first key, so that Parquet's statistics lead a read to a few pages.
     """
 
     def __init__(
@@ -54,7 +60,9 @@ class StoredTable:
         version = self.versions.next_number() - 1 if version is None else version
         rows, changes = self._parts(version)
         if among is not None and version >= 0:
-            rows, changes = (self._matching(part, among, "left_semi") for part in (rows, changes))
+            is_sought = self._first_key_filter(among)
+            parts = rows.where(is_sought), changes.where(is_sought)
+            rows, changes = (self._matching(part, among, "left_semi") for part in parts)
         is_full_copy = version <= self._manifest(version)["base"]
         return rows if is_full_copy else self._applied(rows, changes)
 
@@ -110,6 +118,16 @@ class StoredTable:
         upserts = latest_per_key(changes, self.keys, BATCH).where(~F.col(DELETED))
         return self._matching(rows, changes, "left_anti").union(upserts.select(*rows.columns))
 
+    def _first_key_filter(self, among: DataFrame) -> Column:
+        """A condition for the scan that every row which matches `among` meets."""
+        key = self.keys[0]
+        if key not in among.columns:
+            return F.lit(True)
+        sought = among.select(key).distinct().take(MAX_SOUGHT_KEYS + 1)
+        if len(sought) > MAX_SOUGHT_KEYS:
+            return F.lit(True)
+        return any_of([F.col(key).eqNullSafe(value) for (value,) in sought])
+
     def _matching(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         """A semi or anti join on the key columns that `others` has. Null keys match one another."""
         shared = [key for key in self.keys if key in others.columns]
@@ -128,7 +146,9 @@ class StoredTable:
         if base < version:
             columns.append(F.col(DELETED))
         notes = {_MANIFEST: json.dumps(manifest)}
-        self.versions.publish(rows.select(*columns), version, notes=notes)
+        rows = rows.select(*columns)
+        ordered = rows.sortWithinPartitions(self.keys[0]) if self.keys else rows
+        self.versions.publish(ordered, version, notes=notes)
         self._written.append(version)
         if base == version:
             self._drop_superseded(base)

@@ -30,6 +30,18 @@ STORES = "stores"
 REPORTS = "reports"
 
 
+def require_in_order(rows: DataFrame, subject: str) -> None:
+    """Fail if a row's `seq` is below the `reached_seq` that earlier batches left for it."""
+    if row := rows.where(F.col("seq") < F.col("reached_seq")).select("reached_seq", "seq").first():
+        raise _out_of_order(subject, *row)
+
+
+def _out_of_order(subject: str, reached: int, arrived: int) -> ValueError:
+    return ValueError(
+        f"input is out of order: {subject} had reached seq {reached} when {arrived} arrived"
+    )
+
+
 class MicroBatch:
     """Handed to a job's step by `Run.in_batches`.
 
@@ -91,10 +103,8 @@ class MicroBatch:
         for partition in partitions:
             reached = last_seqs.get(str(partition.partition_no), CARRIED_SEQ)
             if partition.first_seq <= reached:
-                raise ValueError(
-                    f"input is out of order: partition {partition.partition_no} had reached "
-                    f"seq {reached} when {partition.first_seq} arrived"
-                )
+                subject = f"partition {partition.partition_no}"
+                raise _out_of_order(subject, reached, partition.first_seq)
             last_seqs[str(partition.partition_no)] = partition.last_seq
         self._counts |= {name: sum(row[name] for row in partitions) for name in conditions}
 
@@ -165,11 +175,25 @@ class BatchTable:
         """The rows once this batch has written the table."""
         return self._table.read(self._batch.number, among)
 
-    def carried(self, among: DataFrame | None = None) -> DataFrame:
+    def carried(self) -> DataFrame:
         """The rows of `before`, as records that precede everything in this batch."""
-        rows = self.before(among).withColumn("seq", F.lit(CARRIED_SEQ))
+        rows = self.before().withColumn("seq", F.lit(CARRIED_SEQ))
         return self._batch.cache(rows) if self._batch.number else rows
 
+    def carried_for(self, records: DataFrame) -> DataFrame:
+        """Like `carried`, for the keys of `records`, from a table that has each key's last `seq`.
+
+        A key may stray between partitions, so their order doesn't prove its own. The job stops if
+        a record has a lower `seq` than its key has reached.
+        """
+        rows = self.before(among=records)
+        if self._batch.number:
+            rows, keys = self._batch.cache(rows), self._table.keys
+            firsts = records.groupBy(*keys).agg(F.min("seq").alias("seq"))
+            reached = rows.withColumnRenamed("seq", "reached_seq")
+            require_in_order(firsts.join(reached, keys), "a key")
+        return rows.withColumn("seq", F.lit(CARRIED_SEQ))
+
     def combined_with(self, increments: DataFrame, *aggregates: Column) -> DataFrame:
         """Aggregate each key's `increments` together with its row from before this batch."""
         return self._table.combined_with(increments, aggregates, self._batch.number - 1)

@@ -1,69 +1,84 @@
 """State that only ever grows, for jobs in which a record may arrive any time later."""
 
-from bisect import bisect_left
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millrace.sources.batches import BATCH, BatchFolder
-from millrace.streaming.batch import MicroBatch
+from millrace.functions.logic import any_of
+from millrace.functions.times import millis, period_start
+from millrace.operators.records import no_rows
+from millrace.sources.batches import BATCH
+from millrace.sources.paths import SharedPath
+from millrace.streaming.batch import MicroBatch, require_in_order
 
-LOWEST, HIGHEST = -(2**63), 2**63 - 1
+SLICE = timedelta(hours=6)
+
+# Slices that lie years apart share a folder, so wild clocks can't make folders without end.
+MAX_FOLDERS = 4096
+
+_FOLDER = "slot"
 
 
 class History:
-    """Rows saved under a name in a job's checkpoint, to be found again by ranges of `column`.
+    """Rows saved under a name in a job's checkpoint, in a folder for each `SLICE` of `ts_ms`.
 
-    `column` is a whole number that mostly grows, such as a time or position. A batch of recent
-    records then reads only recent history, however long the job has run.
+    A batch lists and reads only the slices that it asks for, however long the job has run and
+    however far apart they are.
     """
 
-    def __init__(self, batch: MicroBatch, name: str, schema: T.StructType, column: str) -> None:
+    def __init__(self, batch: MicroBatch, name: str, schema: T.StructType) -> None:
         self._batch = batch
-        self._name = name
+        self._root = SharedPath(batch.spark, batch.store_path(name))
         self._schema = schema
-        self._column = column
-
-    def add(self, rows: DataFrame) -> DataFrame:
-        """Save this batch's rows and return the saved copy, which is cheap to read again."""
-        batch, highest = self._batch, Observation()
-        so_far = F.greatest(F.max(self._column), F.lit(self._highest_after(batch.number - 1)))
-        observed = rows.select(*self._schema.names).observe(highest, so_far.alias("value"))
-        batch.append(batch.store_path(self._name), observed)
-        batch.marks[self._name] = highest.get["value"]
-        return self._read([batch.number])
-
-    def earlier(self, bounds: DataFrame) -> DataFrame:
-        """The rows of earlier batches within `bounds`: one row with a lower and an upper bound."""
-        numbers = range(self._batch.number)
-        low, high = bounds.first() if numbers else (None, None)
-        if low is None or high is None:
-            return self._read([])
-        # Older batches aren't even listed, and in the others Parquet skips what is out of range.
-        first = bisect_left(numbers, low, key=self._highest_after)
-        return self._read(numbers[first:]).where(F.col(self._column).between(low, high))
-
-    def _highest_after(self, number: int) -> int:
-        return self._batch.marks_after(number).get(self._name, LOWEST)
-
-    def _read(self, numbers: Sequence[int]) -> DataFrame:
-        folder = BatchFolder(self._batch.spark, self._batch.store_path(self._name))
-        return folder.read_batches(numbers, self._schema).drop(BATCH)
+
+    def add(self, rows: DataFrame) -> None:
+        """Save this batch's rows, in place of any that an interrupted attempt at it saved."""
+        place = {_FOLDER: _folder_of(F.col("ts_ms")), BATCH: F.lit(self._batch.number)}
+        writer = rows.select(*self._schema.names).withColumns(place).write.partitionBy(*place)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(str(self._root), "overwrite")
+
+    def earlier(self, spans: DataFrame) -> DataFrame:
+        """At least those rows of earlier batches that lie in one of `spans`.
+
+        These have a first and a last time as their two columns, both within one slice.
+        """
+        spark, touched = self._batch.spark, []
+        if self._batch.number:
+            by_folder = spans.toDF("first", "last").groupBy(_folder_of(F.col("first")))
+            touched = by_folder.agg(F.min("first"), F.max("last")).collect()
+        folders = (self._root / f"{_FOLDER}={number}" for number, _, _ in touched)
+        paths = [str(folder) for folder in folders if folder.exists()]
+        if not paths:
+            return no_rows(spark, self._schema)
+        layout = T.StructType([*self._schema]).add(_FOLDER, "integer").add(BATCH, "long")
+        saved = spark.read.schema(layout).option("basePath", str(self._root)).parquet(*paths)
+        is_wanted = any_of([F.col("ts_ms").between(first, last) for _, first, last in touched])
+        return saved.where(is_wanted & (F.col(BATCH) < self._batch.number)).drop(_FOLDER, BATCH)
 
 
 def first_arrivals(batch: MicroBatch, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Of `rows`, which all differ in `identity`, those that no earlier batch has had.
 
-    The identities are kept in the history `seen`, by ranges of the first identity column. Spark's
-    streaming `dropDuplicates` would send all copies of a record to one task, however many.
+    Copies must have the same `ts`, by which the history `seen` finds them. If a copy has a lower
+    `seq` than the one that was kept, the job stops. Spark's streaming `dropDuplicates` would send
+    all copies of a record to one task, however many.
     """
-    leading = identity[0]
-    history = History(batch, "seen", rows.select(*identity).schema, leading)
-    seen = history.earlier(rows.agg(F.min(leading), F.max(leading)))
     # Structs compare null fields as equal, which a join on the columns themselves would not.
-    seen = seen.select(F.struct(*identity).alias("_seen"))
-    fresh = batch.cache(rows.join(seen, F.struct(*identity) == F.col("_seen"), "left_anti"))
-    history.add(fresh)
-    return fresh
+    time_ms, own = F.unix_millis("ts"), F.struct(*identity)
+    entry = time_ms.alias("ts_ms"), own.alias("seen"), F.col("seq").alias("reached_seq")
+    history, rows = History(batch, "seen", rows.select(*entry).schema), batch.cache(rows)
+    if batch.number:
+        seen = history.earlier(rows.select(time_ms, time_ms)).drop("ts_ms")
+        matched = batch.cache(rows.join(seen, own == F.col("seen"), "left"))
+        require_in_order(matched, "a set of copies")
+        rows = matched.where(F.col("reached_seq").isNull()).select(*rows.columns)
+    history.add(rows.select(*entry))
+    return rows
+
+
+def _folder_of(time_ms: Column) -> Column:
+    cycle = F.pmod(period_start(time_ms, SLICE), F.lit(MAX_FOLDERS * millis(SLICE)))
+    return (cycle / millis(SLICE)).cast("int")

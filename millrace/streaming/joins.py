@@ -1,74 +1,91 @@
-"""Joining two streams on key and time."""
+"""Joining two streams on key and time, and their pairs to a table."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.times import millis
-from millrace.operators.joins import (
-    as_of_join,
-    as_pairs,
-    interval_join,
-    sliced_sides,
-    with_pair_version,
-)
+from millrace.functions.times import millis, period_start
+from millrace.operators.joins import as_of_join, interval_join, slices_between, with_pair_version
 from millrace.operators.records import stack
 from millrace.operators.skew import lookup
+from millrace.sources.stored import DELETED
 from millrace.streaming.batch import MicroBatch
-from millrace.streaming.history import HIGHEST, LOWEST, History
-from millrace.streaming.runner import interval_text
+from millrace.streaming.history import SLICE, History
 
 # Values of `side`, the column that says which input a row of a stacked stream comes from.
 LEFT, RIGHT, TABLE = "left", "right", "table"
 
+# For how many batches in a row most records must have reached a time before the clock does.
+CLOCK_BATCHES = 3
 
-def watermarked_interval_join(
-    left: DataFrame, right: DataFrame, within: timedelta, max_delay: timedelta, salts: int = 1
-) -> DataFrame:
-    """`interval_join` on two streams, with Spark's own join state and watermarks.
+_NO_HORIZON = -(2**62)
 
-    State stays bounded because records more than `max_delay` late are given up. A key is spread
-    over slices of time; `salts` spreads each slice further, at that many copies of the right side.
-    """
 
-    def marked(side: DataFrame, name: str, salt: Column) -> DataFrame:
-        timed = side.withColumn(f"{name}_ts", F.timestamp_millis(f"{name}.ts_ms"))
-        return timed.withWatermark(f"{name}_ts", interval_text(max_delay)).withColumn("salt", salt)
+def recent_pairs(
+    batch: MicroBatch, rows: DataFrame, within: timedelta, max_delay: timedelta
+) -> tuple[DataFrame, DataFrame]:
+    """This batch's new pairs, from bounded state, and the records that came too late to be paired.
 
-    left, right = sliced_sides(left, right, within)
-    left = marked(left, LEFT, F.pmod(F.hash("left.seq"), F.lit(salts)))
-    right = marked(right, RIGHT, F.explode(F.lit(list(range(salts)))))
-    is_near = F.col("right_ts").between(F.col("left_ts") - within, F.col("left_ts") + within)
-    return as_pairs(left.join(right, ["record_key", "slice", "salt"]).where(is_near))
+    A record is too late if it is over `max_delay` behind the clock, and the store `recent` lets go
+    of what only such records could meet. The clock follows the batches' median times, so unlike a
+    watermark it is not carried off by a few records from a fast clock.
+    """
+    time_ms, rows = F.col("ts_ms"), batch.cache(rows)
+    horizon_ms, next_horizon_ms = _advance_horizon(batch, rows, max_delay)
+    accepted = rows.where(time_ms >= horizon_ms)
+    store = batch.store("recent", rows.schema, ["ts_ms", "side", "seq"])
+    is_expired = time_ms < next_horizon_ms - millis(within)
+    store.upsert(stack(accepted, store.before().where(is_expired)).withColumn(DELETED, is_expired))
 
+    records = _with_partners(batch, accepted, store.before(), _reach(accepted, within))
+    pairs = _touched_pairs(batch, records, F.col("is_new"), within)
+    return pairs, rows.where(time_ms < horizon_ms)
 
-def with_earlier_partners(batch: MicroBatch, rows: DataFrame, within: timedelta) -> DataFrame:
-    """This batch's records of both sides, and the earlier ones whose pairs it can add to or change.
+
+def with_earlier_partners(
+    batch: MicroBatch, records: DataFrame, within: timedelta, *more_spans: DataFrame
+) -> DataFrame:
+    """This batch's records of both sides, and the earlier ones that they can pair with.
 
     `is_new` tells them apart. Nothing is given up as late: all records stay in the history
-    `records`, of which only the keys and times near this batch's are used.
+    `records`, of which only the slices near this batch's records and `more_spans` are read.
+    """
+    history, records = History(batch, "records", records.schema), batch.cache(records)
+    spans = stack(_reach(records, within), *more_spans)
+    earlier = history.earlier(spans.select("from_ms", "to_ms"))
+    history.add(batch.counted(records, records_in=True))
+    return _with_partners(batch, records, earlier, spans)
+
+
+def changed_pairs(
+    batch: MicroBatch, rows: DataFrame, within: timedelta, shown: Callable[[Column], Column]
+) -> DataFrame:
+    """The pairs that are new in this batch (`is_new`), or that it gives another table value.
+
+    Each has the table `version` of its time; an earlier pair also has the `former` one. `shown`
+    says what a pair displays of a version, and an update that leaves that alone changes no pair.
     """
-    is_record, time_ms = F.col("side") != TABLE, F.col("ts_ms")
-    # A table update holds from its time on, so it can change any later pair.
-    reach_to = F.when(is_record, time_ms + millis(within)).otherwise(HIGHEST)
-    wanted = rows.select("record_key", time_ms - millis(within), reach_to)
-    arrived = batch.counted(rows.where(is_record), records_in=True)
-    return _with_history(batch, "records", arrived, wanted)
-
-
-def changed_pairs(batch: MicroBatch, rows: DataFrame, within: timedelta) -> DataFrame:
-    """The pairs that are new in this batch (`is_new`), or whose table `version` is."""
-    records = with_earlier_partners(batch, rows, within)
-    wanted = records.select("record_key", F.lit(LOWEST), "ts_ms")
-    versions = _with_history(batch, "versions", rows.where(F.col("side") == TABLE), wanted)
-    records = batch.cache(as_of_join(records, versions))
-
-    is_touched = F.col("is_new") | F.col("version.is_new").eqNullSafe(True)
-    joins = (interval_join(*sides, within) for sides in delta_sides(batch, records, is_touched))
-    pairs = with_pair_version(stack(*joins))
+    arrived, updates = rows.where(F.col("side") != TABLE), rows.where(F.col("side") == TABLE)
+    keys = _summarize_keys(batch, rows)
+    all_versions = batch.store("versions", updates.schema, ["record_key", "ts_ms", "seq"])
+    all_versions.upsert(updates)
+    versions, more_spans = updates.withColumn("is_new", F.lit(True)), []
+    if batch.number:
+        # Only a key with a row from before its newest version needs the older ones.
+        is_late = F.col("first_ms") < F.col("newest.ts_ms")
+        older = all_versions.before(among=keys.where(is_late).select("record_key"))
+        known = stack(keys.where(~is_late).select("record_key", "newest.*"), older)
+        versions = stack(versions, known.withColumn("is_new", F.lit(False)))
+        more_spans = [_revised_spans(keys, within)]
+    records = with_earlier_partners(batch, arrived, within, *more_spans)
+    records = batch.cache(as_of_join(records, versions, former=~F.col("version.is_new")))
+
+    is_touched = F.col("is_new") | ~shown(F.col("version")).eqNullSafe(shown(F.col("former")))
+    pairs = with_pair_version(_touched_pairs(batch, records, is_touched, within))
     pairs = pairs.withColumn("is_new", F.col("left.is_new") | F.col("right.is_new"))
-    return pairs.where(F.col("is_new") | F.col("version.is_new"))
+    return with_pair_version(pairs, "former").where(is_touched)
 
 
 def delta_sides(
@@ -81,15 +98,89 @@ def delta_sides(
     return [(left.where(is_touched), right), (left.where(~is_touched), right.where(is_touched))]
 
 
-def _with_history(batch: MicroBatch, name: str, rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Save `rows`, and add the earlier ones near `wanted`: rows of key, first and last time."""
-    history = History(batch, name, rows.schema, "ts_ms")
-    new = history.add(rows).withColumn("is_new", F.lit(True))
+def _touched_pairs(
+    batch: MicroBatch, records: DataFrame, is_touched: Column, within: timedelta
+) -> DataFrame:
+    deltas = delta_sides(batch, records, is_touched)
+    return stack(*(interval_join(*sides, within) for sides in deltas))
+
+
+def _advance_horizon(batch: MicroBatch, rows: DataFrame, max_delay: timedelta) -> tuple[int, int]:
+    """The earliest time that this batch accepts, and the one that the next batch will."""
+    before = batch.marks_after(batch.number - 1)
+    medians, horizon_ms = before.get("medians_ms", []), before.get("horizon_ms", _NO_HORIZON)
+    if (median := rows.agg(F.percentile_approx("ts_ms", 0.5)).first()[0]) is not None:
+        medians = [*medians, median][-CLOCK_BATCHES:]
+    agreed_ms = min(medians) - millis(max_delay) if len(medians) == CLOCK_BATCHES else horizon_ms
+    batch.marks |= {"medians_ms": medians, "horizon_ms": max(horizon_ms, agreed_ms)}
+    return horizon_ms, batch.marks["horizon_ms"]
+
+
+def _summarize_keys(batch: MicroBatch, rows: DataFrame) -> DataFrame:
+    """Update the store `keys`: each key's `newest` version, and the `slices` that hold its records.
+
+    Returns those two as they were before, for each key in the batch, with the times of its first
+    row and of its first and last table update in the batch.
+    """
+    time_ms, is_update = F.col("ts_ms"), F.col("side") == TABLE
+    fields = [name for name in rows.columns if name not in ("record_key", "ts_ms", "seq")]
+    arrived = rows.groupBy("record_key").agg(
+        F.max(F.when(is_update, F.struct("ts_ms", "seq", *fields))).alias("newest"),
+        F.collect_set(F.when(~is_update, period_start(time_ms, SLICE))).alias("slices"),
+        F.min(time_ms).alias("first_ms"),
+        F.min(F.when(is_update, time_ms)).alias("first_update_ms"),
+        F.max(F.when(is_update, time_ms)).alias("last_update_ms"),
+    )
+    layout = arrived.select("record_key", "newest", "slices").schema
+    store = batch.store("keys", layout, ["record_key"])
+    arrived = arrived.withColumnsRenamed({"newest": "new_version", "slices": "new_slices"})
+    keys = arrived.join(store.before(among=rows), "record_key", "left")
+    keys = batch.cache(keys) if batch.number else keys
+    slices = F.coalesce(F.array_union("slices", "new_slices"), "new_slices")
+    newest = F.greatest("newest", "new_version")
+    store.upsert(keys.withColumns({"newest": newest, "slices": slices}))
+    return keys
+
+
+def _reach(records: DataFrame, within: timedelta) -> DataFrame:
+    """The spans in which the partners of `records` lie."""
+    first_ms, last_ms = F.col("ts_ms") - millis(within), F.col("ts_ms") + millis(within)
+    return _spans(records, slices_between(first_ms, last_ms, SLICE), first_ms, last_ms)
+
+
+def _revised_spans(keys: DataFrame, within: timedelta) -> DataFrame:
+    """The spans with records whose pairs a table update can change: until a known later version."""
+    newest_ms = F.col("newest.ts_ms")
+    until_ms = F.when(newest_ms > F.col("last_update_ms"), newest_ms)
+    updated = keys.dropna(subset="first_update_ms")
+    return _spans(updated, F.col("slices"), F.col("first_update_ms") - millis(within), until_ms)
+
+
+def _spans(rows: DataFrame, slices: Column, first_ms: Column, last_ms: Column) -> DataFrame:
+    """The parts of each row's range of time that lie in `slices`. A null `last_ms` is no limit."""
+    start = F.col("slice")
+    return (
+        rows.withColumn("slice", F.explode(slices))
+        .select(
+            "record_key",
+            "slice",
+            F.greatest(first_ms, start).alias("from_ms"),
+            F.least(last_ms, start + millis(SLICE) - 1).alias("to_ms"),
+        )
+        .where(F.col("from_ms") <= F.col("to_ms"))
+    )
+
+
+def _with_partners(
+    batch: MicroBatch, records: DataFrame, earlier: DataFrame, spans: DataFrame
+) -> DataFrame:
+    """`records`, marked `is_new`, and the `earlier` ones that lie within their key's `spans`."""
+    new = records.withColumn("is_new", F.lit(True))
     if not batch.number:
         return new
-    wanted = wanted.toDF("record_key", "from_ms", "to_ms")
+    place = ["record_key", "slice"]
     bounds = F.min("from_ms").alias("from_ms"), F.max("to_ms").alias("to_ms")
-    earlier = history.earlier(wanted.agg(*bounds))
-    near = lookup(earlier, wanted.groupBy("record_key").agg(*bounds), ["record_key"])
+    sliced = earlier.withColumn("slice", period_start(F.col("ts_ms"), SLICE))
+    near = lookup(sliced, spans.groupBy(*place).agg(*bounds), place)
     near = near.where(F.col("ts_ms").between(F.col("from_ms"), F.col("to_ms")))
-    return stack(new, batch.cache(near.select(*rows.columns, F.lit(False).alias("is_new"))))
+    return stack(new, batch.cache(near.select(*records.columns, F.lit(False).alias("is_new"))))

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace.functions.times import millis
+from millrace.operators.records import stack
 from millrace.sources.logs import stream_log
 from millrace.sources.stored import DELETED, StoredTable
 from millrace.streaming.batch import REPORTS, MicroBatch
@@ -59,13 +60,18 @@ class Run:
         writer = stream.writeStream.format("parquet").option("path", output)
         return self.start(stream.sparkSession, writer)
 
-    def to_changelog(self, aggregate: DataFrame, output: str) -> StreamingQuery:
-        """Append the changed rows of a streaming aggregate to a folder, batch by batch."""
+    def to_changelog(self, records: DataFrame, aggregate: DataFrame, output: str) -> StreamingQuery:
+        """Append the changed rows of a streaming aggregate of `records`, batch by batch."""
+        is_change = F.col("is_change")
 
         def step(batch: MicroBatch) -> None:
-            batch.append(output, batch.counted(batch.rows, records_out=True))
+            counted = batch.counted(batch.rows, records_in=~is_change, records_out=is_change)
+            batch.append(output, counted.where(is_change).drop("is_change"))
 
-        return self.in_batches(aggregate, step, mode="update")
+        # A row without content passes the aggregate by for each record, just to be counted.
+        tally = records.select(F.lit(False).alias("is_change"))
+        rows = stack(aggregate.withColumn("is_change", F.lit(True)), tally)
+        return self.in_batches(rows, step, mode="update")
 
     def to_table(self, aggregate: DataFrame, output: str, keys: Sequence[str]) -> StreamingQuery:
         """Keep a stored table equal to a streaming aggregate, less any rows marked `DELETED`."""

@@ -15,24 +15,47 @@ from millrace.sources.stored import DELETED, StoredTable, read_table
 from millrace.streaming.batch import STORES, BatchTable, MicroBatch
 
 
-def apply_updates(batch: MicroBatch, table: BatchTable, updates: DataFrame) -> DataFrame:
-    """Keep each key's update with the greatest `seq`, and return the updates that took effect.
+def latest_values(updates: DataFrame) -> DataFrame:
+    """A streaming aggregate, for update mode, of each key's row with the greatest `seq`.
 
-    Deletions are kept as rows, so that the batches may come in any order.
+    Tasks reduce their own rows before the shuffle, and Spark's state store is read and written by
+    key. A batch gives the row of every key that it mentions, and `is_new` says whether the batch
+    brought that row. Deletions are kept, so batches may come in any order. A row without a `seq`
+    only asks for its key's value.
     """
-    known = table.before(among=updates).withColumn("is_new", F.lit(False))
-    candidates = stack(updates.withColumn("is_new", F.lit(True)), known)
-    winners = tables.latest_per_key(candidates, order=F.struct("seq", ~F.col("is_new")))
-    applied = batch.cache(winners.where("is_new").drop("is_new"))
+    # Spark fixes this clock for each micro-batch, also when it runs one again. Negated, it lets the
+    # first of two deliveries of a record win.
+    arrival = -F.unix_micros(F.current_timestamp())
+    fields = [name for name in updates.columns if name not in ("record_key", "seq")]
+    winners = (
+        updates.withColumn("arrival", arrival)
+        .groupBy("record_key")
+        .agg(F.max(F.struct("seq", "arrival", *fields)).alias("winner"))
+        .select("record_key", "winner.*")
+    )
+    return winners.select(*updates.columns, (F.col("arrival") == arrival).alias("is_new"))
+
+
+def replacements(batch: MicroBatch, table: BatchTable, updates: DataFrame) -> DataFrame:
+    """Keep each key's update with the greatest `seq`, and return what changed.
+
+    An update that takes effect has `sign` 1, and the row that it replaces -1. That row is what
+    `latest_values` can't give. Deletions are kept as rows, so the batches may come in any order.
+    """
+    known = batch.cache(table.before(among=updates).withColumn("sign", F.lit(-1)))
+    candidates = stack(updates.withColumn("sign", F.lit(1)), known)
+    winners = tables.latest_per_key(candidates, order=F.struct("seq", -F.col("sign")))
+    applied = batch.cache(winners.where(F.col("sign") == 1))
     table.upsert(applied)
-    return applied
+    return stack(applied, known.join(applied.select("record_key"), "record_key", "left_semi"))
 
 
 def with_previous_payload(batch: MicroBatch, updates: DataFrame) -> DataFrame:
-    """Add the value that each update replaces. The store `values` holds the live keys."""
-    store = batch.store("values", updates.select("record_key", "payload").schema, ["record_key"])
-    continued = stack(updates, store.carried(among=updates))
-    store.upsert(tables.latest_per_key(updates).withColumn(DELETED, F.col("payload").isNull()))
+    """Add the value that each update replaces. The store `values` has each key's last update."""
+    layout = updates.select("record_key", "seq", "payload").schema
+    store = batch.store("values", layout, ["record_key"])
+    continued = stack(updates, store.carried_for(updates))
+    store.upsert(tables.latest_per_key(updates))
     return tables.with_previous_payload(continued).where(F.col("seq") != CARRIED_SEQ)
 
 

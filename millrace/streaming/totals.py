@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millrace.functions.times import TumblingWindows
+from millrace.functions.times import DAY, TumblingWindows, millis
 from millrace.operators import ticks, totals
 from millrace.operators.folds import Fold, fold_by_key
 from millrace.operators.idle import idle_timeouts
@@ -21,6 +21,8 @@ from millrace.operators.totals import PARTITION_KEY, PARTITION_WINDOW
 from millrace.streaming.batch import MicroBatch
 from millrace.streaming.runner import interval_text
 
+_WATERMARK_SHIFT = 100_000 * 365 * DAY
+
 # The layout of the rows that `closed_windows` returns.
 CLOSED_WINDOWS = (
     T.StructType()
@@ -34,11 +36,13 @@ CLOSED_WINDOWS = (
 
 def running_totals(batch: MicroBatch, records: DataFrame) -> DataFrame:
     """The records with their key's `total` so far. The store `totals` has a row per key."""
-    store = batch.store("totals", records.select("record_key", "amount").schema, ["record_key"])
-    continued = stack(records, store.carried(among=records))
-    store.upsert(continued.groupBy("record_key").agg(F.sum("amount").alias("amount")))
+    layout = records.select("record_key", "seq", "amount").schema
+    store = batch.store("totals", layout, ["record_key"])
+    continued = stack(records, store.carried_for(records))
+    reached = F.max("seq").alias("seq"), F.sum("amount").alias("amount")
+    store.upsert(continued.groupBy("record_key").agg(*reached))
     updates = totals.running_totals(continued).where(F.col("seq") != CARRIED_SEQ)
-    return updates.select("seq", "record_key", "total")
+    return updates.select("seq", "record_key", "ts_ms", "total")
 
 
 def closed_windows(batch: MicroBatch, records: DataFrame, windows: TumblingWindows) -> DataFrame:
@@ -60,11 +64,14 @@ def watermarked_totals(stream: DataFrame, windows: TumblingWindows) -> DataFrame
     The watermark is one clock for all partitions and moves between micro-batches, so a record
     past its grace may still count. In return the input may arrive in any order.
     """
-    marked = stream.withWatermark("ts", interval_text(windows.grace))
+    # The watermark starts at 1970 and would drop all before, so times are shifted by whole windows.
+    shift_ms = millis(_WATERMARK_SHIFT // windows.size * windows.size)
+    shifted = stream.withColumn("ts", F.timestamp_millis(F.unix_millis("ts") + shift_ms))
+    marked = shifted.withWatermark("ts", interval_text(windows.grace))
     return totals.count_and_total(marked, F.window("ts", interval_text(windows.size))).select(
         "record_key",
-        F.unix_millis("window.start").alias("window_start_ms"),
-        F.unix_millis("window.end").alias("window_end_ms"),
+        (F.unix_millis("window.start") - shift_ms).alias("window_start_ms"),
+        (F.unix_millis("window.end") - shift_ms).alias("window_end_ms"),
         "n_orders",
         "total",
     )
@@ -91,10 +98,11 @@ def idle_alerts(batch: MicroBatch, records: DataFrame, timeout: timedelta) -> Da
 
 def folded_states(batch: MicroBatch, records: DataFrame, fold: Fold) -> DataFrame:
     """The new state of each key with a record in this batch, kept in the store `folds`."""
-    layout = T.StructType([records.schema["record_key"], *fold.state_type])
+    positions = records.groupBy("record_key").agg(F.max("seq").alias("seq"))
+    layout = T.StructType([*positions.schema, *fold.state_type])
     store = batch.store("folds", layout, ["record_key"])
-    states = batch.cache(fold_by_key(records, fold, resume_from=store.before(among=records)))
-    store.upsert(states)
+    states = batch.cache(fold_by_key(records, fold, resume_from=store.carried_for(records)))
+    store.upsert(states.join(positions, "record_key"))
     return states
 
 

@@ -13,6 +13,35 @@ from millrace.plans.shop import PINNED_CLOCK_MS, SCHEMAS
 from tests.support import frames
 from tests.support.logs import HOUR, MINUTE, read_rows
 
+COLUMNS = {
+    "custom_processor": "first_seq bigint, record_key string, n_orders bigint, total double, "
+    "reason string, closed_seq bigint",
+    "linked_order_groups": "side string, seq bigint, record_key string, group_id bigint, "
+    "group_size bigint",
+    "shared_address_groups": "record_key string, group_id bigint, group_size bigint",
+    "wire_dead_letters": "topic string, seq bigint, reason string, value_size int",
+    "avro_ingest": "topic string, seq bigint, record_key string, ts_ms bigint, schema_id int, "
+    "order_id string, electronic_id string, user_id string, price double, time_ms bigint",
+    "scalar_records": "topic string, seq bigint, record_key string, ts_ms bigint, "
+    "text_value string, double_value double",
+    "wire_user_table": "record_key string, seq bigint, user_name string, address string",
+    "wire_order_separation": "record_key string, order_number string",
+    "wire_latest_order_separation": "record_key string, ts_ms bigint, value_hex string",
+    "wire_periodic_totals": "partition_no int, tick_ms bigint, record_key string, total double, "
+    "seq bigint",
+    "topic_sink": "record_key string, update_no bigint, ts_ms bigint, total double, "
+    "partition_no int, seq bigint",
+    "dead_letter_replay": "topic string, seq bigint, ts_ms bigint, outcome string, "
+    "record_key string, order_id string, price double",
+    "wire_price_totals": "record_key string, total double",
+    "wire_hourly_totals": "partition_no int, record_key string, window_start_ms bigint, "
+    "total double",
+    "wire_combined_orders": "appliance_seq bigint, electronic_seq bigint, record_key string, "
+    "ts_ms bigint, value_hex string",
+    "avro_export": "source_table string, seq bigint, key_hex string, value_hex string",
+    "scalar_export": "seq bigint, ts_ms bigint, key_hex string, value_hex string",
+}
+
 _SCHEMA_IDS = {
     "user_update": [1],
     "appliance_order": [2],
@@ -86,9 +115,44 @@ def wire_user_table(data_dir: str) -> Iterator[tuple]:
 
 def wire_order_separation(data_dir: str) -> Iterator[tuple]:
     for row in _sound(data_dir, "order_message"):
-        match = re.fullmatch("orderNumber-([+-]?[0-9]+)", row["payload"] or "")
-        if match and 1000 < Decimal(match[1]) < 2**63:
-            yield row["record_key"], match[1]
+        if number := _order_number(row["payload"]):
+            yield row["record_key"], number
+
+
+def wire_latest_order_separation(data_dir: str) -> Iterator[tuple]:
+    latest = {row["record_key"]: row for row in _sound(data_dir, "order_message")}
+    for key, row in latest.items():
+        if key is not None:
+            yield key, row["ts"], _hex(_order_number(row["payload"]))
+
+
+def wire_periodic_totals(data_dir: str) -> Iterator[tuple]:
+    intervals, totals = {}, defaultdict(lambda: defaultdict(float))
+    for row in _complete(_sound(data_dir, "electronic_order")):
+        partition, interval = row["partition_no"], row["ts"] // 30_000
+        totals[partition][row["record_key"]] += row["payload"]["price"]
+        if partition not in intervals or interval > intervals[partition]:
+            intervals[partition] = interval
+            yield from ((partition, row["ts"], *entry) for entry in totals[partition].items())
+
+
+def topic_sink(data_dir: str) -> Iterator[tuple]:
+    counts, totals = defaultdict(int), defaultdict(float)
+    for row in _complete(read_rows(data_dir, "electronic_orders")):
+        key = row["record_key"]
+        counts[key] += 1
+        totals[key] += row["payload"]["price"] or 0.0
+        yield key, counts[key], row["ts"], totals[key]
+
+
+def dead_letter_replay(data_dir: str) -> Iterator[tuple]:
+    for row in _captured(data_dir):
+        if row["topic"] in ("electronic_order", "user_electronic_order"):
+            order = row.get("payload") or {}
+            outcome = "recovered" if order.get("schema_id") == 3 else "loaded"
+            outcome = "quarantined" if "reason" in row else outcome
+            decoded = row.get("record_key"), order.get("order_id"), order.get("price")
+            yield row["topic"], row["seq"], row["ts"], outcome, *decoded
 
 
 def wire_price_totals(data_dir: str) -> Iterable[tuple]:
@@ -156,6 +220,11 @@ def merge_overlapping(sets: Iterable[Iterable[Hashable]]) -> set[frozenset]:
     return set(group_of.values())
 
 
+def _order_number(message: str | None) -> str | None:
+    match = re.fullmatch("orderNumber-([+-]?[0-9]+)", message or "")
+    return match[1] if match and 1000 < Decimal(match[1]) < 2**63 else None
+
+
 def _complete(rows: Iterable[dict]) -> list[dict]:
     return [row for row in rows if row["record_key"] is not None and row["payload"] is not None]
 

@@ -3,15 +3,24 @@
 import importlib
 import importlib.util
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import duckdb
+from pyspark.sql import DataFrame
 
 from millrace.plans.catalog import all_queries
 from millrace.plans.shop import TABLES, table_path
 from tests.support import brute_force
+from tests.support.compare import assert_rows
 
 QUERIES = all_queries()
 
+_SPARK_TYPES = {"varchar": "string", "integer": "int"}
+
+# Positions in an output topic, which may be anything as long as none repeats.
+_OPEN_COLUMNS = {"topic_sink": ["partition_no", "seq"], "wire_periodic_totals": ["seq"]}
+
 
 def sql_of(name: str) -> str | None:
     """The constant named after a query in the `sql` module beside it."""
@@ -21,14 +30,20 @@ def sql_of(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None)
 
 
-def run_sql(sql: str, data_dir: str) -> list[tuple]:
-    """The rows of a DuckDB query over a folder of tables."""
+@contextmanager
+def _database(data_dir: str) -> Iterator[duckdb.DuckDBPyConnection]:
     with duckdb.connect() as database:
         for table in TABLES:
             path = table_path(data_dir, table)
             if os.path.exists(path):
                 files = os.path.join(path, "*.parquet") if os.path.isdir(path) else path
                 database.read_parquet(files).create_view(table)
+        yield database
+
+
+def run_sql(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of a DuckDB query over a folder of tables."""
+    with _database(data_dir) as database:
         return database.sql(sql).fetchall()
 
 
@@ -38,6 +53,23 @@ def expected_rows(name: str, data_dir: str) -> list[tuple]:
     return list(getattr(brute_force, name)(data_dir))
 
 
+def expected_columns(name: str, data_dir: str) -> list[tuple[str, str]]:
+    if not (sql := sql_of(name)):
+        return [tuple(column.split()) for column in brute_force.COLUMNS[name].split(",")]
+    with _database(data_dir) as database:
+        result = database.sql(sql)
+        kinds = (str(kind).lower() for kind in result.types)
+        return list(zip(result.columns, (_SPARK_TYPES.get(kind, kind) for kind in kinds)))
+
+
+def assert_result(name: str, result: DataFrame, data_dir: str) -> None:
+    """Assert a query's column names, their types and its rows."""
+    assert result.dtypes == expected_columns(name, data_dir)
+    if name in _OPEN_COLUMNS:
+        assert result.select("seq").distinct().count() == result.count()
+    assert_rows(result.drop(*_OPEN_COLUMNS.get(name, ())), expected_rows(name, data_dir))
+
+
 EXACT = [name for name in QUERIES if sql_of(name) or hasattr(brute_force, name)]
 
 # The streaming queries whose rows depend on neither batch boundaries nor restarts.
@@ -73,6 +105,9 @@ RESUMABLE = [
     "wire_price_totals",
     "wire_hourly_totals",
     "wire_combined_orders",
+    "wire_latest_order_separation",
+    "wire_periodic_totals",
+    "topic_sink",
     "topic_archive",
     "resent_order_removal",
     "stream_sink",

@@ -1,5 +1,6 @@
 """The order join, its enrichment and its repair."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -11,6 +12,7 @@ from millrace.plans.pairing import jobs, pairs, queries, reports
 from millrace.plans.shop import PINNED_CLOCK_MS
 from millrace.sources.batches import BatchFolder
 from millrace.streaming.runner import wait_for
+from millrace.streaming.tables import read_store
 from tests.support.compare import assert_rows, reported
 from tests.support.logs import DAY, MINUTE, START, appliance, log, order, user
 
@@ -61,19 +63,42 @@ def test_a_late_user_update_publishes_only_its_own_pairs_again(spark, deliver, w
     assert reported(spark, work.run) == counts
 
 
-def test_the_watermarked_join_pairs_across_restarts_and_lets_go_of_old_orders(spark, deliver, work):
-    appliances = deliver("appliance_orders", at_minutes(appliance(), 0))
-    paths = appliances, deliver("user_electronic_orders", at_minutes(order(), 5)), work.output
-    wait_for(jobs.pair_recent_orders(spark, *paths, work.run, salts=2))
-    next_week = 7 * DAY // MINUTE
-    deliver("appliance_orders", at_minutes(appliance(), next_week, first_seq=2))
-    deliver("user_electronic_orders", at_minutes(order(), 30, next_week, first_seq=2))
-    query = jobs.pair_recent_orders(spark, *paths, work.run, salts=2)
-    wait_for(query)
+def test_only_an_update_that_shows_publishes_a_pair_again(spark, deliver, work):
+    appliances = deliver("appliance_orders", at_minutes(appliance(), 10))
+    electronics = deliver("user_electronic_orders", at_minutes(order(), 10))
+    versions = [user("Ada"), user("Ada", "elsewhere"), user(None), user(""), None]
+    for seq, version in enumerate(versions):
+        users = deliver("user_updates", at_minutes(version, 0, first_seq=seq))
+    run = replace(work.run, max_files=1)
+    wait_for(jobs.combine_orders(spark, appliances, electronics, users, work.output, run))
 
-    assert_rows(work.rows().select(*pairs.PAIR_KEY), [(1, 1), (1, 2), (2, 3)])
-    # Left are the newest appliance order, and the newest electronic one in two slices and salts.
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1 + 4
+    assert_rows(work.rows().select("payload.user_name"), [("Ada",), ("",), (None,)])
+    counts = dict(records_in=2, pairs_made=1, pairs_revised=2, pairs_enriched=0)
+    assert reported(spark, run) == counts
+
+
+def pair_day_by_day(spark, deliver, work, days):
+    """Run the bounded join over one batch per day given, each with an order on both sides."""
+    for seq, day in enumerate(days):
+        appliances = deliver("appliance_orders", log([(day * DAY, "u", appliance())], seq))
+        electronics = deliver("user_electronic_orders", log([(day * DAY, "u", order())], seq))
+    paths = appliances, electronics, work.output, work.quarantine
+    wait_for(jobs.pair_recent_orders(spark, *paths, replace(work.run, max_files=1)))
+    return work.rows().select(*pairs.PAIR_KEY)
+
+
+def test_fast_clocks_cost_the_bounded_join_no_punctual_order(spark, deliver, work):
+    matches = pair_day_by_day(spark, deliver, work, [400, 0, 1, 500, 1])
+    assert_rows(matches, [*((seq, seq) for seq in range(5)), (2, 4), (4, 2)])
+
+
+def test_the_bounded_join_lets_go_of_old_orders_and_sets_late_ones_aside(spark, deliver, work):
+    assert_rows(pair_day_by_day(spark, deliver, work, [0, 7, 8, 9, 0]), zip(range(4), range(4)))
+    set_aside = spark.read.parquet(work.quarantine).select("side", "seq")
+    assert_rows(set_aside, [("left", 4), ("right", 4)])
+    assert reported(spark, work.run) == dict(pairs_made=4, records_late=2)
+    kept = read_store(spark, work.run.checkpoint, "recent").select("seq")
+    assert_rows(kept, [(1,), (2,), (3,)] * 2)
 
 
 @pytest.mark.parametrize(("seconds", "minutes"), [(0, 60), (1801, 60), (2700, 25)])

@@ -3,8 +3,7 @@
 import pytest
 
 from millrace.operators.skew import HOT_ROWS_SETTING
-from tests.support.compare import assert_rows
-from tests.support.expected import EXACT, QUERIES, RESUMABLE, expected_rows
+from tests.support.expected import EXACT, QUERIES, RESUMABLE, assert_result, expected_rows
 from tests.support.together import run_together
 
 # The other streaming jobs meet the awkward tables in the restart tests, and split hot keys only
@@ -21,7 +20,7 @@ SPLIT_STREAMS = [
 @pytest.fixture(scope="module")
 def on_sample(request, spark, small_sample):
     def check(name):
-        assert_rows(QUERIES[name](spark, small_sample), expected_rows(name, small_sample))
+        assert_result(name, QUERIES[name](spark, small_sample), small_sample)
 
     return run_together(request, check)
 
@@ -32,9 +31,8 @@ def on_awkward(request, spark, awkward):
     splitting.conf.set(HOT_ROWS_SETTING, "8")
 
     def check(name):
-        expected = expected_rows(name, awkward)
-        assert expected
-        assert_rows(QUERIES[name](splitting, awkward), expected)
+        assert expected_rows(name, awkward)
+        assert_result(name, QUERIES[name](splitting, awkward), awkward)
 
     return run_together(request, check)
 

@@ -2,26 +2,38 @@
 
 import itertools
 import threading
+from contextlib import suppress
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from millrace.plans import workspace
+from millrace.plans.pairing.pairs import PAIR_KEY
 from millrace.sources import stored
-from millrace.sources.batches import BatchFolder
+from millrace.sources.batches import BATCH, BatchFolder
+from millrace.streaming.runner import Run
 from tests.support.awkward import awkward_tables
-from tests.support.compare import assert_rows
-from tests.support.expected import QUERIES, RESUMABLE, expected_rows
+from tests.support.expected import QUERIES, RESUMABLE, assert_result
 from tests.support.logs import write_tables
 from tests.support.together import run_together
 
 CRASH = "the machine was switched off"
 
+# These write through Spark's own sinks, so an unreadable input file makes them crash instead.
+WITHOUT_BATCH_FOLDERS = [
+    "stream_filter",
+    "stream_map_values",
+    "stream_sink",
+    "keyed_state",
+    "state_scan",
+]
+
 
 def deliveries(count: int) -> list[dict[str, list[dict]]]:
     """The awkward tables cut into consecutive parts, with user updates lagging behind orders."""
     parts = [{} for _ in range(count)]
     for name, rows in awkward_tables().items():
+        rows.sort(key=lambda row: row.get("topic") == "user_update")
         pace = 2 if name == "user_updates" else 1
         cuts = [int(len(rows) * (index / count) ** pace) for index in range(count + 1)]
         for part, (start, end) in zip(parts, itertools.pairwise(cuts), strict=True):
@@ -44,6 +56,12 @@ def crashing_once_per_query(publish):
     return publish_then_crash
 
 
+def assert_every_revision_differs(changelog):
+    rows = changelog.orderBy(*PAIR_KEY, BATCH).drop(BATCH).collect()
+    assert len(rows) > changelog.select(*PAIR_KEY).distinct().count()
+    assert all(earlier != later for earlier, later in itertools.pairwise(rows))
+
+
 @pytest.fixture(scope="module")
 def restarted(request, spark, tmp_path_factory):
     root, this_query = tmp_path_factory.mktemp("restarts"), threading.local()
@@ -52,23 +70,48 @@ def restarted(request, spark, tmp_path_factory):
     def deliver_and_resume(name, tables):
         # A query that is given the same folders again resumes its jobs.
         this_query.folders = (str(root / name / f"job-{number}") for number in itertools.count())
+        this_query.started = []
         return QUERIES[name](spark, write_tables(root / name, **tables))
 
+    def crash_while_reading(name):
+        write_tables(root / name, **second)
+        contents = {path: path.read_bytes() for path in (root / name).glob("*/part-1.parquet")}
+        for path, content in contents.items():
+            path.write_bytes(bytes(len(content)))
+        with pytest.raises(StreamingQueryException, match="part-1.parquet"):
+            deliver_and_resume(name, {})
+        for query in this_query.started:
+            with suppress(StreamingQueryException):
+                query.awaitTermination()
+        for path, content in contents.items():
+            path.write_bytes(content)
+
     def check(name):
         deliver_and_resume(name, first)
-        try:
-            deliver_and_resume(name, second)
-        except StreamingQueryException as failure:
-            assert CRASH in str(failure)
+        job_ids = [query.id for query in this_query.started]
+        if name in WITHOUT_BATCH_FOLDERS:
+            crash_while_reading(name)
+        else:
+            with pytest.raises(StreamingQueryException, match=CRASH):
+                deliver_and_resume(name, second)
         result = deliver_and_resume(name, third)
-        expected = expected_rows(name, str(root / name))
-        assert expected
-        assert_rows(result, expected)
+
+        # Spark keeps a query's id for as long as its checkpoint is used.
+        assert job_ids and [query.id for query in this_query.started] == job_ids
+        assert not result.isEmpty()
+        assert_result(name, result, str(root / name))
+        if name.endswith("combined_orders"):
+            assert_every_revision_differs(spark.read.parquet(str(root / name / "job-0" / "output")))
+
+    def start_and_note(run, *arguments, start=Run.start):
+        this_query.started.append(start(run, *arguments))
+        return this_query.started[-1]
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(stored, "COMPACT_EVERY", 2)
         patch.setattr(workspace, "new_work_folder", lambda _: next(this_query.folders))
         patch.setattr(BatchFolder, "publish", crashing_once_per_query(BatchFolder.publish))
+        patch.setattr(Run, "start", start_and_note)
         return run_together(request, check)
 
 

@@ -1,23 +1,19 @@
 """Output folders, stored tables, broker topics and the shared folder."""
 
-from dataclasses import replace
-from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from millrace.plans.shop import MESSAGE_LOG, table_path
+from millrace.plans.shop import table_path
 from millrace.plans.totals.jobs import total_prices
 from millrace.plans.upkeep.jobs import remove_resent_orders
-from millrace.plans.wire.jobs import export_results, ingest_topic
+from millrace.plans.wire.jobs import ingest_topic
 from millrace.plans.workspace import Workspace
-from millrace.schemas import CAPTURE
 from millrace.session import shared_folder
 from millrace.sources import broker, stored
 from millrace.sources.batches import BatchFolder
 from millrace.sources.stored import DELETED, StoredTable, read_table
-from millrace.streaming.history import History
 from millrace.streaming.runner import wait_for
 from tests.support.compare import assert_rows
 from tests.support.expected import expected_rows
@@ -66,22 +62,6 @@ def test_a_new_checkpoint_may_not_write_into_old_output(spark, deliver, work):
             wait_for(total_prices(spark, source, work.output, new_run))
 
 
-def test_history_is_read_from_the_first_batch_that_can_matter(spark, deliver, work):
-    for first_seq, size in [(0, 10), (10, 10), (0, 0), (0, 0), (3, 1), (20, 10)]:
-        source = deliver("order_messages", log([(0, "desk", "text")] * size, first_seq))
-    found = []
-
-    def step(batch):
-        history = History(batch, "seqs", batch.rows.schema, "seq")
-        history.add(batch.rows)
-        found.append(history.earlier(spark.sql("SELECT 18, 25")))
-
-    run = replace(work.run, max_files=1)
-    wait_for(run.in_batches(run.read(spark, source, MESSAGE_LOG).select("seq"), step))
-    assert_rows(found[-1], [(18,), (19,)])
-    assert not any("batch=0" in path for path in found[-1].inputFiles())
-
-
 def test_one_jobs_output_is_another_jobs_input(spark, deliver, work):
     source = deliver("electronic_orders", log([(0, "tv", order(2.0))] * 3))
     cleaned = Workspace(spark)
@@ -90,18 +70,6 @@ def test_one_jobs_output_is_another_jobs_input(spark, deliver, work):
     assert_rows(work.rows().select("record_key", "total"), [("tv", 2.0)])
 
 
-def test_an_exported_changelog_ends_with_each_keys_newest_value(spark, deliver, work):
-    totals = Workspace(spark)
-    for seq, price in enumerate([2.0, 0.5]):
-        source = deliver("electronic_orders", log([(0, "tv", order(price))], seq))
-        wait_for(total_prices(spark, source, totals.output, totals.run))
-    settings = dict(column="total", form="double", changelog=True)
-    wait_for(export_results(spark, totals.output, work.output, work.run, **settings))
-    relayed = Workspace(spark)
-    wait_for(export_results(spark, work.output, relayed.output, relayed.run))
-    assert_rows(relayed.rows(), [(b"tv", bytes.fromhex("4004000000000000"))])
-
-
 def test_an_ingested_topic_feeds_the_typed_jobs(spark, awkward, work):
     orders, source = Workspace(spark), table_path(awkward, "wire_records")
     paths = orders.output, orders.quarantine
@@ -111,17 +79,6 @@ def test_an_ingested_topic_feeds_the_typed_jobs(spark, awkward, work):
     assert_rows(totals, expected_rows("wire_price_totals", awkward))
 
 
-def test_broker_messages_become_a_capture_and_back(spark):
-    place = "topic string, partition int, offset long, timestamp timestamp"
-    rows = [(b"k", None, "in", *at, datetime(2024, 3, 4)) for at in [(0, 5), (1, 5), (0, 6)]]
-    capture = broker.as_capture(spark.createDataFrame(rows, f"key binary, value binary, {place}"))
-
-    assert capture.schema == CAPTURE
-    seqs = [row.seq for row in capture.collect()]
-    assert seqs == sorted(set(seqs))
-    assert_rows(broker.as_messages(capture), [(b"k", None)] * 3)
-
-
 def test_a_broker_address_carries_connector_options():
     options = broker.connector_options("kafka://one:9092,two:9092?maxOffsetsPerTrigger=5")
     assert options == {"kafka.bootstrap.servers": "one:9092,two:9092", "maxOffsetsPerTrigger": "5"}

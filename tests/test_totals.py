@@ -6,7 +6,8 @@ from datetime import date, timedelta
 
 from millrace.plans.totals import jobs, queries
 from millrace.sources.stored import StoredTable
-from tests.support.compare import assert_rows
+from millrace.streaming.runner import wait_for
+from tests.support.compare import assert_rows, reported
 from tests.support.expected import expected_rows, run_sql
 from tests.support.logs import DAY, START, log, order
 
@@ -40,6 +41,7 @@ def test_the_endless_job_publishes_only_changed_totals(spark, deliver, work):
     assert all(row.published_ms >= started_ms for row in work.rows().collect())
     batches = [progress for progress in query.recentProgress if progress.numInputRows]
     assert [progress.observedMetrics["input"].records_in for progress in batches] == [4, 1]
+    assert reported(spark, work.run) == dict(records_in=5, records_out=3)
 
 
 def test_live_updates_end_at_the_all_time_totals(spark, awkward):
@@ -69,3 +71,12 @@ def test_buyer_estimates_are_close(spark, medium_sample, awkward):
         for estimate, exact in zip(estimates, sorted(run_sql(sql, data)), strict=True):
             assert estimate[:3] == exact[:3]
             assert abs(estimate.approx_buyers - exact[3]) <= 0.05 * exact[3]
+
+
+def test_buyers_are_recognised_after_a_restart(spark, deliver, work):
+    for first_seq, buyers in [(1, "ab"), (3, "bc")]:
+        orders = log([(0, "tv", order(user_id=buyer)) for buyer in buyers], first_seq)
+        source = deliver("electronic_orders", orders)
+        wait_for(query := jobs.estimate_daily_buyers(spark, source, work.output, work.run))
+    assert (query.lastProgress.batchId, query.lastProgress.numInputRows) == (1, 2)
+    assert_rows(work.table(), [("tv", START, 4, 3)])

@@ -7,7 +7,9 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from millrace.plans import shop
 from millrace.plans.upkeep import jobs, queries, reports
+from millrace.sources.batches import BatchFolder
 from millrace.sources.logs import check_schema
+from millrace.streaming.runner import wait_for
 from tests.support.compare import assert_rows
 from tests.support.expected import run_sql
 from tests.support.logs import log, order, read_rows
@@ -92,3 +94,20 @@ def test_a_key_just_at_the_threshold_is_found_among_very_many(spark):
     (found,) = reports.hot_keys({"log": records}, one_in=100).collect()
     assert found.record_key == ""
     assert 4000 <= found.approx_records <= 4000 + 0.002 * 400_000
+
+
+def test_a_stopped_replay_delivers_every_segment_once(spark, deliver, work, tmp_path, monkeypatch):
+    source = deliver("order_messages", log([(0, None, "a"), (0, "desk", None), (0, "desk", "c")]))
+    segments, publish = str(tmp_path / "segments"), BatchFolder.publish
+    jobs.cut_log(spark, source, segments, segments=5)
+
+    def publish_then_stop(folder, rows, number, *more):
+        publish(folder, rows, number, *more)
+        assert number < 1, "stopped"
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(BatchFolder, "publish", publish_then_stop)
+        wait_for(jobs.replay_log(spark, segments, work.output, work.run))
+    wait_for(jobs.replay_log(spark, segments, work.output, work.run))
+    assert_rows(spark.read.parquet(work.output).select("seq", "batch"), [(1, 0), (2, 1), (3, 3)])
+    assert_rows(work.rows(), spark.read.parquet(source).collect())

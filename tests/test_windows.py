@@ -101,6 +101,11 @@ def test_the_watermark_job_counts_everything_that_comes_in_one_batch(spark, awkw
     assert_rows(queries.hourly_totals_lenient(spark, awkward), closed)
 
 
+def test_the_watermark_job_keeps_orders_from_before_1970(spark, tables):
+    data = tables(electronic_orders=log([(-START - 1, "tv", order(2.0)), (0, "tv", order())]))
+    assert_rows(queries.hourly_totals_lenient(spark, data), [("tv", -HOUR, 0, 1, 2.0)])
+
+
 def test_lag_quantiles_are_lags_of_nearly_the_right_rank(spark, medium_sample, awkward):
     for data in (medium_sample, awkward):
         lags = defaultdict(list)
