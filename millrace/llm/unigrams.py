@@ -1,4 +1,4 @@
-"""A word unigram model with add-one smoothing: the baseline that a language model should beat.
+"""A word unigram model with add-one smoothing: a plain baseline for document scores.
 
 Words are the runs between ASCII white space, with A-Z lower-cased. Each text also has one end
 token, written as the empty word. The vocabulary grows with the corpus, so it stays a table.
