@@ -29,7 +29,7 @@ class Settings:
 
     Training takes `updates` steps of stochastic gradient descent in one task, over at most
     `max_examples` labelled documents that are chosen by hash. Fewer are used if their features
-    would take more than `max_feature_bytes`.
+    would take more than `max_feature_bytes`. Both learning rates fall linearly to zero.
     """
 
     bucket_bits: int = 18
@@ -38,7 +38,8 @@ class Settings:
     max_examples: int = 4000
     max_feature_bytes: int = 128 << 20
     updates: int = 12_000
-    learning_rate: float = 0.2
+    embedding_rate: float = 10.0
+    output_rate: float = 0.02
     seed: int = 0
 
 
@@ -175,17 +176,17 @@ def _trained(batches: Batches, settings: Settings) -> Iterator[pa.RecordBatch]:
     turns = np.random.default_rng(settings.seed).permutation(settings.updates if examples else 0)
     for step, turn in enumerate(turns):
         label, buckets, shares = examples[turn % len(examples)]
-        rate = settings.learning_rate * (1 - step / settings.updates)
         rows = embeddings.take(buckets, axis=0)
         average = shares @ rows
         logits = average @ output + bias
         errors = np.exp(logits - logits.max())
         errors /= errors.sum()
         errors[label] -= 1
-        # Dividing by the shares' squared norm moves the average equally far for any length of text.
-        steps = shares / max(shares @ shares, 1e-12)
-        embeddings[buckets] = rows - np.outer(steps, rate * (output @ errors))
-        output -= np.outer(average, rate * errors) / (1 + average @ average)
-        bias -= rate * errors
+        errors *= 1 - step / settings.updates
+        # A long text has many small shares. At length 1, they teach as much as a short one's.
+        steps = shares * (settings.embedding_rate / max(np.linalg.norm(shares), 1e-9))
+        embeddings[buckets] = rows - np.outer(steps, output @ errors)
+        output -= settings.output_rate * np.outer(average, errors) / (1 + average @ average)
+        bias -= settings.output_rate * errors
     parts = {"embeddings": embeddings, "output": output, "bias": bias}
     yield pa.record_batch({name: [values.tobytes()] for name, values in parts.items()})
