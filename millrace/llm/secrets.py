@@ -127,7 +127,7 @@ def _slide(run: Column, rule: CharacterClass) -> Column:
 
     def advance(state: Column, position: Column, codes: Column) -> Column:
         entering, leaving = F.get(codes, position), F.get(codes, position - rule.window)
-        counts, spans = state["counts"], state["spans"]
+        counts, cover = state["counts"], state["cover"]
         gained = F.get(gains, F.get(counts, entering) - entering.eqNullSafe(leaving).cast("int"))
         lost = F.coalesce(F.get(gains, F.get(counts, leaving) - 1), F.lit(0))
         mass, end = state["mass"] + gained - lost, run["start"] + position + 1
@@ -136,13 +136,14 @@ def _slide(run: Column, rule: CharacterClass) -> Column:
             return count + (code == entering).cast("int") - code.eqNullSafe(leaving).cast("int")
 
         is_random = (position >= rule.window - 1) & (mass <= max_mass)
-        spans = F.when(is_random, _covering(spans, end - rule.window, end)).otherwise(spans)
-        return _struct(counts=F.transform(counts, recount), mass=mass, spans=spans)
+        cover = F.when(is_random, _covering(cover, end - rule.window, end)).otherwise(cover)
+        return _struct(counts=F.transform(counts, recount), mass=mass, cover=cover)
 
+    no_spans = F.array().cast(_SPANS)
     empty = _struct(
         counts=F.array_repeat(F.lit(0), len(rule.alphabet)),
         mass=F.lit(0).cast("long"),
-        spans=F.array().cast(_SPANS),
+        cover=_struct(closed=no_spans, open=no_spans),
     )
     return _using(
         F.transform(F.split(run["value"], ""), lambda c: F.position(c, F.lit(rule.alphabet)) - 1),
@@ -150,18 +151,23 @@ def _slide(run: Column, rule: CharacterClass) -> Column:
             F.sequence(F.lit(0), F.size(codes) - 1),
             empty,
             lambda state, position: advance(state, position, codes),
-            lambda state: state["spans"],
+            lambda state: _all_spans(state["cover"]),
         ),
     )
 
 
-def _covering(spans: Column, start: Column, end: Column) -> Column:
-    """Ascending `spans` with one more, which is merged into the last if they touch."""
-    last = F.get(spans, F.size(spans) - 1)
-    earlier = F.slice(spans, 1, F.size(spans) - 1)
-    return F.when(
-        last["end"] >= start, F.array_append(earlier, _struct(start=last["start"], end=end))
-    ).otherwise(F.array_append(spans, _struct(start=start, end=end)))
+def _covering(cover: Column, start: Column, end: Column) -> Column:
+    """Add a window to a cover. Only its last span is `open`, so the others need not be copied."""
+    last = F.get(cover["open"], 0)
+    touches = last["end"] >= start
+    return _struct(
+        closed=F.when(touches, cover["closed"]).otherwise(_all_spans(cover)),
+        open=F.array(_struct(start=F.when(touches, last["start"]).otherwise(start), end=end)),
+    )
+
+
+def _all_spans(cover: Column) -> Column:
+    return F.concat(cover["closed"], cover["open"])
 
 
 def _matches(text: Column, regex: str) -> Column:

@@ -69,7 +69,11 @@ def rows_of(result: DataFrame) -> Counter:
     return Counter(map(tuple, result.collect()))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; its final form if the result has been computed."""
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def runs_python(result: DataFrame) -> bool:
     """Whether any step of the plan runs in a Python worker."""
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    return any(name in plan for name in ("Python", "Pandas", "InArrow"))
+    return any(name in plan_of(result) for name in ("Python", "Pandas", "InArrow"))

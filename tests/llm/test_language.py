@@ -11,7 +11,7 @@ from millrace.llm.language import (
     identify_languages,
     keep_identified,
 )
-from tests.llm.corpus import documents, odd_rows, prose, rows_of
+from tests.llm.corpus import documents, odd_rows, plan_of, prose, rows_of
 
 # Ten invented languages, so that their bits fill more than one byte.
 ALPHABETS = ["abc", "def", "ghi", "jkl", "mno", "pqr", "stu", "äöü", "αβγ", "日本語"]
@@ -71,7 +71,9 @@ def test_odd_rows(spark, filters):
 def test_filtering_rejects_unknown_languages_and_keeps_whole_rows(spark, filters):
     known = [(1, prose(1, 30, "abc")), (None, prose(2, 30, "αβγ"))]
     corpus = documents(spark, [*known, (3, prose(3, 30, "xyz")), (4, None), (5, "...")])
-    assert rows_of(keep_identified(corpus, filters)) == rows_of(documents(spark, known))
+    kept = keep_identified(corpus, filters)
+    assert rows_of(kept) == rows_of(documents(spark, known))
+    assert plan_of(kept).count("apply(") == 1
 
 
 def test_empty_tables(spark, filters):

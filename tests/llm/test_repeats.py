@@ -13,7 +13,7 @@ import pytest
 from millrace.llm import bwt, queries
 from millrace.llm.documents import read_table
 from millrace.llm.repeats import remove_repeats
-from tests.llm.corpus import documents, odd_rows, prose, rows_of
+from tests.llm.corpus import documents, odd_rows, plan_of, prose, rows_of
 
 
 def brute_force(rows, length):
@@ -99,5 +99,4 @@ def test_nothing_to_remove(spark):
 def test_texts_are_shuffled_once(spark, small_sample):
     result = queries.repeated_passages(spark, small_sample)
     result.collect()
-    plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    assert plan.count("FileScan") == 1
+    assert plan_of(result).count("FileScan") == 1
