@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions import times
 from millrace.functions.records import or_default, with_defaults
-from millrace.operators.records import complete, on_record_time
+from millrace.operators.records import complete, on_record_time, stack_labelled
 from millrace.operators.tables import coalesce_updates
 from millrace.plans import shop
 from millrace.plans.shop import load, table_path
