@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import millis, period_start
 from millrace.operators.records import keyed
-from millrace.operators.scan import last_seen, running_min, scan
+from millrace.operators.scan import last_seen, numbered, running_min, scan
+from millrace.operators.skew import MeasuredTable
 
 
 def latest_per_key(
@@ -80,16 +81,15 @@ def repeat_until_replaced(
 ) -> DataFrame:
     """Turn one row per key and period of change into a snapshot for each period in `calendar`.
 
-    `calendar` must include the periods of `changes`. Both the list of periods and a key's rows
-    grow with the time span only, not with the number of records.
+    `calendar` must include the periods of `changes`. A key's rows grow with the time span only, not
+    with the number of records.
     """
-    periods = F.col("_periods")
-    following = F.lead(period).over(Window.partitionBy(*keys).orderBy(period))
-    first = F.array_position(periods, F.col(period))
-    end = F.coalesce(F.array_position(periods, F.col("_following")), F.size(periods) + 1)
-    return (
-        changes.withColumn("_following", following)
-        .withColumn("_periods", calendar.agg(F.sort_array(F.collect_set(period))).scalar())
-        .withColumn(period, F.explode(F.slice(periods, first, end - first)))
-        .drop("_following", "_periods")
+    periods = MeasuredTable.of(numbered(calendar.select(period).distinct(), [period], "_number"))
+    in_order = Window.partitionBy(*keys).orderBy(period)
+    following = F.lead("_number", default=periods.n_rows).over(in_order)
+    repeated = (
+        periods.attach(changes, [period])
+        .withColumn("_last", following - 1)
+        .withColumn("_number", F.explode(F.sequence("_number", "_last")))
     )
+    return periods.attach(repeated.drop(period), ["_number"]).select(*changes.columns)
