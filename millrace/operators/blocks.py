@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.operators.skew import attach_bounded, hot_group_rows, shuffle_tasks
+from millrace.operators.skew import attach_bounded, hot_group_rows, is_tiny, shuffle_tasks
 from millrace.session import cached
 
 BLOCK = "_block"
@@ -33,6 +33,8 @@ def split_in_order(
     group is hot if it exceeds one shuffle task's share of the rows; `block_rows` sets a fixed size
     instead. The cuts are sampled rows, so gaps or bursts in `order` don't unbalance the blocks.
     """
+    if is_tiny(rows):
+        return None
     placed = rows.withColumn("_position", F.struct(*order) if order[1:] else F.col(order[0]))
     cuts = _find_cuts(placed.select(*keys, "_position"), keys, block_rows)
     if cuts is None:

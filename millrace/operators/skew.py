@@ -32,12 +32,24 @@ _SALTS_PER_TASK = 16
 # How many rows or matches of a key that is just hot the sample should hold.
 _SAMPLES = 16
 
+# A low guess at the stored size of a record.
+_BYTES_PER_ROW = 32
+
 
 def hot_group_rows(rows: DataFrame) -> int:
     """The size from which a group may be split, in the session of `rows`."""
     return int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate already shows that one task could take all the rows.
+
+    It spares a small micro-batch the jobs that would sample it for hot groups.
+    """
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) < _BYTES_PER_ROW * hot_group_rows(rows)
+
+
 def shuffle_tasks(rows: DataFrame) -> int:
     """Among how many tasks a shuffle of `rows` divides them."""
     return int(rows.sparkSession.conf.get(SHUFFLE_TASKS_SETTING))
@@ -53,7 +65,7 @@ def attach_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) ->
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a table of any size with one row per key, salting keys that are hot in `rows`."""
-    heavy = _heavy_keys(rows, None, keys)
+    heavy = None if is_tiny(rows) else _heavy_keys(rows, None, keys)
     if heavy is None:
         return rows.join(table, list(keys), "left")
     spread = _salted(rows, heavy, keys, is_split=F.lit(True))

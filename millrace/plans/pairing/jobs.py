@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.times import DAY
-from millrace.operators.records import stack, stack_labelled
+from millrace.operators.records import stack_labelled
 from millrace.operators.sessions import as_spans
 from millrace.plans.pairing import pairs
 from millrace.plans.pairing.repair import explain_missing_users
@@ -96,8 +96,8 @@ def total_combined_orders(
 
     def step(batch: MicroBatch) -> None:
         orders = joins.with_earlier_partners(batch, batch.rows, within)
-        deltas = joins.delta_sides(batch, orders, F.col("is_new"))
-        increments = batch.cache(stack(*(pair_totals(*sides, within, size) for sides in deltas)))
+        sides = joins.delta_sides(batch, orders, F.col("is_new"))
+        increments = batch.cache(pair_totals(*sides, within, size))
         table = batch.table(output, increments.schema, ["appliance_id", "window_start_ms"])
         sums = (F.sum(name).alias(name) for name in ("n_pairs", "total"))
         table.upsert(table.combined_with(increments, *sums))

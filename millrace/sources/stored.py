@@ -56,13 +56,11 @@ class StoredTable:
         return cls(spark, path, T.StructType.fromJson(manifest["schema"]), manifest["keys"])
 
     def read(self, version: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The table's rows; with `among`, only those that match it in the key columns it has."""
+        """The table's rows; with `among`, only those that match it in the leading keys it has."""
         version = self.versions.next_number() - 1 if version is None else version
         rows, changes = self._parts(version)
         if among is not None and version >= 0:
-            is_sought = self._first_key_filter(among)
-            parts = rows.where(is_sought), changes.where(is_sought)
-            rows, changes = (self._matching(part, among, "left_semi") for part in parts)
+            rows, changes = self._narrowed((rows, changes), among)
         is_full_copy = version <= self._manifest(version)["base"]
         return rows if is_full_copy else self._applied(rows, changes)
 
@@ -118,15 +116,16 @@ class StoredTable:
         upserts = latest_per_key(changes, self.keys, BATCH).where(~F.col(DELETED))
         return self._matching(rows, changes, "left_anti").union(upserts.select(*rows.columns))
 
-    def _first_key_filter(self, among: DataFrame) -> Column:
-        """A condition for the scan that every row which matches `among` meets."""
-        key = self.keys[0]
-        if key not in among.columns:
-            return F.lit(True)
-        sought = among.select(key).distinct().take(MAX_SOUGHT_KEYS + 1)
-        if len(sought) > MAX_SOUGHT_KEYS:
-            return F.lit(True)
-        return any_of([F.col(key).eqNullSafe(value) for (value,) in sought])
+    def _narrowed(self, parts: Sequence[DataFrame], among: DataFrame) -> Sequence[DataFrame]:
+        """The rows that match `among`. If it has few first keys, the scans are told which."""
+        first, *others = self.keys
+        sought = among.select(first).distinct().take(MAX_SOUGHT_KEYS + 1)
+        if len(sought) <= MAX_SOUGHT_KEYS:
+            is_sought = any_of([F.col(first).eqNullSafe(value) for (value,) in sought])
+            parts = [part.where(is_sought) for part in parts]
+            if not set(others) & set(among.columns):
+                return parts
+        return [self._matching(part, among, "left_semi") for part in parts]
 
     def _matching(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         """A semi or anti join on the key columns that `others` has. Null keys match one another."""

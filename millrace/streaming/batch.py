@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import Any
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.operators.stream_time import CARRIED_SEQ
+from millrace.session import cached, temporary
 from millrace.sources.batches import BatchFolder
 from millrace.sources.paths import SharedPath
 from millrace.sources.stored import StoredTable
@@ -58,7 +60,7 @@ class MicroBatch:
         self.marks: dict[str, Any] = {}
         self._checkpoint = SharedPath(self.spark, checkpoint)
         self._tables = tables
-        self._cached: list[DataFrame] = []
+        self._kept = ExitStack()
         self._observations: list[Observation] = []
         self._counts: dict[str, int] = {}
 
@@ -66,15 +68,17 @@ class MicroBatch:
         return self
 
     def __exit__(self, failure: type[BaseException] | None, *_: object) -> None:
-        for rows in reversed(self._cached):
-            rows.unpersist()
+        self._kept.close()
         if failure is None:
             self._write_report()
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep `rows` for reuse until this batch ends."""
-        self._cached.append(rows.persist())
-        return rows
+        return self._kept.enter_context(cached(rows))
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Like `cache`, but as a table, so that later plans don't each repeat a long lineage."""
+        return self._kept.enter_context(temporary(rows))
 
     def counted(self, rows: DataFrame, **conditions: Column | bool) -> DataFrame:
         """Report how many rows meet each condition. The result must be written exactly once."""

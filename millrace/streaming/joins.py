@@ -80,7 +80,7 @@ def changed_pairs(
         versions = stack(versions, known.withColumn("is_new", F.lit(False)))
         more_spans = [_revised_spans(keys, within)]
     records = with_earlier_partners(batch, arrived, within, *more_spans)
-    records = batch.cache(as_of_join(records, versions, former=~F.col("version.is_new")))
+    records = batch.save(as_of_join(records, versions, former=~F.col("version.is_new")))
 
     is_touched = F.col("is_new") | ~shown(F.col("version")).eqNullSafe(shown(F.col("former")))
     pairs = with_pair_version(_touched_pairs(batch, records, is_touched, within))
@@ -90,19 +90,27 @@ def changed_pairs(
 
 def delta_sides(
     batch: MicroBatch, records: DataFrame, is_touched: Column
-) -> list[tuple[DataFrame, DataFrame]]:
-    """Left and right inputs whose joins give, once each, all pairs with a touched record."""
+) -> tuple[DataFrame, DataFrame]:
+    """A left and a right input whose join gives, once each, all pairs with a touched record.
+
+    Their `record_key` is a struct of the `key` and a flag: touched left records meet all the right
+    ones under one flag, and the other left records meet only the touched ones under the other.
+    """
     left, right = (records.where(F.col("side") == side) for side in (LEFT, RIGHT))
-    if not batch.number:
-        return [(left, right)]
-    return [(left.where(is_touched), right), (left.where(~is_touched), right.where(is_touched))]
+    if batch.number:
+        flags = F.when(is_touched, F.lit([True, False])).otherwise(F.lit([True]))
+        sides = left.withColumn("flag", is_touched), right.withColumn("flag", F.explode(flags))
+    else:
+        sides = (side.withColumn("flag", F.lit(True)) for side in (left, right))
+    key = F.struct(F.col("record_key").alias("key"), "flag")
+    return tuple(side.withColumn("record_key", key).drop("flag") for side in sides)
 
 
 def _touched_pairs(
     batch: MicroBatch, records: DataFrame, is_touched: Column, within: timedelta
 ) -> DataFrame:
-    deltas = delta_sides(batch, records, is_touched)
-    return stack(*(interval_join(*sides, within) for sides in deltas))
+    pairs = interval_join(*delta_sides(batch, records, is_touched), within)
+    return pairs.withColumn("record_key", F.col("record_key.key"))
 
 
 def _advance_horizon(batch: MicroBatch, rows: DataFrame, max_delay: timedelta) -> tuple[int, int]:
@@ -135,7 +143,7 @@ def _summarize_keys(batch: MicroBatch, rows: DataFrame) -> DataFrame:
     store = batch.store("keys", layout, ["record_key"])
     arrived = arrived.withColumnsRenamed({"newest": "new_version", "slices": "new_slices"})
     keys = arrived.join(store.before(among=rows), "record_key", "left")
-    keys = batch.cache(keys) if batch.number else keys
+    keys = batch.save(keys) if batch.number else keys
     slices = F.coalesce(F.array_union("slices", "new_slices"), "new_slices")
     newest = F.greatest("newest", "new_version")
     store.upsert(keys.withColumns({"newest": newest, "slices": slices}))
@@ -183,4 +191,4 @@ def _with_partners(
     sliced = earlier.withColumn("slice", period_start(F.col("ts_ms"), SLICE))
     near = lookup(sliced, spans.groupBy(*place).agg(*bounds), place)
     near = near.where(F.col("ts_ms").between(F.col("from_ms"), F.col("to_ms")))
-    return stack(new, batch.cache(near.select(*records.columns, F.lit(False).alias("is_new"))))
+    return stack(new, batch.save(near.select(*records.columns, F.lit(False).alias("is_new"))))

@@ -108,15 +108,15 @@ def run_processor(batch: MicroBatch, records: DataFrame, processor: Processor) -
     store_type = T.StructType([*records.select(*key).schema, T.StructField("saved", saved_type)])
     layout = T.StructType([*store_type]).add("output", processor.output_type)
     layout.add("armed_seq", T.LongType()).add("due_ms", T.LongType())
-    store = batch.store("processor", store_type, key)
+    store = batch.store("processor", store_type, ["record_key", "partition_no"])
     continued, clocks = _advance_clocks(batch, records)
     timed = batch.cache(with_stream_time(continued).where(F.col("seq") != CARRIED_SEQ))
 
-    # Only keys with a new record or a due timer pass through Python.
-    active = records.select(*key).distinct().withColumn("is_active", F.lit(True))
-    is_due = F.array_min("saved.timers") <= F.col("end_ms")
-    saved = clocks.attach(store.before(), ["partition_no"]).join(active, key, "left")
-    saved = saved.where(F.col("is_active") | is_due).select(*key, "saved")
+    # Only keys with a new record or a due timer are taken from the store.
+    is_due = (F.array_min("saved.timers") <= F.col("end_ms")).eqNullSafe(True)
+    due = clocks.attach(store.before(), ["partition_no"]).where(is_due)
+    active = clocks.attach(store.before(among=records), ["partition_no"]).where(~is_due)
+    saved = stack(due, active).select(*key, "saved")
 
     def processed(rows: DataFrame, is_last: bool) -> DataFrame:
         rows = clocks.attach(rows, ["partition_no"])

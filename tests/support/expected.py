@@ -96,6 +96,7 @@ RESUMABLE = [
     "idle_product_alerts",
     "custom_processor",
     "combined_orders",
+    "recent_order_pairs",
     "combined_hourly_totals",
     "user_order_sessions",
     "user_table_upsert",

@@ -104,5 +104,5 @@ def test_a_few_keys_are_found_in_a_small_part_of_a_stored_table(spark, work):
     found = table.read(among=rows.where("id < 3").select("key"))
     assert_rows(found, rows.where("id < 3").collect())
 
-    scan = found._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves().head()
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert 0 < scan.metrics().apply("numOutputRows").value() <= 60_000
