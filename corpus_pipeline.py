@@ -15,6 +15,10 @@ from millrace.llm.queries import RECIPE, export_tokens, learn_languages
 from millrace.llm.simhash import drop_near_duplicates
 from millrace.session import save_temporary
 
+# The Spark setting that names a new folder for the token files. Without it, they are written to
+# one inside the session's shared folder.
+TOKEN_FOLDER_SETTING = "spark.millrace.tokenFolder"
+
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are in no language that `lang` names."""
@@ -38,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write a token record for every row, and return each one's place, length and checksum."""
-    return export_tokens(docs)
+    return export_tokens(docs, spark.conf.get(TOKEN_FOLDER_SETTING, None))
 
 
 STAGES = [
