@@ -42,5 +42,8 @@ def test_each_stage_removes_only_its_own_kind(spark, tmp_path):
 
 
 def test_an_empty_corpus(spark, tmp_path):
-    result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, []))
+    session = spark.newSession()
+    session.conf.set(corpus_pipeline.TOKEN_FOLDER_SETTING, str(tmp_path / "tokens"))
+    result = corpus_pipeline.run(session, write_corpus(spark, tmp_path, []))
+    assert (tmp_path / "tokens" / "index").exists()
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and result.count() == 0
