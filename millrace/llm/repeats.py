@@ -7,8 +7,9 @@ overlapping segments in such a way that equal windows always meet in the same bu
 1. A window's anchor is the least hash of its substrings of a fixed length. Neighbouring windows
    with one anchor form a segment. Anchors are counted over the corpus, and a segment whose
    anchor occurs once cannot hold a repeat.
-2. The other segments go to their anchor's bucket, where `millrace.llm.bwt` sorts their suffixes.
-   Equal windows are then neighbours with a long common prefix, which gives each its first document.
+2. The other segments go to their anchor's bucket. Equal ones are merged, and `millrace.llm.bwt`
+   sorts the suffixes of those that still share an anchor. Equal windows are then neighbours with a
+   long common prefix, which gives each its first document.
 3. The answers go back to the texts, and every window that has an earlier document is cut out.
 
 Texts are shuffled once, into shards of a few megabytes. A shard sends each distinct anchor or
@@ -46,7 +47,7 @@ _LAST_ID = np.iinfo(np.int64).max
 
 _ANCHORS = "shard int, bucket int, anchors array<int>, counts array<int>"
 _VERDICTS = "shard int, bucket int, verdicts array<tinyint>"
-_SEGMENTS = "shard int, bucket int, doc_ids array<long>, lanes array<tinyint>, segments binary"
+_SEGMENTS = "shard int, bucket int, doc_ids array<long>, routes array<int>, segments binary"
 _MASKS = "shard int, bucket int, masks array<int>"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
@@ -145,7 +146,7 @@ class _Search:
 
     def list_segments(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
         asked = _Candidates(_Shard(rows, self), _received(answers, "verdicts"), self)
-        table = _ask(rows, asked.routes, doc_ids=asked.doc_ids, lanes=asked.routes.astype(np.int8))
+        table = _ask(rows, asked.routes, doc_ids=asked.doc_ids, routes=asked.routes.astype(np.int32))
         packer, bounds = zstandard.ZstdCompressor(1), arrays.run_offsets(asked.routes >> 32)
         packed = [packer.compress(asked.strings[a:b].tobytes()) for a, b in pairwise(bounds)]
         return table.append_column("segments", pa.array(packed, pa.binary()))
@@ -156,13 +157,16 @@ class _Search:
         doc_ids, offsets = arrays.list_parts(questions["doc_ids"])
         distinct = _Distinct(strings, doc_ids)
 
-        # Equal windows share a lane too, so a bucket divides into several small suffix arrays.
-        lanes = arrays.list_parts(questions["lanes"])[0][distinct.samples].astype(np.int64) + 128
-        parts = lanes * math.ceil(len(lanes) / _SEGMENTS_PER_ARRAY) >> 8
-        masks = np.empty(len(parts), np.int32)
+        # Equal windows share their whole route. So a string that is alone on its route has no match
+        # to find, and the others divide into several small suffix arrays.
+        routes = arrays.list_parts(questions["routes"])[0][distinct.samples]
+        _, group, sizes = np.unique(routes, return_inverse=True, return_counts=True)
+        rivals = np.flatnonzero(sizes[group] > 1)
+        parts = np.cumsum(sizes * (sizes > 1))[group[rivals]] // _SEGMENTS_PER_ARRAY
+        masks = np.zeros(len(routes), np.int32)
         with bwt.PassFiles(self.folder).opened() as files:
             for part in np.unique(parts):
-                chosen = np.flatnonzero(parts == part)
+                chosen = rivals[parts == part]
                 collection = strings[distinct.samples[chosen]]
                 masks[chosen] = self._repeated_windows(collection, distinct.doc_ids[chosen], files)
         return _answer(questions, "masks", distinct.spread(masks), offsets)
@@ -330,7 +334,7 @@ def _string_hashes(strings: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _ask(rows: pa.Table, routes: np.ndarray, **columns: np.ndarray) -> pa.Table:
+def _ask(rows: pa.Table, routes: np.ndarray, /, **columns: np.ndarray) -> pa.Table:
     """One row for each bucket in the sorted `routes`, with its stretch of each column."""
     buckets = (routes >> 32).astype(np.int32)
     offsets = arrays.run_offsets(buckets)
