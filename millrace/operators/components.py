@@ -5,12 +5,16 @@ merges every node into the neighbour with the least hash, which shrinks the grap
 factor whatever its shape. So the passes get ever smaller, and even a long chain takes few.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.skew import MeasuredTable
 from millrace.session import save_temporary
 
+_EDGES_PER_TASK = 200_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between the numbers `a` and `b`: each linked `node` and its `component`.
@@ -18,12 +22,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after one of its nodes. A node that is only linked to itself gets no row.
     """
     passes: list[MeasuredTable] = []
-    edges = _simplified(edges)
-    while (leaders := MeasuredTable.of(_leaders(edges, seed=len(passes)))).n_rows:
+    # A checkpoint would keep Spark's size estimate, whose digits triple with each pass of joins.
+    edges = save_temporary(_simplified(edges))
+    while n_edges := edges.count():
+        # The graph soon gets tiny, and then a file for each shuffle task would be most of the cost.
+        tasks = math.ceil(n_edges / _EDGES_PER_TASK)
+        leaders = MeasuredTable.of(_leaders(edges, seed=len(passes)).coalesce(tasks))
         passes.append(leaders)
-        edges = _simplified(_renamed(_renamed(edges, "a", leaders), "b", leaders))
+        merged = _renamed(_renamed(edges, "a", leaders), "b", leaders)
+        edges = save_temporary(_simplified(merged).coalesce(tasks))
     if not passes:
-        return leaders.rows
+        return edges.toDF("node", "component")
 
     # Follow the merges back from the smallest graph to the original one.
     resolved = passes.pop()
@@ -33,9 +42,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    # A checkpoint would keep Spark's size estimate, whose digits triple with each pass of joins.
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return save_temporary(ordered.where(F.col("a") != F.col("b")).distinct())
+    return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
