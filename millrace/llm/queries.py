@@ -4,14 +4,9 @@ Every query takes a session and the folder that holds `documents`, `embeddings`,
 `benchmark`. Where an operator's output is bulky, the query reports sizes and digests of it.
 """
 
-import zlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import list_parts
 from millrace.llm.contamination import flag_leaks
 from millrace.llm.documents import KEY, in_fold, read_table, row_key
 from millrace.llm.language import LanguageFilters, fit_language_filters, identify_languages
@@ -23,7 +18,7 @@ from millrace.llm.search import top_k
 from millrace.llm.secrets import PATTERNS, scan_secrets
 from millrace.llm.simhash import near_duplicate_groups
 from millrace.llm.subwords import SubwordEncoder, tokenizer_path
-from millrace.llm.token_files import read_token_files, write_token_files
+from millrace.llm.token_files import digest_token_files, write_token_files
 from millrace.llm.unigrams import count_words, unigram_scores
 from millrace.session import new_work_folder, save_temporary
 
@@ -142,15 +137,4 @@ def export_tokens(documents: DataFrame, folder: str | None = None) -> DataFrame:
     spark = documents.sparkSession
     folder = folder or new_work_folder(spark)
     write_token_files(documents, folder, SubwordEncoder(spark, tokenizer_path(VOCABULARY)), END_ID)
-
-    def checksums(lists: pa.Array) -> pa.Array:
-        ids, offsets = list_parts(lists)
-        sums = [zlib.crc32(ids[start:end].astype("<u4")) for start, end in pairwise(offsets)]
-        return pa.array(sums, pa.int64())
-
-    return read_token_files(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(checksums, "long")("ids").alias("ids_crc32"),
-    )
+    return digest_token_files(spark, folder)

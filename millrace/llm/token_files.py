@@ -8,13 +8,14 @@ where its record begins in the file of its `shard`, and `start` counts the ids b
 """
 
 import uuid
+import zlib
 from collections.abc import Iterator
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.llm import arrays
@@ -25,7 +26,8 @@ from millrace.operators.skew import shuffle_tasks
 from millrace.session import save_temporary
 from millrace.sources.paths import SharedPath
 
-_INDEX = "doc_id long, start long, n_tokens long, shard int, offset long, id_bytes int"
+_PLACE = "doc_id long, start long"
+_INDEX = f"{_PLACE}, n_tokens long, shard int, offset long, id_bytes int"
 
 
 def write_token_files(
@@ -67,14 +69,37 @@ def read_token_files(
     With `shuffle_seed` the rows come in a random order that the seed fixes. Only the index is
     shuffled for that; each record is then fetched from its offset.
     """
+    order = F.col("start") if shuffle_seed is None else F.xxhash64("start", F.lit(shuffle_seed))
+    index, records = _open(spark, folder, order)
+    return index.mapInArrow(lambda rows: _read(rows, records), f"{_PLACE}, ids array<int>")
+
+
+def digest_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read every record back, for its `doc_id`, `start`, `n_tokens` and `ids_crc32`.
+
+    That is the CRC-32 of its ids as little-endian 32-bit integers, however they are stored. The
+    ids themselves never leave the task that reads them.
+    """
+    index, records = _open(spark, folder, F.col("start"))
+    layout = f"{_PLACE}, n_tokens long, ids_crc32 long"
+    return index.mapInArrow(lambda rows: map(_digests, _read(rows, records)), layout)
+
+
+def _open(spark: SparkSession, folder: str, order: Column) -> tuple[DataFrame, str]:
+    """The index in the given order, and the URI of the records."""
     root = SharedPath(spark, folder)
-    records = (root / "records").uri()
     index = spark.read.schema(_INDEX).parquet(str(root / "index"))
-    order = F.col("start") if shuffle_seed is None else F.xxhash64("start", F.lit(shuffle_seed))
+    ordered = index.repartitionByRange(shuffle_tasks(index), order).sortWithinPartitions(order)
+    return ordered, (root / "records").uri()
+
+
+def _digests(records: pa.RecordBatch) -> pa.RecordBatch:
+    ids, offsets = arrays.list_parts(records["ids"])
+    checksums = [zlib.crc32(ids[start:end].astype("<u4")) for start, end in pairwise(offsets)]
     return (
-        index.repartitionByRange(shuffle_tasks(index), order)
-        .sortWithinPartitions(order)
-        .mapInArrow(lambda rows: _read(rows, records), "doc_id long, start long, ids array<int>")
+        records.drop_columns("ids")
+        .append_column("n_tokens", pa.array(np.diff(offsets)))
+        .append_column("ids_crc32", pa.array(checksums, pa.int64()))
     )
 
 
