@@ -120,21 +120,22 @@ def _verdicts(documents: DataFrame, benchmark: DataFrame, rule: Rule) -> Measure
 def _seed_filter(items: DataFrame) -> np.ndarray:
     n_seeds = items.agg(F.sum(F.size("seeds"))).first()[0] or 1
     n_bytes = min(1 << math.ceil(math.log2(n_seeds * _FILTER_BYTES_PER_SEED)), MAX_FILTER_BYTES)
+    n_blocks = max(n_bytes // 8, 1)
 
     def fill(batches: Batches) -> np.ndarray:
-        bits = np.zeros(n_bytes, np.uint8)
+        blocks = np.zeros(n_blocks, np.uint64)
         for batch in batches:
             seeds = arrays.list_parts(batch["seeds"])[0].view(np.uint64)
-            np.bitwise_or.at(bits, *_filter_bits(seeds, n_bytes))
-        return bits
+            np.bitwise_or.at(blocks, *_filter_bits(seeds, n_blocks))
+        return blocks
 
-    return reduce_arrays(items.select("seeds"), fill, np.bitwise_or, np.zeros(n_bytes, np.uint8))
+    return reduce_arrays(items.select("seeds"), fill, np.bitwise_or, np.zeros(n_blocks, np.uint64))
 
 
-def _filter_bits(seeds: np.ndarray, n_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The byte of the filter that each seed belongs to, and its two bits in that byte."""
-    choice = (seeds >> 58).astype(np.uint8)
-    return (seeds >> 32 & n_bytes - 1).view(np.int64), 1 << (choice & 7) | 1 << (choice >> 3)
+def _filter_bits(seeds: np.ndarray, n_blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit block of the filter that each seed belongs to, and its four bits in that block."""
+    bits = np.bitwise_or.reduce([1 << (seeds >> shift & 63) for shift in (40, 46, 52, 58)])
+    return (seeds >> 16 & n_blocks - 1).view(np.int64), bits
 
 
 def _probes(items: DataFrame, seeds: DataFrame, rule: Rule) -> DataFrame:
