@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
 from millrace.llm import arrays
 
@@ -24,6 +23,9 @@ BRANCHES = 16
 _FADING = 0.25
 _MAX_LOGIT = 30
 
+# How many tokens are computed at a time. It changes no result.
+_BLOCK_TOKENS = 4096
+
 
 @dataclass(frozen=True, eq=False)
 class Tree:
@@ -122,90 +124,137 @@ def initial_weights(tree: Tree, width: int, seed: int) -> np.ndarray:
     return flat
 
 
+class _Attention:
+    """The attention layer on a few windows, few enough for all its arrays to stay in cache."""
+
+    def __init__(self, weights: Weights, tokens: np.ndarray, visibility: np.ndarray) -> None:
+        self._weights = weights
+        self._inputs = inputs = weights.embeddings.take(tokens, axis=0)
+        self._queries = (_flat(inputs) @ weights.query).reshape(inputs.shape)
+        self._shares = shares = _bounded_exp(self._queries @ inputs.mT)
+        shares *= visibility
+        shares /= _last_axis_sums(shares)
+        self._attended = _flat(shares @ inputs)
+
+    def write_states(self, states: np.ndarray) -> None:
+        np.matmul(self._attended, self._weights.value, out=states)
+        states += _flat(self._inputs)
+
+    def backward(self, d_states: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The gradients of the inputs, the query matrix and the value matrix."""
+        weights, inputs, shares = self._weights, self._inputs, self._shares
+        d_attended = (d_states @ weights.value.T).reshape(inputs.shape)
+        d_logits = d_attended @ inputs.mT
+        d_logits -= _last_axis_sums(d_logits * shares)
+        d_logits *= shares
+        d_queries = _flat(d_logits @ inputs)
+        d_inputs = d_queries @ weights.query.T
+        d_inputs += d_states
+        d_inputs += _flat(shares.mT @ d_attended)
+        d_inputs += _flat(d_logits.mT @ self._queries)
+        return d_inputs, _flat(inputs).T @ d_queries, self._attended.T @ d_states
+
+
+class _Softmaxes:
+    """The softmax for some tokens at some nodes of the tree, with a column for each such step.
+
+    Of the rows of `hidden`, those from `bounds[i, b]` to `bounds[i, b + 1]` take branch `b` at the
+    node whose weights are `branches[i]`.
+    """
+
+    def __init__(self, branches: np.ndarray, bounds: np.ndarray, hidden: np.ndarray) -> None:
+        steps = arrays.offsets_of(bounds[:, -1] - bounds[:, 0]).tolist()
+        token_spans = map(slice, bounds[:, 0].tolist(), bounds[:, -1].tolist())
+        self._visits = list(zip(branches, token_spans, map(slice, steps, steps[1:])))
+        self._hidden = hidden
+        logits = np.empty((BRANCHES, steps[-1]), hidden.dtype)
+        for branch, tokens, columns in self._visits:
+            np.matmul(branch, hidden[tokens].T, out=logits[:, columns])
+        self._odds = _bounded_exp(logits)
+        self._totals = self._odds.sum(axis=0)
+        row_starts = np.tile(np.arange(BRANCHES) * steps[-1], len(bounds))
+        self._taken = row_starts.repeat(np.diff(bounds).ravel()) + np.arange(steps[-1])
+
+    def add_log_probabilities(self, sums: np.ndarray) -> None:
+        logs = np.log(self._odds.take(self._taken) / self._totals)
+        for _, tokens, steps in self._visits:
+            sums[tokens] += logs[steps]
+
+    def backward(self, d_hidden: np.ndarray) -> list[np.ndarray]:
+        """Add to the gradient of `hidden`, and return that of each node. This spends the odds."""
+        errors = np.multiply(self._odds, 1 / self._totals, out=self._odds)
+        errors.ravel()[self._taken] -= 1
+        for branch, tokens, steps in self._visits:
+            d_hidden[tokens] += errors[:, steps].T @ branch
+        return [errors[:, steps] @ self._hidden[tokens] for _, tokens, steps in self._visits]
+
+
 class Forward:
-    """One batch of windows run through the network, with what its gradients will need."""
+    """One batch of windows run through the network, block by block."""
 
     def __init__(self, weights: Weights, edges: np.ndarray, windows: Windows) -> None:
-        self._weights, self._windows = weights, windows
-        context, width = windows.inputs.shape[1], len(weights.query)
+        self._weights, self._edges, self._windows = weights, edges, windows
+        (n_windows, context), width = windows.inputs.shape, len(weights.query)
         distance = np.subtract.outer(np.arange(context), np.arange(context))
         visibility = np.where(distance >= 0, np.exp(-_FADING * distance), 0).astype(np.float32)
-
-        self._inputs = inputs = weights.embeddings.take(windows.inputs, axis=0)
-        self._queries = (inputs.reshape(-1, width) @ weights.query).reshape(inputs.shape)
-        self._attention = attention = _bounded_exp(self._queries @ inputs.mT)
-        attention *= visibility
-        attention /= _last_axis_sums(attention)
-        self._attended = (attention @ inputs).reshape(-1, width)
-        states = self._attended @ weights.value
-        states += inputs.reshape(-1, width)
+        states = np.empty((n_windows, context, width), weights.query.dtype)
+        self._layers, size = [], max(_BLOCK_TOKENS // context, 1)
+        for start in range(0, n_windows, size):
+            block = slice(start, start + size)
+            layer = _Attention(weights, windows.inputs[block], visibility)
+            layer.write_states(_flat(states[block]))
+            self._layers.append((block, layer))
 
         # Sorted by leaf, the tokens that pass through any one node of the tree are adjacent.
         scored = np.flatnonzero(windows.is_scored)
         targets = windows.targets.ravel()[scored]
         self._positions = scored[np.argsort(targets, kind="stable")]
-        self._hidden = np.maximum(states.take(self._positions, axis=0), 0)
+        self._hidden = _flat(states).take(self._positions, axis=0)
+        self._hidden.clip(0, np.inf, out=self._hidden)
         self._hidden[:, 0] = 1
-        self._descend(arrays.offsets_of(np.bincount(targets, minlength=edges[-1, -1])), edges)
+        before = arrays.offsets_of(np.bincount(targets, minlength=edges[-1, -1]))
+        self._nodes = np.flatnonzero(before[edges[:, -1]] > before[edges[:, 0]])
+        self._bounds = before[edges[self._nodes]]
 
     def log_probabilities(self) -> np.ndarray:
         """The natural log of each scored target's probability, in the shape of the windows."""
-        steps = np.log(self._odds.ravel()[self._taken])
-        positions = np.concatenate([self._positions[tokens] for _, tokens, _ in self._visits])
+        sums = np.zeros(len(self._hidden), self._hidden.dtype)
+        for _, softmaxes in self._descents():
+            softmaxes.add_log_probabilities(sums)
         shape = self._windows.inputs.shape
-        return np.bincount(positions, steps, math.prod(shape)).reshape(shape)
+        return np.bincount(self._positions, sums, math.prod(shape)).reshape(shape)
 
     def gradients(self) -> list[tuple[np.ndarray | slice, np.ndarray]]:
         """For each part of the weights: the rows that the total loss depends on, and how."""
-        weights, inputs, attention = self._weights, self._inputs, self._attention
-        flat_shape = self._attended.shape
-        errors = self._odds.copy()
-        errors.ravel()[self._taken] -= 1
-        d_branches = np.empty((len(self._nodes), *weights.branches.shape[1:]), errors.dtype)
-        d_hidden = np.zeros_like(self._hidden)
-        for d_branch, (branch, tokens, steps) in zip(d_branches, self._visits):
-            np.matmul(errors[:, steps], self._hidden[tokens], out=d_branch)
-            d_hidden[tokens] += errors[:, steps].T @ branch
-        d_hidden *= self._hidden > 0
+        tokens, hidden = self._windows.inputs, self._hidden
+        width, dtype = hidden.shape[1], hidden.dtype
+        # One more row stays zero, for the positions that are not scored.
+        d_hidden = np.zeros((len(hidden) + 1, width), dtype)
+        d_branches = np.zeros((len(self._nodes), BRANCHES, width), dtype)
+        for visited, softmaxes in self._descents():
+            d_branches[visited] += softmaxes.backward(d_hidden)
+        d_hidden[:-1] *= hidden > 0
         d_hidden[:, 0] = 0
-        d_states = np.zeros(flat_shape, errors.dtype)
-        d_states[self._positions] = d_hidden
-
-        d_attended = (d_states @ weights.value.T).reshape(inputs.shape)
-        d_logits = d_attended @ inputs.mT
-        d_logits -= _last_axis_sums(d_logits * attention)
-        d_logits *= attention
-        d_queries = (d_logits @ inputs).reshape(flat_shape)
-        d_inputs = d_queries @ weights.query.T
-        d_inputs += d_states
-        d_inputs += (attention.mT @ d_attended).reshape(flat_shape)
-        d_inputs += (d_logits.mT @ self._queries).reshape(flat_shape)
-
-        used, which = arrays.distinct_values(pa.array(self._windows.inputs.ravel()))
-        which = which.astype(np.intp)
-        d_embeddings = np.array([np.bincount(which, column) for column in d_inputs.T], errors.dtype)
-        return [
-            (used.to_numpy(), d_embeddings.T),
-            (slice(None), inputs.reshape(flat_shape).T @ d_queries),
-            (slice(None), self._attended.T @ d_states),
-            (self._nodes, d_branches),
-        ]
-
-    def _descend(self, tokens_before: np.ndarray, edges: np.ndarray) -> None:
-        """The softmax at every node that a target's path crosses, with a column for each step."""
-        self._nodes = np.flatnonzero(tokens_before[edges[:, -1]] > tokens_before[edges[:, 0]])
-        bounds = tokens_before[edges[self._nodes]]
-        steps = arrays.offsets_of(bounds[:, -1] - bounds[:, 0]).tolist()
-        token_spans = map(slice, bounds[:, 0].tolist(), bounds[:, -1].tolist())
-        branches = self._weights.branches[self._nodes]
-        self._visits = list(zip(branches, token_spans, map(slice, steps, steps[1:])))
-        logits = np.empty((BRANCHES, steps[-1]), self._hidden.dtype)
-        for branch, tokens, columns in self._visits:
-            np.matmul(branch, self._hidden[tokens].T, out=logits[:, columns])
-        self._odds = _bounded_exp(logits)
-        self._odds /= self._odds.sum(axis=0)
-        row_starts = np.tile(np.arange(BRANCHES) * steps[-1], len(bounds))
-        self._taken = row_starts.repeat(np.diff(bounds).ravel()) + np.arange(steps[-1])
+        rows = np.full(tokens.shape, len(hidden))
+        rows.ravel()[self._positions] = np.arange(len(hidden))
+
+        d_inputs, d_query, d_value = np.empty((width, *tokens.shape), dtype), 0, 0
+        for block, layer in self._layers:
+            of_inputs, of_query, of_value = layer.backward(d_hidden.take(rows[block].ravel(), 0))
+            d_inputs[:, block] = of_inputs.T.reshape(width, -1, tokens.shape[1])
+            d_query, d_value = d_query + of_query, d_value + of_value
+        used, which = _distinct(tokens.ravel(), self._edges[-1, -1])
+        d_embeddings = np.array([np.bincount(which, column.ravel()) for column in d_inputs], dtype)
+        changed = used, slice(None), slice(None), self._nodes
+        return list(zip(changed, (d_embeddings.T, d_query, d_value, d_branches)))
+
+    def _descents(self) -> Iterator[tuple[np.ndarray, _Softmaxes]]:
+        """For each block of tokens: which of the batch's nodes it visits, and their softmaxes."""
+        for start in range(0, len(self._hidden), _BLOCK_TOKENS):
+            bounds = self._bounds.clip(start, start + _BLOCK_TOKENS)
+            visited = np.flatnonzero(bounds[:, -1] > bounds[:, 0])
+            branches = self._weights.branches[self._nodes[visited]]
+            yield visited, _Softmaxes(branches, bounds[visited], self._hidden)
 
 
 def adagrad_step(weights: Weights, squares: Weights, forward: Forward, rate: float) -> None:
@@ -219,6 +268,17 @@ def _shapes(edges: np.ndarray, width: int) -> list[tuple[int, ...]]:
     return [(edges[-1, -1], width), (width, width), (width, width), (len(edges), BRANCHES, width)]
 
 
+def _flat(values: np.ndarray) -> np.ndarray:
+    return values.reshape(-1, values.shape[-1])
+
+
+def _distinct(tokens: np.ndarray, n_leaves: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct tokens, and each token's place among them."""
+    used, places = np.flatnonzero(np.bincount(tokens) > 0), np.empty(n_leaves, np.intp)
+    places[used] = np.arange(len(used))
+    return used, places.take(tokens)
+
+
 def _bounded_exp(logits: np.ndarray) -> np.ndarray:
     return np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
 
@@ -226,4 +286,4 @@ def _bounded_exp(logits: np.ndarray) -> np.ndarray:
 def _last_axis_sums(values: np.ndarray) -> np.ndarray:
     """Each row's sum in all its places. A matrix product is the fastest way for short rows."""
     width = values.shape[-1]
-    return (values.reshape(-1, width) @ np.ones((width, width), values.dtype)).reshape(values.shape)
+    return (_flat(values) @ np.ones((width, width), values.dtype)).reshape(values.shape)

@@ -24,6 +24,7 @@ from millrace.session import new_work_folder, save_temporary
 
 RECIPE = Recipe(weights=(5, 2, 1), budget=1.0, max_repeats=3)
 VOCABULARY = "byte_bpe_50k.json"
+VOCABULARY_AS_RANKS = "byte_bpe_50k.tiktoken"
 END_ID = 2
 MIN_QUALITY = 0.7
 
@@ -96,7 +97,7 @@ def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents, held_out = read_table(spark, sf_dir, "documents"), in_fold(2, 7)
     baseline = unigram_scores(documents, count_words(documents.where(~held_out)))
 
-    encoder = SubwordEncoder(spark, tokenizer_path(VOCABULARY))
+    encoder = SubwordEncoder(spark, tokenizer_path(VOCABULARY_AS_RANKS))
     ids = subword_ids(encoder).alias("ids")
     encoded = save_temporary(documents.select("doc_id", *row_key(), ids))
     model = fit_language_model(encoded.where(~held_out), encoder.vocabulary_size)

@@ -1,14 +1,19 @@
-"""Encoding texts as subword ids with a ready-made vocabulary of the `tokenizers` library."""
+"""Encoding texts as subword ids with a ready-made vocabulary."""
 
 import json
 import os
+import re
 import string
-from itertools import pairwise
+from base64 import b64decode
+from collections.abc import Callable
+from functools import partial
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from millrace.llm import arrays
@@ -19,6 +24,11 @@ _MEMO_ENTRY_BYTES = 130
 
 _PIECES_PER_CALL = 256
 
+# How byte-level vocabularies split a text before merging. A file of ranks doesn't state it.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+_Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in `folder`, by default the one in `TOKENIZER_DIR`."""
@@ -26,40 +36,69 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class SubwordEncoder:
-    """A tokenizer that travels to the tasks, so its file need not be on the executors."""
+    """A tokenizer that travels to the tasks, so its file need not be on the executors.
+
+    The file is a `.json` definition for the `tokenizers` library, or `.tiktoken` ranks.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        definition = Path(path).read_text(encoding="utf-8")
-        self.vocabulary_size = Tokenizer.from_str(definition).get_vocab_size()
-        self._shared = spark.sparkContext.broadcast({"definition": definition})
+        content = Path(path).read_text(encoding="utf-8")
+        self._load = _from_ranks if path.endswith(".tiktoken") else _from_definition
+        self.vocabulary_size, _ = self._load(content)
+        self._shared = spark.sparkContext.broadcast({"content": content})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of whole texts, with no special tokens added, and the offsets of each text's."""
         # A worker keeps a broadcast value between tasks, and with it what is stored in there.
         shared = self._shared.value
-        if "loaded" not in shared:
-            shared["loaded"] = _LoadedTokenizer(shared["definition"])
-        return shared["loaded"].encode(texts)
-
-
-class _LoadedTokenizer:
-    """Gives the library's ids, but for a byte-level vocabulary encodes each distinct word once."""
-
-    def __init__(self, definition: str) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._is_divisible = _is_plain_byte_level(json.loads(definition))
-        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
-        self._token_bytes = np.array([len(token or "") for token in tokens])
+        if "encode" not in shared:
+            _, shared["encode"] = self._load(shared["content"])
+        return shared["encode"](texts)
+
+
+def _from_ranks(content: str) -> tuple[int, _Encode]:
+    ranks = {b64decode(token): int(rank) for token, rank in map(str.split, content.splitlines())}
+    encoding = Encoding("ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def encode_pieces(pieces: np.ndarray) -> list[int]:
+        return list(chain.from_iterable(map(encoding.encode_ordinary, map(bytes.decode, pieces))))
+
+    return len(ranks), _ByPiece(encode_pieces, list(map(len, sorted(ranks, key=ranks.get)))).encode
+
+
+def _from_definition(content: str) -> tuple[int, _Encode]:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(content)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    size = tokenizer.get_vocab_size()
+    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+
+    def encode_whole(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = [encoded.ids for encoded in encode(texts.to_pylist())]
+        return arrays.list_parts(pa.array(ids, pa.list_(pa.uint32())))
+
+    def encode_pieces(pieces: np.ndarray) -> list[int]:
+        # Few long inputs are faster, so pieces are joined wherever the pattern parts them again.
+        runs = re.sub(rb"\xff(?= [A-Za-z0-9])", b"", b"\xff".join(pieces)).split(b"\xff")
+        return encode([list(map(bytes.decode, runs))], is_pretokenized=True)[0].ids
+
+    if not _is_plain_byte_level(json.loads(content)):
+        return size, encode_whole
+    token_bytes = [len(tokenizer.id_to_token(number) or "") for number in range(size)]
+    return size, _ByPiece(encode_pieces, token_bytes).encode
+
+
+class _ByPiece:
+    """Gives a byte-level tokenizer's own ids, but asks it about each distinct word only once."""
+
+    def __init__(self, encode_pieces: Callable[[np.ndarray], list], token_bytes: list[int]) -> None:
+        self._encode_pieces = encode_pieces
+        self._token_bytes = np.array(token_bytes)
         self._memo: dict[bytes, bytes] = {}
         self._memo_bytes = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if not self._is_divisible:
-            encoded = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-            return arrays.list_parts(pa.array([e.ids for e in encoded], pa.list_(pa.uint32())))
         data, offsets = arrays.text_parts(texts)
         cuts = _safe_cuts(data, offsets)
         pieces, which = arrays.distinct_values(arrays.binary_array(data, cuts))
@@ -77,10 +116,7 @@ class _LoadedTokenizer:
         return found
 
     def _encode_new(self, pieces: np.ndarray) -> list[bytes]:
-        (encoded,) = self._tokenizer.encode_batch_fast(
-            [list(map(bytes.decode, pieces))], is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(encoded.ids, np.uint32)
+        ids = np.array(self._encode_pieces(pieces), np.uint32)
         piece_starts = arrays.offsets_of(list(map(len, pieces)))
         bounds = 4 * np.searchsorted(arrays.offsets_of(self._token_bytes[ids]), piece_starts)
         content = ids.tobytes()

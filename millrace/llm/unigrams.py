@@ -10,18 +10,20 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm import arrays
 from millrace.llm.documents import KEY, row_key
 from millrace.llm.tasks import Batches, per_text
+from millrace.operators.records import stack
 from millrace.session import save_temporary
 
 END = ""
 
 _COUNTED_BYTES = 16 << 20
 _MAX_COMMON_WORD_BYTES = 64
+_BANDS_PER_DOUBLING = 8
 
 
 def count_words(documents: DataFrame) -> DataFrame:
@@ -34,43 +36,48 @@ def unigram_scores(documents: DataFrame, counts: DataFrame, n_common: int = 200_
     """For each distinct `KEY`: `n_tokens`, `n_known`, `train_tokens` and the log10 `base_score`.
 
     A token that `counts` has c times has the probability (c + 1) / (N + V + 1), with N counted
-    tokens and V distinct ones. The `n_common` most frequent short words are broadcast, which takes
+    tokens and V distinct ones. Up to `n_common` frequent short words are broadcast, which takes
     the hot keys out of the join that all other words go through. It doesn't change the result.
     """
     word, n = F.col("word"), F.col("n")
     totals = counts.agg(F.sum(n), F.count("*"), F.sum(F.when(word == END, n))).first()
     n_counted, n_distinct, n_ends = (total or 0 for total in totals)
-    short = counts.where(F.octet_length(word) <= _MAX_COMMON_WORD_BYTES)
-    table = short.orderBy(n.desc(), word).limit(n_common).toArrow()
-    common = documents.sparkSession.sparkContext.broadcast(table)
+    common = documents.sparkSession.sparkContext.broadcast(_common_words(counts, n_common))
 
     part = per_text(
         lambda texts: _score_common(texts, common.value),
         "n_words long, n_known long, log_counts double, others array<string>",
     )
-    parts = save_temporary(
-        documents.select(*row_key(), part.alias("part")).select(*KEY, "part.*").dropDuplicates(KEY)
-    )
+    parts = save_temporary(documents.select(*row_key(), part.alias("part")).select(*KEY, "part.*"))
     of_others = (
         parts.select(*KEY, F.explode("others").alias("word"))
         .join(counts, "word")
-        .select(*KEY, F.lit(0), F.lit(1), F.log10(n + 1))
+        .select(*KEY, F.lit(1).alias("n_known"), F.log10(n + 1).alias("log_counts"))
     )
-    n_tokens = F.sum("n_words") + 1
-    log_counts = F.sum("log_counts") + math.log10(n_ends + 1)
-    return (
-        parts.drop("others")
-        .union(of_others)
-        .groupBy(*KEY)
-        .agg(
-            n_tokens.alias("n_tokens"),
-            (F.sum("n_known") + int(n_ends > 0)).alias("n_known"),
-            F.lit(n_counted).cast("long").alias("train_tokens"),
-            (log_counts - n_tokens * math.log10(n_counted + n_distinct + 1)).alias("base_score"),
-        )
+
+    def per_copy(name: str) -> Column:
+        return F.sum(name) / F.count("n_words")
+
+    n_tokens = per_copy("n_words").cast("long") + 1
+    log_counts = per_copy("log_counts") + math.log10(n_ends + 1)
+    return stack(parts.drop("others"), of_others).groupBy(*KEY).agg(
+        n_tokens.alias("n_tokens"),
+        (per_copy("n_known").cast("long") + int(n_ends > 0)).alias("n_known"),
+        F.lit(n_counted).cast("long").alias("train_tokens"),
+        (log_counts - n_tokens * math.log10(n_counted + n_distinct + 1)).alias("base_score"),
     )
 
 
+def _common_words(counts: DataFrame, limit: int) -> pa.Table:
+    """At most `limit` short words, from the top bands of a histogram of their log counts."""
+    short = counts.where(F.octet_length("word") <= _MAX_COMMON_WORD_BYTES)
+    band = F.floor(_BANDS_PER_DOUBLING * F.log2("n"))
+    for too_low, n_words in sorted(short.groupBy(band).count().collect(), reverse=True):
+        if (limit := limit - n_words) < 0:
+            return short.where(band > too_low).toArrow()
+    return short.toArrow()
+
+
 def _partial_counts(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield pa.record_batch({"word": [END], "n": [len(batch)]})

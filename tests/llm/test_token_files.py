@@ -66,6 +66,13 @@ def test_the_encoder_gives_the_librarys_ids(spark, vocabulary):
     assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == library_ids(texts, vocabulary)
 
 
+def test_a_file_of_ranks_gives_the_same_ids(spark):
+    texts = [text or "" for _, text in odd_rows(2000)]
+    encoder = SubwordEncoder(spark, tokenizer_path(queries.VOCABULARY_AS_RANKS))
+    ids, offsets = encoder.encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == library_ids(texts)
+
+
 def test_the_query_describes_the_librarys_ids(spark, small_sample):
     rows = sorted(read_table(spark, small_sample, "documents").select("doc_id", "text").collect())
     records = [[*ids, 2] for ids in library_ids(row.text for row in rows)]
