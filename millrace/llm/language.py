@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm import arrays
 from millrace.llm.hashing import ngram_hashes, padded_code_points
-from millrace.llm.tasks import Batches, per_text, reduce_arrays
+from millrace.llm.tasks import Batches, per_text, reduce_arrays, use_small_batches
 from millrace.session import save_temporary
 
 UNDETERMINED = "und"
@@ -27,6 +27,9 @@ MAX_LANGUAGES = 256
 _SLOTS_PER_GRAM = 8
 _SPACE = ord(" ")
 
+# Working arrays here have several numbers for every character, so slices are smaller than usual.
+_SLICE_BYTES = 1 << 19
+
 # An odd multiplier for each probe of the filters.
 _PROBE_MULTIPLIERS = np.array([0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 
@@ -61,6 +64,7 @@ def fit_language_filters(
     rule keeps out quotations and mislabelled texts. The first bounds the filters whatever the
     corpus: by default at 4 MB for eight languages. More than `MAX_LANGUAGES` are refused.
     """
+    use_small_batches(labelled.sparkSession)
     gram_lengths = tuple(gram_lengths)
     counts = save_temporary(
         labelled.select("lang", "text")
@@ -125,7 +129,7 @@ def _guess(documents: DataFrame, filters: LanguageFilters) -> Column:
         score = np.where(has_letter & (n_grams > 0), share.clip(0, 1), 0.0)
         return arrays.struct_array(lang_pred=pa.array(names).take(best), score=score)
 
-    return per_text(guess, "lang_pred string, score double")
+    return per_text(guess, "lang_pred string, score double", _SLICE_BYTES)
 
 
 def _count_hits(
@@ -147,7 +151,7 @@ def _count_grams(batches: Batches, gram_lengths: Sequence[int]) -> Iterator[pa.R
     for batch in batches:
         for language in batch["lang"].unique():
             in_language = batch["text"].filter(pc.equal(batch["lang"], language))
-            for texts in arrays.text_slices(in_language):
+            for texts in arrays.text_slices(in_language, _SLICE_BYTES):
                 for grams, _ in ngram_hashes(*_letters(texts), gram_lengths):
                     distinct, n = np.unique(grams.view(np.int32), return_counts=True)
                     yield pa.record_batch(

@@ -7,21 +7,36 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import text_slices
+from millrace.llm.arrays import SLICE_BYTES, text_slices
 
 Batches = Iterable[pa.RecordBatch]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
 _FAN_IN = 8
 
 
-def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+def use_small_batches(spark: SparkSession) -> None:
+    """Bound the Arrow batches that Python workers get, unless the session has its own bound.
+
+    Spark's default suits narrow rows. A batch of whole texts is held several times over, in the
+    executor and in its worker, outside the memory that Spark accounts for.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
+def per_text(
+    compute: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
+) -> Column:
     """The column that `compute` derives from bounded slices of `text`, with nulls as empty."""
+    use_small_batches(SparkSession.active())
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in text_slices(texts)])
+        return pa.concat_arrays([compute(part) for part in text_slices(texts, slice_bytes)])
 
     return F.arrow_udf(apply, result_type)("text")
 

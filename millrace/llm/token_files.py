@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from millrace.llm import arrays
 from millrace.llm.framing import FRAME_BYTES, frame, unframe
 from millrace.llm.subwords import SubwordEncoder
-from millrace.llm.tasks import Batches, open_folder
+from millrace.llm.tasks import Batches, open_folder, use_small_batches
 from millrace.operators.skew import shuffle_tasks
 from millrace.session import save_temporary
 from millrace.sources.paths import SharedPath
@@ -42,6 +42,7 @@ def write_token_files(
     root = SharedPath(documents.sparkSession, folder)
     if root.exists():
         raise FileExistsError(f"{folder} already exists")
+    use_small_batches(documents.sparkSession)
     records = (root / "records").uri()
     id_type = np.dtype("<u2" if max(encoder.vocabulary_size - 1, end_id) < 1 << 16 else "<u4")
 
