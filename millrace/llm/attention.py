@@ -24,7 +24,7 @@ _FADING = 0.25
 _MAX_LOGIT = 30
 
 # How many tokens are computed at a time. It changes no result.
-_BLOCK_TOKENS = 4096
+_BLOCK_TOKENS = 8192
 
 
 @dataclass(frozen=True, eq=False)
@@ -90,13 +90,13 @@ class Windows(NamedTuple):
         columns = np.arange(context)
         is_new = columns >= np.where(skipped > 0, overlap, 0)[:, None]
         is_inside = columns < (n_targets[owner] - skipped)[:, None]
-        return cls(rows[:, :-1], rows[:, 1:], is_new & is_inside, owner)
+        return cls(rows[:, :-1].copy(), rows[:, 1:].copy(), is_new & is_inside, owner)
 
     def batches(self, n_tokens: int, order: np.ndarray) -> Iterator[Windows]:
         """The windows in the given order, about `n_tokens` positions at a time."""
         size = max(n_tokens // self.inputs.shape[1], 1)
         for start in range(0, len(order), size):
-            yield Windows(*(part[order[start : start + size]] for part in self))
+            yield Windows(*(part.take(order[start : start + size], axis=0) for part in self))
 
 
 class Weights(NamedTuple):
@@ -172,8 +172,9 @@ class _Softmaxes:
             np.matmul(branch, hidden[tokens].T, out=logits[:, columns])
         self._odds = _bounded_exp(logits)
         self._totals = self._odds.sum(axis=0)
-        row_starts = np.tile(np.arange(BRANCHES) * steps[-1], len(bounds))
-        self._taken = row_starts.repeat(np.diff(bounds).ravel()) + np.arange(steps[-1])
+        takers = (bounds[:, 1:] - bounds[:, :-1]).ravel()
+        self._taken = (np.arange(len(takers)) % BRANCHES * steps[-1]).repeat(takers)
+        self._taken += np.arange(steps[-1])
 
     def add_log_probabilities(self, sums: np.ndarray) -> None:
         logs = np.log(self._odds.take(self._taken) / self._totals)
@@ -190,9 +191,14 @@ class _Softmaxes:
 
 
 class Forward:
-    """One batch of windows run through the network, block by block."""
+    """One batch of windows run through the network, block by block.
 
-    def __init__(self, weights: Weights, edges: np.ndarray, windows: Windows) -> None:
+    Only a batch `for_learning` keeps what `gradients` needs.
+    """
+
+    def __init__(
+        self, weights: Weights, edges: np.ndarray, windows: Windows, for_learning: bool = False
+    ) -> None:
         self._weights, self._edges, self._windows = weights, edges, windows
         (n_windows, context), width = windows.inputs.shape, len(weights.query)
         distance = np.subtract.outer(np.arange(context), np.arange(context))
@@ -203,7 +209,8 @@ class Forward:
             block = slice(start, start + size)
             layer = _Attention(weights, windows.inputs[block], visibility)
             layer.write_states(_flat(states[block]))
-            self._layers.append((block, layer))
+            if for_learning:
+                self._layers.append((block, layer))
 
         # Sorted by leaf, the tokens that pass through any one node of the tree are adjacent.
         scored = np.flatnonzero(windows.is_scored)
@@ -284,6 +291,5 @@ def _bounded_exp(logits: np.ndarray) -> np.ndarray:
 
 
 def _last_axis_sums(values: np.ndarray) -> np.ndarray:
-    """Each row's sum in all its places. A matrix product is the fastest way for short rows."""
-    width = values.shape[-1]
-    return (_flat(values) @ np.ones((width, width), values.dtype)).reshape(values.shape)
+    """Like `sum` with `keepdims`. A product with ones is the fastest way for short rows."""
+    return (_flat(values) @ np.ones(values.shape[-1], values.dtype)).reshape(*values.shape[:-1], 1)

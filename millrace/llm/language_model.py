@@ -3,7 +3,7 @@
 The corpus is encoded once. Subword counts over all training text shape the model's output tree.
 Training is local SGD with averaging: after a short common start, every task makes one pass over
 its own partition, and the tasks' weights are averaged by how many tokens each has seen. So every
-training token is learned from, and no more than one set of weights reaches the driver at a time.
+training token is learned from, and only the averaged weights leave the executors.
 """
 
 from collections.abc import Iterator
@@ -20,7 +20,7 @@ from millrace.llm.attention import Forward, Tree, Weights, Windows, adagrad_step
 from millrace.llm.subwords import SubwordEncoder
 from millrace.llm.tasks import Batches, per_text, reduce_arrays
 
-_SCORED_TOKENS = 32768
+_SCORED_TOKENS = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -130,7 +130,7 @@ def _train(
             for windows in _windows(batch["ids"], leaves, settings.context, overlap=0):
                 n_tokens += np.count_nonzero(windows.is_scored)
                 for part in windows.batches(batch_tokens, random.permutation(len(windows.owner))):
-                    forward = Forward(weights, edges, part)
+                    forward = Forward(weights, edges, part, for_learning=True)
                     adagrad_step(weights, squares, forward, settings.learning_rate)
         # Changes are mostly zeros, which a shuffle compresses away.
         return np.append((reached - start) * np.float32(n_tokens), np.float32(n_tokens))

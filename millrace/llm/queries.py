@@ -19,7 +19,7 @@ from millrace.llm.secrets import PATTERNS, scan_secrets
 from millrace.llm.simhash import near_duplicate_groups
 from millrace.llm.subwords import SubwordEncoder, tokenizer_path
 from millrace.llm.token_files import digest_token_files, write_token_files
-from millrace.llm.unigrams import count_words, unigram_scores
+from millrace.llm.unigrams import count_words, tally_words, unigram_scores
 from millrace.session import new_work_folder, save_temporary
 
 RECIPE = Recipe(weights=(5, 2, 1), budget=1.0, max_repeats=3)
@@ -95,14 +95,13 @@ def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     Both are trained on the corpus, except for the seventh that is `held_out`.
     """
     documents, held_out = read_table(spark, sf_dir, "documents"), in_fold(2, 7)
-    baseline = unigram_scores(documents, count_words(documents.where(~held_out)))
-
+    counts = count_words(documents.where(~held_out))
     encoder = SubwordEncoder(spark, tokenizer_path(VOCABULARY_AS_RANKS))
-    ids = subword_ids(encoder).alias("ids")
-    encoded = save_temporary(documents.select("doc_id", *row_key(), ids))
+    ids, tally = subword_ids(encoder).alias("ids"), tally_words(counts).alias("tally")
+    encoded = save_temporary(documents.select("doc_id", *row_key(), ids, tally))
     model = fit_language_model(encoded.where(~held_out), encoder.vocabulary_size)
     scores = encoded.select("doc_id", *KEY, log10_probability(spark, model).alias("score"))
-    return scores.join(baseline, KEY).select(
+    return scores.join(unigram_scores(encoded, counts), KEY).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

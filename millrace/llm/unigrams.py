@@ -14,41 +14,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm import arrays
-from millrace.llm.documents import KEY, row_key
-from millrace.llm.tasks import Batches, per_text
+from millrace.llm.documents import KEY
+from millrace.llm.tasks import Batches, per_text, use_small_batches
 from millrace.operators.records import stack
 from millrace.session import save_temporary
 
 END = ""
 
-_COUNTED_BYTES = 16 << 20
+_SLICE_BYTES = 10 << 20
 _MAX_COMMON_WORD_BYTES = 64
 _BANDS_PER_DOUBLING = 8
 
 
 def count_words(documents: DataFrame) -> DataFrame:
     """Every `word` of all whole texts with its count `n`. A null text has only its end."""
+    use_small_batches(documents.sparkSession)
     counts = documents.select("text").mapInArrow(_partial_counts, "word string, n long")
     return save_temporary(counts.groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def unigram_scores(documents: DataFrame, counts: DataFrame, n_common: int = 200_000) -> DataFrame:
+def tally_words(counts: DataFrame, n_common: int = 200_000) -> Column:
+    """What `unigram_scores` needs of `text`: sums over its common words, and a list of the others.
+
+    Up to `n_common` frequent short words are broadcast, which takes the hot keys out of the join
+    that all other words go through. It doesn't change the scores.
+    """
+    common = counts.sparkSession.sparkContext.broadcast(_common_words(counts, n_common))
+    layout = "n_words long, n_known long, log_counts double, others array<string>"
+    return per_text(lambda texts: _tally(texts, common.value), layout, _SLICE_BYTES)
+
+
+def unigram_scores(tallied: DataFrame, counts: DataFrame) -> DataFrame:
     """For each distinct `KEY`: `n_tokens`, `n_known`, `train_tokens` and the log10 `base_score`.
 
-    A token that `counts` has c times has the probability (c + 1) / (N + V + 1), with N counted
-    tokens and V distinct ones. Up to `n_common` frequent short words are broadcast, which takes
-    the hot keys out of the join that all other words go through. It doesn't change the result.
+    `tallied` has `KEY` and `tally`, a column of `tally_words`. It is read twice, so save it. A
+    token that `counts` has c times has the probability (c + 1) / (N + V + 1), with N counted
+    tokens and V distinct ones.
     """
     word, n = F.col("word"), F.col("n")
     totals = counts.agg(F.sum(n), F.count("*"), F.sum(F.when(word == END, n))).first()
     n_counted, n_distinct, n_ends = (total or 0 for total in totals)
-    common = documents.sparkSession.sparkContext.broadcast(_common_words(counts, n_common))
-
-    part = per_text(
-        lambda texts: _score_common(texts, common.value),
-        "n_words long, n_known long, log_counts double, others array<string>",
-    )
-    parts = save_temporary(documents.select(*row_key(), part.alias("part")).select(*KEY, "part.*"))
+    parts = tallied.select(*KEY, "tally.*")
     of_others = (
         parts.select(*KEY, F.explode("others").alias("word"))
         .join(counts, "word")
@@ -81,12 +87,12 @@ def _common_words(counts: DataFrame, limit: int) -> pa.Table:
 def _partial_counts(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield pa.record_batch({"word": [END], "n": [len(batch)]})
-        for texts in arrays.text_slices(batch["text"], _COUNTED_BYTES):
+        for texts in arrays.text_slices(batch["text"], _SLICE_BYTES):
             words, _ = arrays.split_words(pc.ascii_lower(texts))
             yield pa.record_batch(words.value_counts().flatten(), ["word", "n"])
 
 
-def _score_common(texts: pa.Array, common: pa.Table) -> pa.Array:
+def _tally(texts: pa.Array, common: pa.Table) -> pa.Array:
     words, offsets = arrays.split_words(pc.ascii_lower(texts))
     places = pc.index_in(words, common["word"]).fill_null(len(common)).to_numpy()
     log_counts = np.append(np.log10(common["n"].to_numpy() + 1), 0)

@@ -11,12 +11,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.llm import queries
+from millrace.llm import attention, queries
 from millrace.llm.attention import Forward, Tree, Weights, Windows, initial_weights
 from millrace.llm.documents import in_fold, read_table, row_key
 from millrace.llm.language_model import fit_language_model, log10_probability, subword_ids
 from millrace.llm.subwords import SubwordEncoder, tokenizer_path
-from millrace.llm.unigrams import count_words, unigram_scores
+from millrace.llm.unigrams import count_words, tally_words, unigram_scores
 from millrace.session import save_temporary
 from tests.llm.corpus import documents, odd_rows
 
@@ -32,7 +32,7 @@ def random_weights():
 def forward(flat, ids, context=8, overlap=3):
     tokens, offsets = TREE.leaves[np.array(ids, int)], np.array([0, len(ids)])
     windows = Windows.over(tokens, offsets, TREE.leaves[-1], context, overlap)
-    return Forward(Weights.viewing(flat, TREE.edges, WIDTH), TREE.edges, windows)
+    return Forward(Weights.viewing(flat, TREE.edges, WIDTH), TREE.edges, windows, for_learning=True)
 
 
 def baseline(texts, training_texts):
@@ -65,7 +65,9 @@ def test_predictions_sum_to_one_and_see_only_the_past():
     assert forward(flat, [6, 9, 0]).log_probabilities()[0, 2] != pytest.approx(scores[0, 2])
 
 
-def test_gradients_match_finite_differences():
+@pytest.mark.parametrize("block_tokens", [8, 4096])
+def test_gradients_match_finite_differences(monkeypatch, block_tokens):
+    monkeypatch.setattr(attention, "_BLOCK_TOKENS", block_tokens)
     flat, ids = random_weights(), np.random.default_rng(1).integers(0, N_IDS, 30)
     gradient = np.zeros_like(flat)
     parts = Weights.viewing(gradient, TREE.edges, WIDTH)
@@ -101,7 +103,9 @@ def test_the_querys_baseline_matches_brute_force(spark, small_sample):
 def test_rare_words_score_alike_through_the_join(spark):
     rows = odd_rows(3000)
     corpus = documents(spark, rows)
-    scores = unigram_scores(corpus, count_words(documents(spark, rows[:9])), n_common=3)
+    counts = count_words(documents(spark, rows[:9]))
+    tally = tally_words(counts, n_common=3).alias("tally")
+    scores = unigram_scores(corpus.select(*row_key(), tally), counts)
     by_key = {row[:2]: row[2:] for row in scores.collect()}
     found = [by_key[key] for key in map(tuple, corpus.select(*row_key()).collect())]
     assert found == list(baseline([text for _, text in rows], [text for _, text in rows[:9]]))
