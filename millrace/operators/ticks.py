@@ -5,6 +5,7 @@ later interval. Ticks are numbered backwards in `ticks_left`, so that every part
 is 0 without counting them first.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -19,6 +20,9 @@ from millrace.operators.skew import MeasuredTable, attach_bounded, shuffle_tasks
 from millrace.operators.stream_time import CARRIED_SEQ
 from millrace.operators.totals import PARTITION_KEY
 
+# About the square root of the most ticks that are broadcast, so there are no more pages than this.
+TICKS_PER_PAGE = 1023
+
 _AFTER_LAST_TICK = -1
 
 
@@ -107,16 +111,25 @@ def find_ticks(records: DataFrame, interval: timedelta) -> DataFrame:
 def _with_next_tick(records: DataFrame, ticks: MeasuredTable) -> DataFrame:
     """Add the `ticks_left` of the first tick at or after each record."""
     if ticks.is_small:
-        # Each record searches its partition's ticks where it lies, with no shuffle.
-        lists = ticks.rows.groupBy("partition_no").agg(
-            F.sort_array(F.collect_list("tick_seq")).alias("tick_seqs"),
-            F.max("ticks_left").alias("first_tick"),
-        )
-        listed = attach_bounded(records, lists, ["partition_no"])
-        placed = count_below(listed, "seq", "tick_seqs", ticks.n_rows, "ticks_past")
-        return placed.withColumn("ticks_left", F.col("first_tick") - F.col("ticks_past"))
+        # Each record searches where it lies, with no shuffle: for a page of ticks, then within it.
+        paged = ticks.rows.withColumn("page", F.floor(F.col("ticks_left") / TICKS_PER_PAGE))
+        page_ends = paged.where(F.col("ticks_left") % TICKS_PER_PAGE == 0)
+        n_pages = ticks.n_rows // TICKS_PER_PAGE + 1
+        placed = _with_next_of(records, page_ends, ["partition_no"], "page", n_pages)
+        return _with_next_of(placed, paged, ["partition_no", "page"], "ticks_left", TICKS_PER_PAGE)
     marks = ticks.rows.select("partition_no", F.col("tick_seq").alias("seq"), "ticks_left")
     timeline = stack(records, marks).withColumn("is_tick", F.col("ticks_left").isNotNull())
     next_tick = running_max(F.col("ticks_left")).backward()
     merged = scan(timeline, ["partition_no"], ["seq", "is_tick"], ticks_left=next_tick)
     return merged.where(~F.col("is_tick"))
+
+
+def _with_next_of(
+    records: DataFrame, ticks: DataFrame, keys: Sequence[str], countdown: str, most: int
+) -> DataFrame:
+    """Add the `countdown` of the next among the ticks, `most` at most, with a record's `keys`."""
+    lists = ticks.groupBy(*keys).agg(
+        F.sort_array(F.collect_list("tick_seq")).alias("tick_seqs"), F.max(countdown).alias("first")
+    )
+    placed = count_below(attach_bounded(records, lists, keys), "seq", "tick_seqs", most, "past")
+    return placed.withColumn(countdown, F.col("first") - F.col("past")).drop("first", "past")

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import types as T
 
+from millrace.operators import ticks
 from millrace.operators.folds import Fold, fold_by_key, split_into_legs
 from millrace.operators.idle import idle_timeouts
 from millrace.operators.records import stack
@@ -50,6 +51,13 @@ def test_ticks_fire_on_the_first_record_and_on_entering_an_interval(spark, deliv
     assert_rows(store, [("tv", 11167.19), ("fan", 5.0)])
 
 
+@pytest.mark.parametrize("page_size", [1, 4, 7])
+def test_totals_are_the_same_however_the_ticks_are_paged(spark, awkward, monkeypatch, page_size):
+    monkeypatch.setattr(ticks, "TICKS_PER_PAGE", page_size)
+    snapshots = queries.periodic_snapshot(spark, awkward)
+    assert_rows(snapshots, expected_rows("periodic_snapshot", awkward))
+
+
 @pytest.mark.parametrize("timeout_ms", [0, 1, 5 * MINUTE, 47 * MINUTE + 1])
 def test_idle_timeouts_of_any_length(spark, awkward, timeout_ms):
     expected, clocks, newest, pending = [], defaultdict(int), defaultdict(int), defaultdict(dict)
