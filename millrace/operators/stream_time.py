@@ -6,11 +6,12 @@ triggers depends on the log alone and not on how the log is cut into batches.
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.times import TumblingWindows
+from millrace.functions.times import TumblingWindows, period_start
 from millrace.operators.records import stack
 from millrace.operators.scan import running_max, running_min, scan
 from millrace.operators.skew import MeasuredTable
@@ -19,6 +20,9 @@ from millrace.operators.skew import MeasuredTable
 # `seq`. They move stream time like the records they stand for, but fire no tick or timer.
 CARRIED_SEQ = -(2**63)
 
+# Shorter steps leave `late_records` fewer rows to sort, but more positions to look up.
+_STEP = timedelta(minutes=1)
+
 
 def with_stream_time(records: DataFrame, by: Sequence[str] = ("partition_no",)) -> DataFrame:
     """Add `prior_time_ms` and `stream_time_ms`: stream time just before and after each record."""
@@ -33,7 +37,8 @@ def assign_windows(records: DataFrame, windows: TumblingWindows) -> DataFrame:
     partition, and those positions follow from an aggregate with a row per partition and window.
     """
     placed = records.withColumn("window_start_ms", windows.start(F.col("ts_ms")))
-    closings = MeasuredTable.of(_closing_positions(placed, windows))
+    arrivals = _first_arrivals(placed, windows)
+    closings = MeasuredTable.of(arrivals.drop("first_seq").distinct())
     return closings.attach(placed, ["partition_no", "window_start_ms"]).select(
         *placed.columns,
         F.coalesce(F.col("closing_seq") < F.col("seq"), F.lit(False)).alias("is_late"),
@@ -41,6 +46,34 @@ def assign_windows(records: DataFrame, windows: TumblingWindows) -> DataFrame:
     )
 
 
+def late_records(records: DataFrame, windows: TumblingWindows) -> DataFrame:
+    """The records whose window had closed before, with `window_start_ms` and `stream_time_ms`.
+
+    A record that arrives after one from a later step of time cannot raise stream time. Unless it
+    is late, it is left out of the sort, and only late records take their content through it.
+    """
+    time_ms, place = F.col("ts_ms"), ["partition_no", "window_start_ms", "step"]
+    placed = records.withColumns(
+        {"window_start_ms": windows.start(time_ms), "step": period_start(time_ms, _STEP)}
+    )
+    newest_first = Window.partitionBy("partition_no").orderBy(F.desc("step"))
+    overtaking = F.min("first_seq").over(newest_first.rangeBetween(Window.unboundedPreceding, -1))
+    positions = MeasuredTable.of(
+        _first_arrivals(placed, windows, "step")
+        .select(*place, "closing_seq", overtaking.alias("overtaking_seq"))
+        .distinct()
+    )
+    is_late = F.col("closing_seq") < F.col("seq")
+    may_raise = F.coalesce(F.col("seq") < F.col("overtaking_seq"), F.lit(True))
+    content = F.when(is_late, F.struct(*records.columns, "window_start_ms"))
+    timeline = (
+        positions.attach(placed, place)
+        .where(is_late | may_raise)
+        .select("partition_no", "seq", "ts_ms", content.alias("late"))
+    )
+    return with_stream_time(timeline).dropna(subset="late").select("late.*", "stream_time_ms")
+
+
 def with_firing_seq(timers: DataFrame, records: DataFrame) -> DataFrame:
     """Add `fired_seq`: the first record from `armed_seq` on with stream time at `due_ms` or later.
 
@@ -64,21 +97,25 @@ def with_firing_seq(timers: DataFrame, records: DataFrame) -> DataFrame:
     return reached.where(~F.col("is_record")).select("timer.*", fired_seq.alias("fired_seq"))
 
 
-def _closing_positions(placed: DataFrame, windows: TumblingWindows) -> DataFrame:
-    """Per partition and window, the `closing_seq` of the record that closes it, if any does."""
+def _first_arrivals(placed: DataFrame, windows: TumblingWindows, *finer: str) -> DataFrame:
+    """The `first_seq` in each part of a partition's window, and the window's `closing_seq`, if any.
+
+    The records of one part close the same windows, and agree in the `finer` columns.
+    """
     closes_up_to = windows.newest_closed(F.col("ts_ms")).alias("closes_up_to")
-    firsts = placed.groupBy("partition_no", "window_start_ms", closes_up_to).agg(
-        F.min("seq").alias("seq")
+    firsts = placed.groupBy("partition_no", "window_start_ms", closes_up_to, *finer).agg(
+        F.min("seq").alias("first_seq")
     )
     own_and_closed = F.array(
-        F.struct("window_start_ms", F.lit(None).cast("long").alias("seq")),
-        F.struct(F.col("closes_up_to").alias("window_start_ms"), "seq"),
+        F.struct("window_start_ms", F.lit(True).alias("is_own")),
+        F.struct(F.col("closes_up_to").alias("window_start_ms"), F.lit(False).alias("is_own")),
     )
     # Whatever closes a window closes all older ones too.
     newest_first = Window.partitionBy("partition_no").orderBy(F.desc("window_start_ms"))
+    closing_seq = F.min(F.when(~F.col("is_own"), F.col("first_seq"))).over(newest_first)
     return (
-        firsts.select("partition_no", F.inline(own_and_closed))
-        .withColumn("closing_seq", F.min("seq").over(newest_first))
-        .drop("seq")
-        .distinct()
+        firsts.select("partition_no", *finer, "first_seq", F.inline(own_and_closed))
+        .withColumn("closing_seq", closing_seq)
+        .where("is_own")
+        .drop("is_own")
     )

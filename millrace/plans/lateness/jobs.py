@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import TumblingWindows
 from millrace.operators.records import complete, on_record_time
-from millrace.operators.stream_time import assign_windows, with_stream_time
+from millrace.operators.stream_time import assign_windows, late_records
 from millrace.plans.shop import ELECTRONIC_LOG, WINDOW_GRACE, WINDOW_SIZE, price_of, sales
 from millrace.sources.batches import BatchFolder
 from millrace.sources.logs import read_log
@@ -30,12 +30,7 @@ def set_late_orders_aside(
     """
     windows = TumblingWindows(size, grace)
     orders = on_record_time(complete(read_log(spark, source, ELECTRONIC_LOG)))
-    # Every order moves stream time, but only the late ones take their content through the shuffle.
-    content = F.when(F.col("is_late"), F.struct(*ELECTRONIC_LOG.names, "window_start_ms"))
-    timeline = assign_windows(orders, windows).select(
-        "partition_no", "seq", "ts_ms", content.alias("late")
-    )
-    late = with_stream_time(timeline).dropna(subset="late").select("late.*", "stream_time_ms")
+    late = late_records(orders, windows).drop("ts_ms")
     overdue_ms = F.col("stream_time_ms") - windows.closes_at(F.col("window_start_ms"))
     late.withColumn("overdue_ms", overdue_ms).write.parquet(output)
 

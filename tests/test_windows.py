@@ -1,11 +1,14 @@
 """Windowed totals: when a window closes, what counts as late, and backfills."""
 
+import random
 from collections import defaultdict
 from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from millrace.functions.times import TumblingWindows
+from millrace.operators.stream_time import late_records
 from millrace.plans.lateness import jobs as lateness
 from millrace.plans.lateness.queries import approx_lateness_quantiles
 from millrace.plans.windows import jobs, queries
@@ -144,3 +147,19 @@ def test_late_orders_count_once_however_often_they_are_merged(spark, deliver, wo
 
     corrected = [("tv", START, 2, 1.0, 13.0), ("fan", START, 1, None, 16.0)]
     assert_rows(work.table(), [*corrected, ("tv", START + HOUR, 0, 2.0, 2.0)])
+
+
+@pytest.mark.parametrize(("size", "grace"), [(7001, 0), (MINUTE, 1), (150_000, 100_000)])
+def test_late_records_in_windows_that_cut_across_minutes(spark, size, grace):
+    rng = random.Random(0)
+    rows = [(seq % 3, seq, 1000 * (seq - 300 - rng.randrange(400))) for seq in range(900)]
+    expected, clocks = [], {}
+    for partition, seq, time in rows:
+        clocks[partition], start = max(clocks.get(partition, time), time), time - time % size
+        if start + size + grace <= clocks[partition]:
+            expected.append((partition, seq, time, start, clocks[partition]))
+
+    records = spark.createDataFrame(rows, "partition_no int, seq long, ts_ms long")
+    windows = TumblingWindows(timedelta(milliseconds=size), timedelta(milliseconds=grace))
+    assert expected
+    assert_rows(late_records(records, windows), expected)
