@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,6 +63,8 @@ class MicroBatch:
         self._checkpoint = SharedPath(self.spark, checkpoint)
         self._tables = tables
         self._kept = ExitStack()
+        self._writers = ThreadPoolExecutor()
+        self._writes: list[Future] = []
         self._observations: list[Observation] = []
         self._counts: dict[str, int] = {}
 
@@ -68,10 +72,21 @@ class MicroBatch:
         return self
 
     def __exit__(self, failure: type[BaseException] | None, *_: object) -> None:
-        self._kept.close()
+        with self._kept:
+            self._writers.shutdown()
         if failure is None:
+            for write in self._writes:
+                write.result()
             self._write_report()
 
+    def meanwhile(self, write: Callable[[DataFrame], None], rows: DataFrame) -> None:
+        """Start to `write` state that only later batches read, and go on with this one.
+
+        The batch ends once the write has, and fails if it does.
+        """
+        in_job_group = inheritable_thread_target(self.spark)(write)
+        self._writes.append(self._writers.submit(in_job_group, rows))
+
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep `rows` for reuse until this batch ends."""
         return self._kept.enter_context(cached(rows))

@@ -37,7 +37,8 @@ def recent_pairs(
     accepted = rows.where(time_ms >= horizon_ms)
     store = batch.store("recent", rows.schema, ["ts_ms", "side", "seq"])
     is_expired = time_ms < next_horizon_ms - millis(within)
-    store.upsert(stack(accepted, store.before().where(is_expired)).withColumn(DELETED, is_expired))
+    changes = stack(accepted, store.before().where(is_expired))
+    batch.meanwhile(store.upsert, changes.withColumn(DELETED, is_expired))
 
     records = _with_partners(batch, accepted, store.before(), _reach(accepted, within))
     pairs = _touched_pairs(batch, records, F.col("is_new"), within)
@@ -55,7 +56,7 @@ def with_earlier_partners(
     history, records = History(batch, "records", records.schema), batch.cache(records)
     spans = stack(_reach(records, within), *more_spans)
     earlier = history.earlier(spans.select("from_ms", "to_ms"))
-    history.add(batch.counted(records, records_in=True))
+    batch.meanwhile(history.add, batch.counted(records, records_in=True))
     return _with_partners(batch, records, earlier, spans)
 
 
@@ -70,7 +71,7 @@ def changed_pairs(
     arrived, updates = rows.where(F.col("side") != TABLE), rows.where(F.col("side") == TABLE)
     keys = _summarize_keys(batch, rows)
     all_versions = batch.store("versions", updates.schema, ["record_key", "ts_ms", "seq"])
-    all_versions.upsert(updates)
+    batch.meanwhile(all_versions.upsert, updates)
     versions, more_spans = updates.withColumn("is_new", F.lit(True)), []
     if batch.number:
         # Only a key with a row from before its newest version needs the older ones.
@@ -146,7 +147,7 @@ def _summarize_keys(batch: MicroBatch, rows: DataFrame) -> DataFrame:
     keys = batch.save(keys) if batch.number else keys
     slices = F.coalesce(F.array_union("slices", "new_slices"), "new_slices")
     newest = F.greatest("newest", "new_version")
-    store.upsert(keys.withColumns({"newest": newest, "slices": slices}))
+    batch.meanwhile(store.upsert, keys.withColumns({"newest": newest, "slices": slices}))
     return keys
 
 

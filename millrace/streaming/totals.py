@@ -40,7 +40,7 @@ def running_totals(batch: MicroBatch, records: DataFrame) -> DataFrame:
     store = batch.store("totals", layout, ["record_key"])
     continued = stack(records, store.carried_for(records))
     reached = F.max("seq").alias("seq"), F.sum("amount").alias("amount")
-    store.upsert(continued.groupBy("record_key").agg(*reached))
+    batch.meanwhile(store.upsert, continued.groupBy("record_key").agg(*reached))
     updates = totals.running_totals(continued).where(F.col("seq") != CARRIED_SEQ)
     return updates.select("seq", "record_key", "ts_ms", "total")
 
@@ -84,7 +84,7 @@ def totals_at_ticks(batch: MicroBatch, records: DataFrame, interval: timedelta)
     store = batch.store("totals", layout)
     followed = ticks.totals_at_ticks(stack(records, store.carried()), interval)
     followed = replace(followed, steps=batch.cache(followed.steps))
-    store.replace(followed.at_end())
+    batch.meanwhile(store.replace, followed.at_end())
     return followed
 
 
@@ -92,7 +92,8 @@ def idle_alerts(batch: MicroBatch, records: DataFrame, timeout: timedelta) -> Da
     """The idle timers that this batch fires. The store `last_seen` has each key's newest time."""
     store = batch.store("last_seen", records.select(*PARTITION_KEY, "ts_ms").schema)
     continued = stack(records, store.carried())
-    store.replace(continued.groupBy(*PARTITION_KEY).agg(F.max("ts_ms").alias("ts_ms")))
+    last_seen = continued.groupBy(*PARTITION_KEY).agg(F.max("ts_ms").alias("ts_ms"))
+    batch.meanwhile(store.replace, last_seen)
     return idle_timeouts(continued, timeout)
 
 
@@ -117,5 +118,5 @@ def _advance_windows(
     assigned = assign_windows(stack(records, store.carried()), windows)
     graced = batch.cache(totals.graced_totals(assigned))
     still_open = batch.summed(graced, records_late="n_late").where(~F.col("is_closed"))
-    store.replace(still_open.withColumnRenamed("total", "amount"))
+    batch.meanwhile(store.replace, still_open.withColumnRenamed("total", "amount"))
     return assigned, graced

@@ -42,15 +42,22 @@ def deliveries(count: int) -> list[dict[str, list[dict]]]:
     return parts
 
 
-def crashing_once_per_query(publish):
-    """Wrap `BatchFolder.publish` to fail just after the first write of a query's second batch."""
+def crashing_once_per_query(publish, switched_off: set[str]):
+    """Wrap `BatchFolder.publish` to fail just after the first write of a query's second batch.
+
+    The batch's other writes, which may run beside that one, fail while it is `switched_off`.
+    """
     crashed = set()
 
     def publish_then_crash(folder, rows, number, *more, **named):
-        publish(folder, rows, number, *more, **named)
-        query = str(folder.root).partition("/job-")[0]
-        if number == 1 and query not in crashed:
+        query = str(folder.root).partition("/job-")[0].rpartition("/")[2]
+        if query in switched_off:
+            raise RuntimeError(CRASH)
+        if is_last_write := number == 1 and query not in crashed:
             crashed.add(query)
+            switched_off.add(query)
+        publish(folder, rows, number, *more, **named)
+        if is_last_write:
             raise RuntimeError(CRASH)
 
     return publish_then_crash
@@ -66,11 +73,13 @@ def assert_every_revision_differs(changelog):
 def restarted(request, spark, tmp_path_factory):
     root, this_query = tmp_path_factory.mktemp("restarts"), threading.local()
     first, second, third = deliveries(3)
+    switched_off = set()
 
     def deliver_and_resume(name, tables):
         # A query that is given the same folders again resumes its jobs.
         this_query.folders = (str(root / name / f"job-{number}") for number in itertools.count())
         this_query.started = []
+        switched_off.discard(name)
         return QUERIES[name](spark, write_tables(root / name, **tables))
 
     def crash_while_reading(name):
@@ -110,7 +119,8 @@ def restarted(request, spark, tmp_path_factory):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(stored, "COMPACT_EVERY", 2)
         patch.setattr(workspace, "new_work_folder", lambda _: next(this_query.folders))
-        patch.setattr(BatchFolder, "publish", crashing_once_per_query(BatchFolder.publish))
+        crashing = crashing_once_per_query(BatchFolder.publish, switched_off)
+        patch.setattr(BatchFolder, "publish", crashing)
         patch.setattr(Run, "start", start_and_note)
         return run_together(request, check)
 

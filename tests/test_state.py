@@ -85,6 +85,23 @@ def test_a_join_batch_reads_only_the_slices_that_it_touches(spark, deliver, work
     assert_rows(last, [("user-1", "Ada"), ("user-4", "Bo")])
 
 
+def test_a_batch_whose_state_was_not_saved_is_run_again(spark, deliver, work, monkeypatch):
+    def fail(history, rows):
+        raise OSError("the disk is full")
+
+    deliver("appliance_orders", log([(0, "u", appliance())]))
+    deliver("user_electronic_orders", log([(0, "u", order())]))
+    tables = "appliance_orders", "user_electronic_orders", "user_updates"
+    arguments = spark, *(deliver(table, []) for table in tables), work.output, work.run
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="is full"):
+        patch.setattr(History, "add", fail)
+        wait_for(combine_orders(*arguments))
+
+    deliver("user_electronic_orders", log([(0, "u", order())], first_seq=2))
+    wait_for(combine_orders(*arguments))
+    assert_rows(work.rows().select("appliance_seq", "electronic_seq"), [(1, 1), (1, 2)])
+
+
 def test_the_table_filter_touches_only_the_keys_of_a_batch(spark, deliver, work):
     deliver("order_messages", log((0, f"desk-{n}", "orderNumber-2000") for n in range(5000)))
     again, new = (0, "desk-4999", "orderNumber-2000"), (0, "desk-7", "orderNumber-3000")
