@@ -217,7 +217,7 @@ class Forward:
         targets = windows.targets.ravel()[scored]
         self._positions = scored[np.argsort(targets, kind="stable")]
         self._hidden = _flat(states).take(self._positions, axis=0)
-        self._hidden.clip(0, np.inf, out=self._hidden)
+        # The first component is constant, which makes its weights the biases of the branches.
         self._hidden[:, 0] = 1
         before = arrays.offsets_of(np.bincount(targets, minlength=edges[-1, -1]))
         self._nodes = np.flatnonzero(before[edges[:, -1]] > before[edges[:, 0]])
@@ -240,7 +240,6 @@ class Forward:
         d_branches = np.zeros((len(self._nodes), BRANCHES, width), dtype)
         for visited, softmaxes in self._descents():
             d_branches[visited] += softmaxes.backward(d_hidden)
-        d_hidden[:-1] *= hidden > 0
         d_hidden[:, 0] = 0
         rows = np.full(tokens.shape, len(hidden))
         rows.ravel()[self._positions] = np.arange(len(hidden))

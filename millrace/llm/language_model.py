@@ -22,6 +22,9 @@ from millrace.llm.tasks import Batches, per_text, reduce_arrays
 
 _SCORED_TOKENS = 1 << 17
 
+# A word is looked up once per slice of texts, so these slices are larger than usual.
+_SLICE_BYTES = 4 << 20
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -55,14 +58,21 @@ class LanguageModel:
 
 
 def subword_ids(encoder: SubwordEncoder) -> Column:
-    """The ids of the whole `text`, packed as the model reads them. A null text has none."""
+    """The ids of the whole `text`, packed as the model reads them. A null or blank text has none.
+
+    The model reads the same words as the unigram baseline: runs between ASCII white space, with
+    A-Z lower-cased. Each is encoded after one space, so it has the same ids wherever it stands.
+    """
     id_type = _id_type(encoder.vocabulary_size + 1)
 
     def pack(texts: pa.Array) -> pa.Array:
-        ids, offsets = encoder.encode(texts)
-        return arrays.binary_array(ids.astype(id_type), offsets * id_type.itemsize)
+        words, offsets = arrays.split_words(pc.ascii_lower(texts))
+        distinct, which = arrays.distinct_values(words)
+        ids, word_offsets = encoder.encode(pc.binary_join_element_wise("", distinct, " "))
+        ids, word_offsets = arrays.take_rows(ids.astype(id_type), word_offsets, which)
+        return arrays.binary_array(ids, word_offsets[offsets] * id_type.itemsize)
 
-    return per_text(pack, "binary")
+    return per_text(pack, "binary", _SLICE_BYTES)
 
 
 def fit_language_model(

@@ -10,6 +10,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from millrace.llm import attention, queries
 from millrace.llm.attention import Forward, Tree, Weights, Windows, initial_weights
@@ -78,6 +79,17 @@ def test_gradients_match_finite_differences(monkeypatch, block_tokens):
         assert (behind - ahead) / 2 == pytest.approx(gradient @ step, rel=1e-4)
 
 
+def test_the_model_reads_the_lower_case_words_of_whole_texts(spark):
+    path = tokenizer_path(queries.VOCABULARY)
+    tokenizer, rows = Tokenizer.from_file(path), [*odd_rows(3000), (1, "\tOne  ÉTÉ,\r\none\xa0x ")]
+    tokenizer.encode_special_tokens = True
+    encoder = SubwordEncoder(spark, tokenizer_path(queries.VOCABULARY_AS_RANKS))
+    for text, packed in documents(spark, rows).select("text", subword_ids(encoder)).collect():
+        words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
+        expected = tokenizer.encode("".join(f" {word}" for word in words)).ids
+        assert np.frombuffer(packed, "<u2").tolist() == expected
+
+
 def test_context_makes_held_out_text_likelier(spark, small_sample):
     encoder, held_out = SubwordEncoder(spark, tokenizer_path(queries.VOCABULARY)), in_fold(2, 7)
     corpus = read_table(spark, small_sample, "documents").repartition(3)
