@@ -85,6 +85,7 @@ def state_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored totals after merging in the orders one day at a time."""
     work = Workspace(spark)
+    # This loop stands for a daily schedule. It fetches a date per run, however many the orders are.
     days = load_sales(spark, data_dir).agg(F.collect_set(utc_date(F.col("ts_ms")))).first()[0]
     # Without orders, merging any one day creates the empty table.
     for day in sorted(days) or [date.today()]:
