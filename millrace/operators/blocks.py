@@ -1,7 +1,7 @@
 """Cutting hot groups into consecutive blocks, so that ordered work on them can be divided.
 
-The cuts come from a sample, taken when the plan is built. It only decides how the work is divided:
-every row is processed, and the result is the same wherever the cuts fall.
+The cuts and the number of tasks come from a sample, taken when the plan is built. It only decides
+how the work is divided: every row is processed, and the result is the same wherever the cuts fall.
 """
 
 import math
@@ -15,6 +15,11 @@ from millrace.operators.skew import attach_bounded, hot_group_rows, is_tiny, shu
 from millrace.session import cached
 
 BLOCK = "_block"
+GROUP_HASH = "_group_hash"
+
+# This Spark setting is the most rows that a task of a scan should sort, on average.
+SORT_ROWS_SETTING = "spark.millrace.sortTaskRows"
+DEFAULT_SORT_ROWS = 500_000
 
 # The upper bound on the cuts, and so on what a scan broadcasts.
 MAX_BLOCKS = 100_000
@@ -33,15 +38,38 @@ def split_in_order(
     group is hot if it exceeds one shuffle task's share of the rows; `block_rows` sets a fixed size
     instead. The cuts are sampled rows, so gaps or bursts in `order` don't unbalance the blocks.
     """
+    return divide_in_order(rows, keys, order, block_rows)[0]
+
+
+def divide_in_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int | None = None
+) -> tuple[DataFrame | None, int | None]:
+    """The result of `split_in_order`, and the `tasks` to `deal_out` the rows to."""
     if is_tiny(rows):
-        return None
+        return None, None
     placed = rows.withColumn("_position", F.struct(*order) if order[1:] else F.col(order[0]))
-    cuts = _find_cuts(placed.select(*keys, "_position"), keys, block_rows)
+    cuts, tasks = _find_cuts(placed.select(*keys, "_position"), keys, block_rows)
     if cuts is None:
-        return None
+        return None, tasks
     located = attach_bounded(placed, rows.sparkSession.createDataFrame(cuts), keys)
     longest = max(map(len, cuts["_cuts"]))
-    return count_below(located, "_position", "_cuts", longest, BLOCK).drop("_position")
+    return count_below(located, "_position", "_cuts", longest, BLOCK).drop("_position"), tasks
+
+
+def deal_out(
+    rows: DataFrame, group: Sequence[str], tasks: int | None
+) -> tuple[DataFrame, list[str]]:
+    """Shuffle whole groups to `tasks` tasks, and name the columns to partition their windows by.
+
+    Without `tasks`, the shuffle is left to Spark. Rows that were dealt out stay where they are.
+    """
+    if tasks is None:
+        return rows, list(group)
+    # Spark drops a constant key from a window but not from a repartition, and would then shuffle
+    # again. One hash column suits both, and settles most of the sort's comparisons.
+    if GROUP_HASH not in rows.columns:
+        rows = rows.withColumn(GROUP_HASH, F.hash(*group)).repartition(tasks, GROUP_HASH)
+    return rows, [GROUP_HASH, *group]
 
 
 def count_below(rows: DataFrame, value: str, array: str, longest: int, result: str) -> DataFrame:
@@ -64,10 +92,11 @@ def count_below(rows: DataFrame, value: str, array: str, longest: int, result: s
 
 def _find_cuts(
     positions: DataFrame, keys: Sequence[str], block_rows: int | None
-) -> pa.Table | None:
+) -> tuple[pa.Table | None, int | None]:
     """The sorted `_cuts` of each hot group, about `MAX_BLOCKS` at most in all; None if none is hot.
 
-    They are fetched once, so that every part of a plan cuts the groups in the same places.
+    They are fetched once, so that every part of a plan cuts the groups in the same places. The
+    same sample gives the second result, the `_sort_tasks`.
     """
     least_hot = block_rows or hot_group_rows(positions)
     pieces = 1 if block_rows else _BLOCKS_PER_TASK
@@ -75,9 +104,10 @@ def _find_cuts(
     with cached(positions.sample(rate, seed=0)) as sample:
         sizes = sample.groupBy(*keys).agg((F.count("*") / rate).alias("_rows"))
         n_rows, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).fillna(0).first()
-        hot_rows = block_rows or max(least_hot, n_rows / shuffle_tasks(positions))
+        tasks = _sort_tasks(positions, n_rows)
+        hot_rows = block_rows or max(least_hot, n_rows / (tasks or shuffle_tasks(positions)))
         if largest <= hot_rows:
-            return None
+            return None, tasks
         # Larger input means larger blocks, and a thinner sample that one task can still sort.
         rows_per_block = max(hot_rows / pieces, n_rows / MAX_BLOCKS)
         thin_rate = min(rate, _SAMPLES_PER_BLOCK / rows_per_block)
@@ -92,4 +122,17 @@ def _find_cuts(
             .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
             .toArrow()
         )
-    return cuts if cuts.num_rows else None
+    return (cuts if cuts.num_rows else None), tasks
+
+
+def _sort_tasks(rows: DataFrame, n_rows: float) -> int | None:
+    """How many tasks should sort `n_rows`; None if those that Spark would use are enough.
+
+    Spark never adds tasks to a window's shuffle. It may merge them down to one per core, by their
+    compressed size, which is a small part of the memory that sorting them takes.
+    """
+    spark, configured = rows.sparkSession, shuffle_tasks(rows)
+    needed = math.ceil(n_rows / int(spark.conf.get(SORT_ROWS_SETTING, str(DEFAULT_SORT_ROWS))))
+    if needed <= min(configured, spark.sparkContext.defaultParallelism):
+        return None
+    return max(needed, configured)

@@ -2,7 +2,8 @@
 
 A Spark window sends each group to one task, which fails for a hot key or for a log with a dozen
 partitions. Here a hot group is cut into blocks that are scanned in parallel. Each block then adds
-what the blocks before it contribute, which takes one summary row per block.
+what the blocks before it contribute, which takes one summary row per block. More rows get more
+tasks, so what one task sorts doesn't grow with the input.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.operators.blocks import BLOCK, split_in_order
+from millrace.operators.blocks import BLOCK, GROUP_HASH, deal_out, divide_in_order
 from millrace.operators.skew import attach_bounded
 
 
@@ -83,30 +84,33 @@ class OrderedGroups:
     _rows: DataFrame
     _keys: Sequence[str]
     _order: Sequence[str]
+    _tasks: int | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Look for hot groups. This reads `rows`, so cache them first if they are costly."""
-        split = split_in_order(rows, keys, order)
-        return cls(rows if split is None else split, keys, order)
+        split, tasks = divide_in_order(rows, keys, order)
+        return cls(rows if split is None else split, keys, order, tasks)
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(BLOCK)
+        return self._rows.drop(BLOCK, GROUP_HASH)
 
     def scan(self, **columns: Running) -> OrderedGroups:
         """Add or replace one column per running aggregate."""
         keys, order = self._keys, self._order
         if BLOCK not in self._rows.columns:
-            whole = {name: running.over(keys, order) for name, running in columns.items()}
-            return replace(self, _rows=self._rows.withColumns(whole))
+            rows, group = deal_out(self._rows, keys, self._tasks)
+            whole = {name: running.over(group, order) for name, running in columns.items()}
+            return replace(self, _rows=rows.withColumns(whole))
 
         block = [*keys, BLOCK]
+        rows, group = deal_out(self._rows, block, self._tasks)
         merged = {
-            name: running.merge(running.over(block, order), F.col(f"_carry_{name}"))
+            name: running.merge(running.over(group, order), F.col(f"_carry_{name}"))
             for name, running in columns.items()
         }
-        rows = attach_bounded(self._rows, self._carries(columns), block).withColumns(merged)
+        rows = attach_bounded(rows, self._carries(columns), block).withColumns(merged)
         return replace(self, _rows=rows.drop(*(f"_carry_{name}" for name in columns)))
 
     def _carries(self, columns: dict[str, Running]) -> DataFrame:
