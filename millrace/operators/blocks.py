@@ -28,6 +28,9 @@ MAX_BLOCKS = 100_000
 _BLOCKS_PER_TASK = 16
 _SAMPLES_PER_BLOCK = 16
 
+# Cutting groups costs a second pass over the rows, so a task may get this many times its share.
+_MAX_SHARES = 2
+
 
 def split_in_order(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int | None = None
@@ -35,8 +38,9 @@ def split_in_order(
     """Cut each hot group into consecutive stretches of `order`, numbered from 0 in `BLOCK`.
 
     `BLOCK` is null in all other groups, and the result is None if no group is hot. By default a
-    group is hot if it exceeds one shuffle task's share of the rows; `block_rows` sets a fixed size
-    instead. The cuts are sampled rows, so gaps or bursts in `order` don't unbalance the blocks.
+    group is hot if it exceeds one task's share of the rows, and every large group is if they would
+    pile up in one task; `block_rows` sets a fixed size instead. The cuts are sampled rows, so gaps
+    or bursts in `order` don't unbalance the blocks.
     """
     return divide_in_order(rows, keys, order, block_rows)[0]
 
@@ -105,11 +109,15 @@ def _find_cuts(
         sizes = sample.groupBy(*keys).agg((F.count("*") / rate).alias("_rows"))
         n_rows, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).fillna(0).first()
         tasks = _sort_tasks(positions, n_rows)
-        hot_rows = block_rows or max(least_hot, n_rows / (tasks or shuffle_tasks(positions)))
+        share = block_rows or max(least_hot, n_rows / (tasks or shuffle_tasks(positions)))
+        hot_rows = share
+        # The more tasks there are, the more groups just under a share meet in one of them.
+        if tasks and not block_rows and _fullest_task(sizes, keys, tasks) > _MAX_SHARES * share:
+            hot_rows = least_hot
         if largest <= hot_rows:
             return None, tasks
         # Larger input means larger blocks, and a thinner sample that one task can still sort.
-        rows_per_block = max(hot_rows / pieces, n_rows / MAX_BLOCKS)
+        rows_per_block = max(share / pieces, n_rows / MAX_BLOCKS)
         thin_rate = min(rate, _SAMPLES_PER_BLOCK / rows_per_block)
         is_cut = F.col("_rank") % math.ceil(rows_per_block * thin_rate) == 0
         group = Window.partitionBy(*keys)
@@ -125,6 +133,13 @@ def _find_cuts(
     return (cuts if cuts.num_rows else None), tasks
 
 
+def _fullest_task(sizes: DataFrame, keys: Sequence[str], tasks: int) -> float:
+    """The most `_rows` that `deal_out` would give one task if all groups stayed whole."""
+    dealt, _ = deal_out(sizes, keys, tasks)
+    loads = dealt.groupBy(F.spark_partition_id()).agg(F.sum("_rows").alias("_rows"))
+    return loads.agg(F.max("_rows")).first()[0]
+
+
 def _sort_tasks(rows: DataFrame, n_rows: float) -> int | None:
     """How many tasks should sort `n_rows`; None if those that Spark would use are enough.
 

@@ -106,12 +106,15 @@ class OrderedGroups:
 
         block = [*keys, BLOCK]
         rows, group = deal_out(self._rows, block, self._tasks)
+        near = {f"_near_{name}": running.over(group, order) for name, running in columns.items()}
         merged = {
-            name: running.merge(running.over(group, order), F.col(f"_carry_{name}"))
+            name: running.merge(F.col(f"_near_{name}"), F.col(f"_carry_{name}"))
             for name, running in columns.items()
         }
-        rows = attach_bounded(rows, self._carries(columns), block).withColumns(merged)
-        return replace(self, _rows=rows.drop(*(f"_carry_{name}" for name in columns)))
+        # The carries join after the windows, so that they are not sorted along with every row.
+        rows = attach_bounded(rows.withColumns(near), self._carries(columns), block)
+        helpers = [*near, *(f"_carry_{name}" for name in columns)]
+        return replace(self, _rows=rows.withColumns(merged).drop(*helpers))
 
     def _carries(self, columns: dict[str, Running]) -> DataFrame:
         """For each block of a hot group, the aggregates of the blocks scanned before it."""

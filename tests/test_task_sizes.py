@@ -42,6 +42,17 @@ def test_trailing_totals_keep_their_tasks_small(small_tasks, tables, n_orders, n
     assert_rows(totals, expected_rows("trailing_hour_totals", data))
 
 
+def test_products_that_nearly_fill_a_task_do_not_pile_up_in_one(small_tasks, tables):
+    # An order is sorted as three events, and two of them fall in its own hour.
+    seconds = range(TASK_ROWS // 2 - 10)
+    entries = ((n * SECOND, f"tv-{product}", order(n)) for n in seconds for product in range(80))
+    data = tables(electronic_orders=log(entries))
+
+    totals = trailing_hour_totals(small_tasks, data)
+    assert largest_task(totals) <= TASK_ROWS
+    assert_rows(totals, expected_rows("trailing_hour_totals", data))
+
+
 def test_numbering_keeps_its_tasks_small(small_tasks):
     rows = numbered(small_tasks.range(12_000), ["id"], "number")
     assert largest_task(rows) <= 2 * TASK_ROWS
