@@ -24,6 +24,7 @@ from millrace.operators.scan import running_sum, scan
 from millrace.operators.sessions import as_spans, merge_sessions
 from millrace.operators.totals import top_per_group
 from millrace.plans.pairing.pairs import side_name
+from millrace.session import cut_lineage
 
 _POSITION = ("record_key", "seq", "ts_ms")
 
@@ -79,21 +80,28 @@ def sizes_by_window(
 ) -> DataFrame:
     """For each join window: the number of pairs, and of orders of each kind with a partner."""
     appliances, electronics = appliances.select(*_POSITION), electronics.select(*_POSITION)
+    is_appliance, gap = F.col("is_left"), F.col("nearest_gap_ms")
+    # The orders come back in the small tasks of this scan. Expanding them from there, and not from
+    # whole input files, bounds the rows that one task has to shuffle.
+    gaps = with_nearest_gap(appliances, electronics)
+    matched = cut_lineage(gaps.where(gap <= 1000 * max(window_seconds)))
+
     # An order's partners are the electronics up to the end of its reach, less those before the
     # start. `sign` also sorts the start before, and the end after, electronics of equal time.
-    sign = F.col("sign")
+    # A reach that stops short of the nearest partner holds none, and needs no ends.
+    sign, reach_ms = F.col("sign"), F.col("seconds").cast("long") * 1000
     ends = (
-        appliances.withColumn("seconds", F.explode(F.lit(sorted(set(window_seconds)))))
+        matched.where(is_appliance)
+        .withColumn("seconds", F.explode(F.lit(sorted(set(window_seconds)))))
+        .where(gap <= reach_ms)
         .withColumn("sign", F.explode(F.lit([-1, 1])))
-        .withColumn("ts_ms", F.col("ts_ms") + sign * F.col("seconds").cast("long") * 1000)
+        .withColumn("ts_ms", F.col("ts_ms") + sign * reach_ms)
     )
-    timeline = stack(ends, electronics.withColumn("sign", F.lit(0)))
+    timeline = stack(ends, matched.where(~is_appliance).withColumn("sign", F.lit(0)))
     n_so_far = running_sum(F.when(sign == 0, 1))
     counted = scan(timeline, ["record_key"], ["ts_ms", "sign", "seq"], n_so_far=n_so_far)
     partners = counted.select("seconds", (sign * F.col("n_so_far")).alias("n_partners"))
 
-    gaps = with_nearest_gap(appliances, electronics).select("is_left", "nearest_gap_ms")
-    is_appliance, gap = F.col("is_left"), F.col("nearest_gap_ms")
     rows = (
         {
             "window_seconds": F.lit(seconds),
@@ -103,7 +111,7 @@ def sizes_by_window(
         }
         for seconds in window_seconds
     )
-    return rows_from_aggregates(stack(partners, gaps), rows)
+    return rows_from_aggregates(stack(partners, matched.select(is_appliance, gap)), rows)
 
 
 def pair_totals(

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 from millrace.operators.blocks import SORT_ROWS_SETTING
 from millrace.operators.scan import OrderedGroups, numbered, running_max, running_sum
 from millrace.operators.skew import HOT_ROWS_SETTING
+from millrace.plans.pairing import reports
+from millrace.plans.pairing.queries import join_window_sizing
 from millrace.plans.windows.queries import trailing_hour_totals
 from tests.support.compare import assert_rows
 from tests.support.expected import QUERIES, assert_result, expected_rows
-from tests.support.logs import SECOND, log, order
+from tests.support.logs import SECOND, appliance, log, order
 
 TASK_ROWS = 300
 
@@ -53,6 +56,25 @@ def test_products_that_nearly_fill_a_task_do_not_pile_up_in_one(small_tasks, tab
     assert_rows(totals, expected_rows("trailing_hour_totals", data))
 
 
+@pytest.mark.parametrize("gap_seconds, n_windows", [(60, 6), (7200, 1)])
+def test_window_sizing_expands_only_matched_orders_and_in_small_tasks(
+    small_tasks, tables, monkeypatch, gap_seconds, n_windows
+):
+    users = [f"user-{n}" for n in range(3000)]
+    data = tables(
+        appliance_orders=log((0, user, appliance()) for user in users),
+        user_electronic_orders=log((gap_seconds * SECOND, user, order()) for user in users),
+    )
+    scan = Mock(wraps=reports.scan)
+    monkeypatch.setattr(reports, "scan", scan)
+
+    assert_result("join_window_sizing", join_window_sizing(small_tasks, data), data)
+    timeline = scan.call_args.args[0]
+    rows_per_user = 2 * n_windows + 1
+    assert largest_task(timeline) <= rows_per_user * TASK_ROWS
+    assert timeline.count() == rows_per_user * len(users)
+
+
 def test_numbering_keeps_its_tasks_small(small_tasks):
     rows = numbered(small_tasks.range(12_000), ["id"], "number")
     assert largest_task(rows) <= 2 * TASK_ROWS
@@ -70,7 +92,8 @@ def test_scans_that_build_on_each_other_share_one_shuffle(small_tasks, capsys):
 
 
 @pytest.mark.parametrize(
-    "name", ["trailing_hour_totals", "linked_order_groups", "stream_table_left_join"]
+    "name",
+    ["trailing_hour_totals", "linked_order_groups", "stream_table_left_join", "join_window_sizing"],
 )
 def test_results_are_the_same_in_many_tasks(small_tasks, awkward, name):
     small_tasks.conf.set(SORT_ROWS_SETTING, "20")
